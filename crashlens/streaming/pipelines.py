@@ -63,15 +63,27 @@ def keep_current_versions(stream: DataFrame, target: str, checkpoint: str,
     _run(stream.writeStream.foreachBatch(merge), checkpoint)
 
 
+def row_fingerprint(df: DataFrame):
+    """SHA-256 of the whole row as JSON: equal rows (NULLs equal) share it,
+    and 32 bytes of state per distinct row stand in for the full row."""
+    return F.sha2(F.to_json(F.struct(*[F.col(c) for c in df.columns])), 256)
+
+
 def drop_repeats(stream: DataFrame, target: str, checkpoint: str, time_col: str = "LOAD_TS",
-                 lateness: str = "1 day") -> None:
+                 lateness: str | None = None) -> None:
     """Forward each distinct row once (all columns equal, NULLs equal).
 
-    The arrival time is part of the row, so the watermark on it lets the
-    state store forget rows once no copy can arrive any more; rows later
-    than ``lateness`` behind the newest arrival are dropped as late.
+    By default no row is ever dropped as late: the state store keeps one
+    fingerprint per distinct row seen, however out of order files arrive.
+    With ``lateness``, the arrival time (part of every row) is watermarked,
+    which bounds the state to the rows of the last ``lateness`` but drops
+    rows arriving later than that behind the newest arrival.
     """
-    deduped = stream.withWatermark(time_col, lateness).dropDuplicates(stream.columns)
+    if lateness is None:
+        keyed = stream.withColumn("_row", row_fingerprint(stream))
+        deduped = keyed.dropDuplicates(["_row"]).drop("_row")
+    else:
+        deduped = stream.withWatermark(time_col, lateness).dropDuplicates(stream.columns)
     ingest(deduped, target, checkpoint)
 
 
