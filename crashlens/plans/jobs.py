@@ -18,7 +18,15 @@ from crashlens.operators import graph, risk_model, sketches
 from crashlens.operators.counting import count_rows
 from crashlens.operators.crash_joins import per_crash_counts
 from crashlens.operators.versions import PERSON_KEY, UNIT_KEY, current_units
-from crashlens.plans import crash_facts, exploration, maintenance, quality, report, vehicle_level
+from crashlens.plans import (
+    crash_facts,
+    exploration,
+    maintenance,
+    quality,
+    report,
+    report_document,
+    vehicle_level,
+)
 from crashlens.sources.extracts import EXTRACT_NAMES, load_crash_tables, load_summary
 from crashlens.sources.storage import job_dir, shared_root
 
@@ -308,6 +316,16 @@ def export_analysis_results(spark: SparkSession, source_dir: str) -> DataFrame:
     return maintenance.export_answers(spark, answers, job_dir(spark, "analysis_results", source_dir))
 
 
+def analysis_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Write the ten answers as one nested JSON document and return it as
+    read back (one row, a column per analysis)."""
+    shared_root(spark)  # the report row is checkpointed before it is written
+    tables = _tables(spark, source_dir, "units", "primary_person", "charges", "damages")
+    path = job_dir(spark, "analysis_report", source_dir)
+    written = report_document.write_report(report_document.build_report(tables), path)
+    return spark.read.schema(written.schema).json(path)
+
+
 # --- sketches, samples, graphs and models -----------------------------------
 
 def approx_distinct_crashes_per_make(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -45,24 +45,17 @@ def column_quality_profile(tables: dict[str, DataFrame]) -> DataFrame:
     """Per (table, column): rows, NULLs, missing-value labels ('NA',
     'UNKNOWN', 'NOT REPORTED'; text columns only) and distinct non-NULL
     values (compared exactly as text)."""
-    frames = []
-    for name, df in tables.items():
-        per_value = (
-            _unpivot(df, name, df.columns)
-            .groupBy("table_name", "column_name", "is_text", "value")
-            .agg(count_rows().alias("n"))
-        )
-        frames.append(
-            per_value.groupBy("table_name", "column_name").agg(
-                F.sum("n").alias("rows"),
-                F.coalesce(F.sum(F.when(F.col("value").isNull(), F.col("n"))), F.lit(0)).alias("nulls"),
-                F.coalesce(
-                    F.sum(F.when(F.col("is_text") & L.is_missing_label("value"), F.col("n"))), F.lit(0)
-                ).alias("na_labels"),
-                F.count("value").alias("distinct_values"),
-            )
-        )
-    return _union_all(frames).select(
+    cells = _union_all([_unpivot(df, name, df.columns) for name, df in tables.items()])
+    per_value = cells.groupBy("table_name", "column_name", "is_text", "value").agg(count_rows().alias("n"))
+    profile = per_value.groupBy("table_name", "column_name").agg(
+        F.sum("n").alias("rows"),
+        F.coalesce(F.sum(F.when(F.col("value").isNull(), F.col("n"))), F.lit(0)).alias("nulls"),
+        F.coalesce(
+            F.sum(F.when(F.col("is_text") & L.is_missing_label("value"), F.col("n"))), F.lit(0)
+        ).alias("na_labels"),
+        F.count("value").alias("distinct_values"),
+    )
+    return profile.select(
         "table_name", "column_name",
         F.col("rows").cast("long"), F.col("nulls").cast("long"),
         F.col("na_labels").cast("long"), F.col("distinct_values").cast("long"),
@@ -73,31 +66,35 @@ def label_variant_groups(tables: dict[str, DataFrame]) -> DataFrame:
     """Label values of the text columns that differ only in letter case or
     surrounding white space: per (table, column, normal form) with two or
     more raw values, the sorted raw values and the rows holding any."""
-    frames = []
-    for name, df in tables.items():
-        text_cols = [f.name for f in df.schema.fields if isinstance(f.dataType, T.StringType)]
-        per_value = (
-            _unpivot(df, name, text_cols)
-            .where(F.col("value").isNotNull())
-            .groupBy("table_name", "column_name", "value")
-            .agg(count_rows().alias("n"))
-        )
-        frames.append(
-            per_value.withColumn("normal_form", L.normal_form("value"))
-            .groupBy("table_name", "column_name", "normal_form")
-            .agg(F.sort_array(F.collect_list("value")).alias("variants"), F.sum("n").alias("rows"))
-            .where(F.size("variants") >= 2)
-        )
-    return _union_all(frames)
+    cells = _union_all([
+        _unpivot(df, name, [f.name for f in df.schema.fields if isinstance(f.dataType, T.StringType)])
+        for name, df in tables.items()
+    ])
+    per_value = (
+        cells.where(F.col("value").isNotNull())
+        .groupBy("table_name", "column_name", "value")
+        .agg(count_rows().alias("n"))
+    )
+    # One row per distinct raw value: a normal form gathers only its own
+    # spelling variants, a handful of values.
+    return (
+        per_value.withColumn("normal_form", L.normal_form("value"))
+        .groupBy("table_name", "column_name", "normal_form")
+        .agg(F.sort_array(F.collect_list("value")).alias("variants"), F.sum("n").alias("rows"))
+        .where(F.size("variants") >= 2)
+    )
 
 
 def crash_ids_per_table(tables: dict[str, DataFrame]) -> DataFrame:
     """Distinct crash ids of every extract, NULL counting as one value."""
-    return _union_all([
-        df.select("CRASH_ID").distinct().agg(count_rows().alias("distinct_crashes"))
-        .select(F.lit(name).alias("table_name"), "distinct_crashes")
-        for name, df in tables.items()
-    ])
+    ids = _union_all([df.select(F.lit(name).alias("table_name"), "CRASH_ID") for name, df in tables.items()])
+    counted = ids.distinct().groupBy("table_name").agg(count_rows().alias("distinct_crashes"))
+    # Extracts without rows still get a row, with 0.
+    spark = next(iter(tables.values())).sparkSession
+    names = spark.createDataFrame([(n,) for n in tables], "table_name string")
+    return names.join(F.broadcast(counted), "table_name", "left").select(
+        "table_name", F.coalesce("distinct_crashes", F.lit(0)).alias("distinct_crashes")
+    )
 
 
 CRASH_IDS_PER_TABLE_SQL = " UNION ALL ".join(
