@@ -64,8 +64,18 @@ def crashes_having(df: DataFrame, key: str = "CRASH_ID") -> DataFrame:
 
 def crashes_in_both(left: DataFrame, right: DataFrame, key: str = "CRASH_ID") -> DataFrame:
     """Distinct non-NULL crash ids present in both tables (existence only:
-    a left-semi join, so no pair is ever built)."""
-    return crashes_having(left, key).join(right.select(key), key, "left_semi")
+    a left-semi join, so no pair is ever built).
+
+    Both sides are reduced to distinct ids first; the reduction runs
+    map-side, so a crash with very many rows leaves each task as one row,
+    and the join reuses the reductions' partitioning on the id.
+    """
+    return crashes_having(left, key).join(crashes_having(right, key), key, "left_semi")
+
+
+def crashes_only_in(left: DataFrame, right: DataFrame, key: str = "CRASH_ID") -> DataFrame:
+    """Distinct non-NULL crash ids of ``left`` absent from ``right``."""
+    return crashes_having(left, key).join(crashes_having(right, key), key, "left_anti")
 
 
 def keep_listed(df: DataFrame, col: str, listed: DataFrame) -> DataFrame:

@@ -67,14 +67,14 @@ def key_bucket(keys: Sequence[str], buckets: int):
     return F.pmod(F.xxhash64(*keys), F.lit(buckets)).cast("int")
 
 
-def create_versions_table(df: DataFrame, keys: Sequence[str], path: str, buckets: int = 16) -> None:
+def create_versions_table(df: DataFrame, keys: Sequence[str], path: str, buckets: int = 64) -> None:
     """Write the current versions of ``df`` as a bucketed versions table."""
     current = latest_versions(df, keys).withColumn(BUCKET, key_bucket(keys, buckets))
-    write_table(current, path, partition_by=[BUCKET])
+    write_table(current, path, partition_by=[BUCKET], cluster_by=tuple(keys))
 
 
 def upsert_versions(spark: SparkSession, path: str, batch: DataFrame, keys: Sequence[str],
-                    buckets: int = 16, order_col: str = "LOAD_TS") -> int:
+                    buckets: int = 64, order_col: str = "LOAD_TS") -> int:
     """Merge a batch of rows into the versions table at ``path``, in place.
 
     Per key (all key columns non-NULL; other rows are skipped) the row with
@@ -90,14 +90,14 @@ def upsert_versions(spark: SparkSession, path: str, batch: DataFrame, keys: Sequ
     new = latest_versions(batch, keys, order_col).withColumn(BUCKET, key_bucket(keys, buckets))
     stored = read_table(spark, path)
     if stored is None:
-        write_table(new, path, partition_by=[BUCKET])
+        write_table(new, path, partition_by=[BUCKET], cluster_by=tuple(keys))
         return buckets
     touched = new.select(BUCKET).distinct()
     cols = stored.columns
     old = stored.join(F.broadcast(touched), BUCKET, "left_semi").select(*cols)
     merged = latest_versions(old.unionByName(new.select(*cols)), keys, order_col)
     merged = merged.checkpoint(eager=True)
-    write_table(merged, path, partition_by=[BUCKET], replace_partitions=True)
+    write_table(merged, path, partition_by=[BUCKET], replace_partitions=True, cluster_by=tuple(keys))
     return merged.select(BUCKET).distinct().count()
 
 
@@ -192,7 +192,7 @@ def publish_units_by_month(spark: SparkSession, units: DataFrame, path: str) ->
     try:
         stored = read_table(spark, path)
         if stored is None:
-            write_table(current, path, partition_by=["crash_month"])
+            write_table(current, path, partition_by=["crash_month"], cluster_by=UNIT_KEY)
         else:
             new_fp = _month_fingerprints(current, cols)
             old_fp = _month_fingerprints(stored.select(*cols, "crash_month"), cols)
@@ -206,7 +206,7 @@ def publish_units_by_month(spark: SparkSession, units: DataFrame, path: str) ->
             months = [r[0] for r in changed.collect()]
             if months:
                 write_table(current.where(F.col("crash_month").isin(months)), path,
-                            partition_by=["crash_month"], replace_partitions=True)
+                            partition_by=["crash_month"], replace_partitions=True, cluster_by=UNIT_KEY)
     finally:
         current.unpersist()
     published = spark.read.parquet(path)

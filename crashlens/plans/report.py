@@ -26,7 +26,7 @@ from crashlens.operators.counting import (
     rank_range,
     top_k,
 )
-from crashlens.operators.crash_joins import crash_product_counts, crashes_having, keep_listed
+from crashlens.operators.crash_joins import crash_product_counts, crashes_in_both, keep_listed
 
 TOP_COLOURS = 10
 TOP_STATES = 25
@@ -81,9 +81,9 @@ ORDER BY count DESC, u.VEH_MAKE_ID ASC NULLS LAST LIMIT 5
 def hit_and_run_licensed_crashes(units: DataFrame, persons: DataFrame) -> DataFrame:
     """Analysis 4: crashes with a hit-and-run unit and any person whose
     licence type is known (not necessarily of that unit)."""
-    hnr = crashes_having(units.where(F.col("VEH_HNR_FL") == "Y"))
-    licensed = persons.where(L.is_licensed()).select("CRASH_ID")
-    return hnr.join(licensed, "CRASH_ID", "left_semi").agg(F.count(F.lit(1)).alias("count"))
+    hnr = units.where(F.col("VEH_HNR_FL") == "Y")
+    licensed = persons.where(L.is_licensed())
+    return crashes_in_both(hnr, licensed).agg(F.count(F.lit(1)).alias("count"))
 
 
 HIT_AND_RUN_LICENSED_CRASHES_SQL = """
@@ -181,9 +181,9 @@ GROUP BY p.DRVR_ZIP ORDER BY count DESC, p.DRVR_ZIP ASC LIMIT 5
 def severe_damage_no_property_crashes(units: DataFrame, damages: DataFrame) -> DataFrame:
     """Analysis 9: crashes with a heavily damaged unit (insurance tested on
     the second scale only) and a damages entry 'NONE' or 'NONE1'."""
-    severe = crashes_having(units.where(L.severe_damage_report_rule()))
-    none = damages.where(L.no_property_damage()).select("CRASH_ID")
-    return severe.join(none, "CRASH_ID", "left_semi").agg(F.count(F.lit(1)).alias("count"))
+    severe = units.where(L.severe_damage_report_rule())
+    none = damages.where(L.no_property_damage())
+    return crashes_in_both(severe, none).agg(F.count(F.lit(1)).alias("count"))
 
 
 SEVERE_DAMAGE_NO_PROPERTY_CRASHES_SQL = """

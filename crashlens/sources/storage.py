@@ -48,13 +48,19 @@ def write_json(df: DataFrame, path: str, *, single_file: bool = False) -> None:
 
 
 def write_table(df: DataFrame, path: str, *, partition_by: list[str] | None = None,
-                replace_partitions: bool = False) -> None:
+                replace_partitions: bool = False, cluster_by: tuple[str, ...] = ()) -> None:
     """Write ``df`` as Parquet at ``path``.
 
-    With ``replace_partitions``, only the partitions present in ``df`` are
-    replaced (dynamic partition overwrite): Spark stages the new files and
-    swaps them in at commit, so a failed job leaves the table as it was.
+    A partitioned table is range-partitioned on the partition columns (then
+    ``cluster_by``) first, so each task writes one contiguous slice and the
+    file count stays near the task count instead of tasks times
+    partitions. With ``replace_partitions``, only the partitions present in
+    ``df`` are replaced (dynamic partition overwrite): Spark stages the new
+    files and swaps them in at commit, so a failed job leaves the table as
+    it was.
     """
+    if partition_by:
+        df = df.repartitionByRange(*partition_by, *cluster_by)
     writer = df.write.mode("overwrite")
     if partition_by:
         writer = writer.partitionBy(*partition_by)

@@ -53,7 +53,7 @@ def ingest(stream: DataFrame, target: str, checkpoint: str) -> None:
 
 
 def keep_current_versions(stream: DataFrame, target: str, checkpoint: str,
-                          keys: Sequence[str] = UNIT_KEY, buckets: int = 16) -> None:
+                          keys: Sequence[str] = UNIT_KEY, buckets: int = 64) -> None:
     """Merge each micro-batch into the bucketed current-version table
     ``target``: a newer row replaces the stored one, an older one never
     does, and a replayed batch changes nothing."""
