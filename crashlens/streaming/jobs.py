@@ -121,7 +121,9 @@ def stream_daily_crash_counts_watermarked(spark: SparkSession, source_dir: str)
 
 
 def stream_charges_with_units(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Charges joined to their vehicle's rows arriving within a week."""
+    """Charges joined to their vehicle's rows arriving within 30 days of
+    them (charges typically follow their vehicle's report by one to three
+    weeks; later vehicle rows are corrections)."""
     target, cp = _dirs(spark, "stream_charges_with_units", source_dir)
     joined = P.charges_with_units(P.read_stream(spark, source_dir, "charges"),
                                   P.read_stream(spark, source_dir, "units"))

@@ -157,7 +157,7 @@ def daily_counts_watermarked(units: DataFrame, lateness: str = "30 days") -> Dat
     )
 
 
-def charges_with_units(charges: DataFrame, units: DataFrame, gap: str = "7 days",
+def charges_with_units(charges: DataFrame, units: DataFrame, gap: str = "30 days",
                        lateness: str = "1 day") -> DataFrame:
     """Charges joined to the unit rows of the same vehicle that arrived
     within ``gap`` of the charge. Both sides are watermarked on arrival

@@ -142,7 +142,7 @@ def test_charges_join_within_gap(spark, scratch):
         "units": [dict(CRASH_ID=1, UNIT_NBR=1, VEH_MAKE_ID="FORD", LOAD_TS=t0, CRASH_TS=t0),
                   dict(CRASH_ID=2, UNIT_NBR=1, VEH_MAKE_ID="KIA", LOAD_TS=t0, CRASH_TS=t0)],
         "charges": [dict(CRASH_ID=1, UNIT_NBR=1, PRSN_NBR=1, CHARGE="SPEEDING", LOAD_TS=t0 + dt.timedelta(days=2)),
-                    dict(CRASH_ID=2, UNIT_NBR=1, PRSN_NBR=1, CHARGE="LATE", LOAD_TS=t0 + dt.timedelta(days=20)),
+                    dict(CRASH_ID=2, UNIT_NBR=1, PRSN_NBR=1, CHARGE="LATE", LOAD_TS=t0 + dt.timedelta(days=45)),
                     dict(CRASH_ID=3, UNIT_NBR=1, PRSN_NBR=1, CHARGE="NO UNIT", LOAD_TS=t0)],
     }.items():
         _deliver(spark, scratch, inbox, table, "p0", rows)
