@@ -50,6 +50,31 @@ def test_upsert_versions(spark, scratch):
     assert again == got
 
 
+def test_failed_merge_leaves_table_as_it_was(spark, scratch):
+    path = f"{scratch}/versions"
+    maintenance.create_versions_table(_units(spark, [(1, 1, "OLD", "2022-01-01")]), UNIT_KEY, path, buckets=4)
+    before = sorted(map(repr, spark.read.parquet(path).collect()))
+    bad = _units(spark, [(1, 1, "NEW", "2022-08-01")]).withColumn(
+        "VEH_MAKE_ID", F.when(F.col("CRASH_ID") == 1, F.raise_error(F.lit("made-up failure")))
+        .otherwise(F.col("VEH_MAKE_ID")).cast("string"))
+    try:
+        maintenance.upsert_versions(spark, path, bad, UNIT_KEY, buckets=4)
+    except Exception:
+        pass
+    else:
+        raise AssertionError("the merge should have failed")
+    assert sorted(map(repr, spark.read.parquet(path).collect())) == before
+
+
+def test_load_registers_every_extract(spark, data_root):
+    tables = load_crash_tables(spark, f"{data_root}/sf0.001")
+    assert set(tables) == {"units", "primary_person", "charges", "damages", "endorsements", "restrictions"}
+    for name, df in tables.items():
+        assert spark.table(name).count() == df.count()
+    types = dict(tables["units"].dtypes)
+    assert types["CRASH_ID"] == "bigint" and types["DEATH_CNT"] == "int" and types["VEH_LIC_STATE_ID"] == "string"
+
+
 def test_publish_rewrites_only_changed_months(spark, data_root, scratch):
     units = spark.read.parquet(f"{data_root}/sf0.001/units.parquet")
     path = f"{scratch}/by_month"
