@@ -46,7 +46,7 @@ def features(persons: DataFrame, units: DataFrame) -> DataFrame:
         F.coalesce(L.alcohol_result(), F.lit("<missing>")).alias("alcohol"),
         F.coalesce(F.col("PRSN_AGE") / 10.0, F.lit(0.0)).alias("age10"),
         F.col("PRSN_AGE").isNull().cast("double").alias("age_missing"),
-        F.coalesce((F.year("CRASH_TS") - F.col("VEH_MOD_YEAR")) / 10.0, F.lit(0.0)).alias("vehicle_age10"),
+        F.coalesce((F.year(L.utc_date("CRASH_TS")) - F.col("VEH_MOD_YEAR")) / 10.0, F.lit(0.0)).alias("vehicle_age10"),
         F.col("VEH_MOD_YEAR").isNull().cast("double").alias("vehicle_age_missing"),
         F.when(sev.isNull() | sev.isin(*UNKNOWN_OUTCOMES), None)
         .otherwise((sev == "KILLED").cast("double")).alias("killed"),

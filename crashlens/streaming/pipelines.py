@@ -23,6 +23,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from crashlens.functions.labels import utc_date
 from crashlens.operators.versions import UNIT_KEY
 from crashlens.plans.maintenance import read_table, upsert_versions
 from crashlens.sources.extracts import extract_schema
@@ -153,7 +154,7 @@ def daily_counts_watermarked(units: DataFrame, lateness: str = "30 days") -> Dat
         units.withWatermark("CRASH_TS", lateness)
         .groupBy(F.window("CRASH_TS", "1 day").alias("w"))
         .agg(F.count(F.lit(1)).alias("units"))
-        .select(F.to_date(F.col("w.start")).alias("crash_date"), "units")
+        .select(utc_date(F.col("w.start")).alias("crash_date"), "units")
     )
 
 

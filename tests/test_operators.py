@@ -196,6 +196,18 @@ def test_risk_model_learns_planted_signal(spark):
     assert scored.where("risk < 0 OR risk > 1 OR risk IS NULL").count() == 0
 
 
+def test_dates_do_not_depend_on_session_time_zone(spark, data_root):
+    source = f"{data_root}/sf0.001"
+    utc = sorted(map(repr, jobs.daily_crash_counts(spark, source).collect()))
+    months = sorted(map(repr, jobs.monthly_top_makes(spark, source).collect()))
+    spark.conf.set("spark.sql.session.timeZone", "Pacific/Chatham")
+    try:
+        assert sorted(map(repr, jobs.daily_crash_counts(spark, source).collect())) == utc
+        assert sorted(map(repr, jobs.monthly_top_makes(spark, source).collect())) == months
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+
+
 def test_latest_versions_is_order_independent(spark, data_root):
     units = spark.read.parquet(f"{data_root}/odd/units.parquet")
     a = latest_versions(units, ["CRASH_ID", "UNIT_NBR"]).collect()
