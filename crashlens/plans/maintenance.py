@@ -20,7 +20,6 @@ from crashlens.operators.counting import count_rows
 from crashlens.operators.versions import (
     PERSON_KEY,
     UNIT_KEY,
-    current_persons,
     current_units,
     keyed,
     latest_versions,
@@ -240,7 +239,6 @@ def write_crash_summary(summary: DataFrame, path: str) -> DataFrame:
 __all__ = [
     "clean_extracts",
     "create_versions_table",
-    "current_persons",
     "export_answers",
     "publish_units_by_month",
     "quarantine_report",
