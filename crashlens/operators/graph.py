@@ -18,17 +18,27 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def components(links: DataFrame, node: str, item: str, max_rounds: int = 200) -> DataFrame:
+def components(links: DataFrame, node: str, item: str, max_rounds: int = 200,
+               keep_singletons: bool = False) -> DataFrame:
     """Components of the graph whose ``links`` rows (node, item) attach a
-    node to an item. Returns (node, component) for every linked node,
-    component being the smallest node id of its component. Nodes must be
-    orderable ids; NULLs are ignored."""
+    node to an item. Returns (node, component), component being the
+    smallest node id of its component. Nodes must be orderable ids; NULLs
+    are ignored.
+
+    Items attached to a single node link nothing, so by default they are
+    dropped before the rounds start (usually most of them), and nodes
+    reached only through such items -- components of one node -- are left
+    out of the result. ``keep_singletons`` keeps every linked node.
+    """
     edges = (
         links.where(F.col(node).isNotNull() & F.col(item).isNotNull())
         .select(node, item)
         .distinct()
-        .checkpoint()
     )
+    if not keep_singletons:
+        shared = edges.groupBy(item).agg(F.count(F.lit(1)).alias("_nodes")).where(F.col("_nodes") >= 2)
+        edges = edges.join(shared.select(item), item, "left_semi")
+    edges = edges.checkpoint()
     labels = edges.groupBy(node).agg(F.min(node).alias("label")).checkpoint()
     for _ in range(max_rounds):
         item_label = edges.join(labels, node).groupBy(item).agg(F.min("label").alias("item_label"))

@@ -136,8 +136,12 @@ def test_components_match_union_find(spark):
     links += [(rng.randrange(100, 400), f"v{rng.randrange(150)}") for _ in range(400)]
     links += [(None, "v1"), (5, None)]
     df = spark.createDataFrame(links, "CRASH_ID long, VIN string")
-    got = {r.CRASH_ID: r.component for r in graph.components(df, "CRASH_ID", "VIN").collect()}
-    assert got == _brute_components(links)
+    truth = _brute_components(links)
+    every = {r.CRASH_ID: r.component for r in graph.components(df, "CRASH_ID", "VIN", keep_singletons=True).collect()}
+    assert every == truth
+    sizes = Counter(truth.values())
+    shared = {r.CRASH_ID: r.component for r in graph.components(df, "CRASH_ID", "VIN").collect()}
+    assert shared == {n: c for n, c in truth.items() if sizes[c] >= 2}
 
 
 def test_vehicle_crash_components_sizes(spark, data_root):
