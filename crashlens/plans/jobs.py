@@ -279,6 +279,12 @@ def label_variant_groups(spark: SparkSession, source_dir: str) -> DataFrame:
     return quality.label_variant_groups(_tables(spark, source_dir, "units", "primary_person"))
 
 
+def correction_changes(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per column of the vehicle and person extracts: how many late
+    corrections changed it."""
+    return quality.correction_changes(_tables(spark, source_dir, "units", "primary_person"))
+
+
 def quarantine_unkeyed_rows(spark: SparkSession, source_dir: str) -> DataFrame:
     """Write unkeyed rows with their reason to a quarantine folder per
     extract, and report bad rows per (table, reason)."""

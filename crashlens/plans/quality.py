@@ -9,7 +9,7 @@ per task is shuffled, however wide or large the extract.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -164,6 +164,64 @@ def _clean_sql(t: str) -> str:
 CLEAN_EXTRACTS_SQL = " UNION ALL ".join(_clean_sql(t) for t in EXTRACT_COLUMNS)
 
 
+VERSIONED_KEYS = {"units": _TABLE_KEYS["units"], "primary_person": _TABLE_KEYS["primary_person"]}
+
+
+def correction_changes(tables: dict[str, DataFrame], order_col: str = "LOAD_TS") -> DataFrame:
+    """What late corrections change: per (table, column) of the versioned
+    extracts, the corrections (a distinct version following an earlier one
+    of the same key) and how many of them changed that column (NULL and a
+    value count as different, two NULLs as equal).
+
+    Copies are collapsed first (map-side), then each key's versions are
+    ordered in a window partitioned by the full record key, so a key with
+    many copies costs one row per distinct version.
+    """
+    frames = []
+    for name, keys in VERSIONED_KEYS.items():
+        df = tables[name]
+        cond = None
+        for k in keys:
+            cond = F.col(k).isNotNull() if cond is None else cond & F.col(k).isNotNull()
+        versions = df.where(cond).distinct()
+        w = Window.partitionBy(*keys).orderBy(order_col)
+        compared = [c for c in df.columns if c not in keys and c != order_col]
+        flags = versions.select(
+            F.lag(F.lit(1)).over(w).isNotNull().alias("_is_correction"),
+            *[(~F.col(c).eqNullSafe(F.lag(c).over(w))).alias(c) for c in compared],
+        ).where("_is_correction")
+        cells = flags.select(F.explode(F.array(*[
+            F.struct(F.lit(c).alias("column_name"), F.col(c).cast("int").alias("changed")) for c in compared
+        ])).alias("cell")).select("cell.*")
+        frames.append(
+            cells.groupBy("column_name")
+            .agg(count_rows().alias("corrections"), F.sum("changed").cast("long").alias("changed"))
+            .select(F.lit(name).alias("table_name"), "column_name", "corrections", "changed")
+        )
+    return _union_all(frames).withColumn(
+        "changed_share", (F.col("changed") / F.col("corrections")).cast("double")
+    )
+
+
+def _correction_sql(t: str) -> str:
+    keys = VERSIONED_KEYS[t]
+    compared = [c for c, _, _ in EXTRACT_COLUMNS[t] if c not in keys and c != "LOAD_TS"]
+    part = ", ".join(keys)
+    lags = ", ".join(f"lag({c}) OVER w AS prev_{c}" for c in compared)
+    keyed_where = " AND ".join(f"{k} IS NOT NULL" for k in keys)
+    v = (f"(SELECT *, row_number() OVER w AS rn, {lags} FROM (SELECT DISTINCT * FROM {t} WHERE {keyed_where}) "
+         f"WINDOW w AS (PARTITION BY {part} ORDER BY LOAD_TS))")
+    return " UNION ALL ".join(
+        f"SELECT '{t}' AS table_name, '{c}' AS column_name, count(*) AS corrections, "
+        f"count(*) FILTER (WHERE {c} IS DISTINCT FROM prev_{c}) AS changed, "
+        f"changed / corrections AS changed_share FROM {v} WHERE rn > 1"
+        for c in compared
+    )
+
+
+CORRECTION_CHANGES_SQL = " UNION ALL ".join(_correction_sql(t) for t in VERSIONED_KEYS)
+
+
 def unkeyed_reason(df: DataFrame) -> Column:
     """Why a row cannot be joined or versioned, NULL when it can: the first
     of a NULL crash id, a NULL unit number, a NULL person number (the last

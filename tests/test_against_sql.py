@@ -75,6 +75,7 @@ CASES = {
     "crash_ids_per_table": (jobs.crash_ids_per_table, quality.CRASH_IDS_PER_TABLE_SQL),
     "column_quality_profile": (jobs.column_quality_profile, quality.COLUMN_QUALITY_PROFILE_SQL),
     "label_variant_groups": (jobs.label_variant_groups, quality.LABEL_VARIANT_GROUPS_SQL),
+    "correction_changes": (jobs.correction_changes, quality.CORRECTION_CHANGES_SQL),
     "quarantine_unkeyed_rows": (jobs.quarantine_unkeyed_rows, quality.QUARANTINE_UNKEYED_ROWS_SQL),
     "clean_extracts": (jobs.clean_extracts, quality.CLEAN_EXTRACTS_SQL),
     "latest_unit_versions": (jobs.latest_unit_versions, vehicle_level.LATEST_UNIT_VERSIONS_SQL),
