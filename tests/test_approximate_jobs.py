@@ -25,7 +25,7 @@ def test_approx_distinct_crashes_within_five_percent(spark, data_root, tag):
 
 
 @pytest.mark.parametrize("tag", ["sf0.01", "odd"])
-def test_frequent_zips_contract(spark, data_root, tag):
+def test_frequent_zips_bounds(spark, data_root, tag):
     source = f"{data_root}/{tag}"
     got = {r.DRVR_ZIP: r.est_rows for r in jobs.approx_frequent_zips(spark, source).collect()}
     zips = [r.DRVR_ZIP for r in spark.read.parquet(f"{source}/primary_person.parquet")
