@@ -14,7 +14,7 @@ so ``NA`` is never turned into NULL).
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -115,11 +115,6 @@ def extract_schema(table: str) -> T.StructType:
     return T.StructType([T.StructField(n, t, True) for n, t, _ in EXTRACT_COLUMNS[table]])
 
 
-def _lenient(col: Column, dtype: T.DataType) -> Column:
-    # Trim first: CSV cells often carry padding around numbers and times.
-    return F.trim(col).try_cast(dtype)
-
-
 def conform(df: DataFrame, table: str, *, text_input: bool = False) -> DataFrame:
     """Select and type the declared columns of ``table`` by name.
 
@@ -129,7 +124,8 @@ def conform(df: DataFrame, table: str, *, text_input: bool = False) -> DataFrame
     are read leniently: an unreadable cell becomes NULL instead of failing
     the job, so a label keyed into a counter column cannot stop the report.
     """
-    present = {c.upper(): c for c in df.columns}
+    types = {f.name: f.dataType for f in df.schema.fields}  # one schema fetch
+    present = {c.upper(): c for c in types}
     missing = [n for n, _, req in EXTRACT_COLUMNS[table] if req and n.upper() not in present]
     if missing:
         raise MissingColumnError(f"{table}: missing required column(s) {', '.join(missing)}")
@@ -139,14 +135,16 @@ def conform(df: DataFrame, table: str, *, text_input: bool = False) -> DataFrame
         src = present.get(name.upper())
         if src is None:
             continue
-        col = F.col(f"`{src}`")
+        ref = "`" + src.replace("`", "``") + "`"
         if text_input and dtype != STR:
-            col = _lenient(col, dtype)
-        elif df.schema[src].dataType != dtype:
-            col = col.cast(dtype)
-        out.append(col.alias(name))
-    extras = [F.col(f"`{c}`") for c in df.columns if c.upper() not in declared]
-    return df.select(*out, *extras)
+            out.append(f"try_cast(trim({ref}) AS {dtype.simpleString()}) AS {name}")
+        elif types[src] != dtype:
+            out.append(f"CAST({ref} AS {dtype.simpleString()}) AS {name}")
+        else:
+            out.append(f"{ref} AS {name}")
+    extras = ["`" + c.replace("`", "``") + "`" for c in types if c.upper() not in declared]
+    # One call builds the whole projection.
+    return df.selectExpr(*out, *extras)
 
 
 def extract_path(source_dir: str, table: str, fmt: str = "parquet") -> str:

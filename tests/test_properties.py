@@ -42,6 +42,18 @@ def test_doubling_every_vehicle(tables, number):
         assert normalise([r[:-1] + (r[-1] * 2,) for r in base]) == normalise(twice)
 
 
+def test_scans_read_only_needed_columns_with_pushed_filters(tables):
+    plan = report.motorcycle_crashes(tables["units"])._jdf.queryExecution().executedPlan().toString()
+    scan = next(line for line in plan.splitlines() if "FileScan parquet" in line)
+    assert "ReadSchema: struct<CRASH_ID:bigint,VEH_BODY_STYL_ID:string>" in scan
+    assert "StringContains(VEH_BODY_STYL_ID,MOTORCYCLE)" in scan
+    plan = report.top_zips_alcohol_positive(tables["units"], tables["primary_person"])._jdf.queryExecution() \
+        .executedPlan().toString()
+    person_scan = next(line for line in plan.splitlines() if "FileScan parquet" in line and "DRVR_ZIP" in line)
+    assert "EqualTo(PRSN_ALC_RSLT_ID,Positive)" in person_scan
+    assert "ReadSchema: struct<CRASH_ID:bigint,PRSN_ALC_RSLT_ID:string,DRVR_ZIP:string>" in person_scan
+
+
 @pytest.mark.parametrize("number", sorted(report.ANALYSES))
 def test_plans(spark, tables, number):
     _, fn = report.ANALYSES[number]
