@@ -29,6 +29,11 @@ def frequency(df: DataFrame, cols: str | Sequence[str], name: str = "count") ->
     return df.groupBy(*keys).agg(count_rows().alias(name))
 
 
+def distinct_values(df: DataFrame, col: str) -> DataFrame:
+    """The distinct values of a column, compared exactly; NULL once."""
+    return df.select(col).distinct()
+
+
 def count_distinct_keys(df: DataFrame, key: str = "CRASH_ID", name: str = "count") -> DataFrame:
     """One row: the number of distinct ``key`` values, NULL counting as one
     value when present; 0 for empty input."""

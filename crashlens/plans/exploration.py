@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from crashlens.functions import labels as L
 from crashlens.operators.counting import (
     count_rows,
+    distinct_values,
     frequency,
     most_common_per_group,
     with_position,
@@ -35,7 +36,7 @@ MAKE_FREQUENCY_SQL = "SELECT VEH_MAKE_ID, count(*) AS count FROM units GROUP BY
 
 def distinct_body_styles(units: DataFrame) -> DataFrame:
     """The distinct body style values, compared exactly; NULL once."""
-    return units.select("VEH_BODY_STYL_ID").distinct()
+    return distinct_values(units, "VEH_BODY_STYL_ID")
 
 
 DISTINCT_BODY_STYLES_SQL = "SELECT DISTINCT VEH_BODY_STYL_ID FROM units"

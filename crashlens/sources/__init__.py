@@ -10,9 +10,10 @@ from crashlens.sources.extracts import (
     extract_schema,
     load_crash_tables,
     load_summary,
+    read_csv,
     read_extract,
 )
-from crashlens.sources.storage import job_dir, shared_root, write_json, write_table
+from crashlens.sources.storage import job_dir, shared_root, write_json, write_result, write_table
 
 __all__ = [
     "EXTRACT_COLUMNS",
@@ -25,8 +26,10 @@ __all__ = [
     "job_dir",
     "load_crash_tables",
     "load_summary",
+    "read_csv",
     "read_extract",
     "shared_root",
     "write_json",
+    "write_result",
     "write_table",
 ]

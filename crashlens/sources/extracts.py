@@ -151,6 +151,19 @@ def extract_path(source_dir: str, table: str, fmt: str = "parquet") -> str:
     return f"{source_dir.rstrip('/')}/{table}.{fmt}"
 
 
+def read_csv(spark: SparkSession, path: str, table: str | None = None) -> DataFrame:
+    """Read a CSV file or folder with a header row.
+
+    For a known extract the columns are bound by name and typed as
+    declared (see :func:`conform`); any other table is read with inferred
+    types, as a quick look at an unfamiliar file would.
+    """
+    if table is not None:
+        return read_extract(spark, path, table, "csv")
+    return spark.read.option("header", True).option("inferSchema", True).option("multiLine", True) \
+        .option("escape", '"').csv(path)
+
+
 def read_extract(spark: SparkSession, path: str, table: str, fmt: str = "parquet") -> DataFrame:
     """Read one extract from ``path`` (Parquet or CSV with a header row)."""
     if fmt == "parquet":

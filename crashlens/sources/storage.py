@@ -54,6 +54,14 @@ def write_json(df: DataFrame, path: str, *, single_file: bool = False) -> None:
     out.write.mode("overwrite").option("ignoreNullFields", False).json(path)
 
 
+def write_result(df: DataFrame, out_dir: str, name: str) -> str:
+    """Write one named result as a JSON dataset at ``out_dir/name``
+    (replacing an earlier one, NULL fields kept); returns its path."""
+    path = f"{out_dir.rstrip('/')}/{name}"
+    write_json(df, path)
+    return path
+
+
 def write_table(df: DataFrame, path: str, *, partition_by: list[str] | None = None,
                 replace_partitions: bool = False, cluster_by: tuple[str, ...] = ()) -> None:
     """Write ``df`` as Parquet at ``path``.

@@ -115,6 +115,21 @@ def test_missing_required_column_fails(spark, tmp_path):
         load_crash_tables(spark, _write(tmp_path, files), fmt="csv", register=False)
 
 
+def test_csv_round_trip(spark, fixture_tables, tmp_path):
+    from crashlens.sources import read_csv, write_result
+
+    units = fixture_tables["units"]
+    path = str(tmp_path / "units_out")
+    units.write.option("header", True).csv(path)
+    back = read_csv(spark, path, "units")
+    assert sorted(map(repr, back.collect())) == sorted(map(repr, units.collect()))
+    assert "PASSENGER CAR, 4-DOOR" in {r[0] for r in back.select("VEH_BODY_STYL_ID").collect()}
+    guessed = read_csv(spark, path)
+    assert dict(guessed.dtypes)["CRASH_ID"] == "int" and guessed.count() == units.count()
+    written = write_result(fixture_tables["primary_person"].select("DRVR_ZIP"), str(tmp_path), "zips")
+    assert "02134" in {r[0] for r in spark.read.schema("DRVR_ZIP string").json(written).collect()}
+
+
 def test_columns_bound_by_name_and_leniently_typed(spark, tmp_path):
     # Columns reordered, an extra column, and a label keyed into a counter.
     units = ("EXTRA,DEATH_CNT,CRASH_ID,VEH_MAKE_ID,VEH_BODY_STYL_ID,VEH_COLOR_ID,VEH_LIC_STATE_ID,VEH_HNR_FL,"
