@@ -371,6 +371,20 @@ def vehicle_crash_components(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
+# The same components stated as reachability over crash pairs sharing a VIN
+# (fine for checking small tables; the job itself never builds pairs).
+VEHICLE_CRASH_COMPONENTS_SQL = f"""
+WITH RECURSIVE
+links AS (SELECT DISTINCT CRASH_ID, VIN FROM {vehicle_level.CURRENT_UNITS_SQL}
+          WHERE VIN IS NOT NULL AND VIN <> 'UNKNOWN'),
+pairs AS (SELECT DISTINCT a.CRASH_ID AS src, b.CRASH_ID AS dst FROM links a JOIN links b USING (VIN)),
+reach(src, dst) AS (SELECT src, dst FROM pairs
+                    UNION SELECT reach.src, pairs.dst FROM reach JOIN pairs ON reach.dst = pairs.src)
+SELECT src AS CRASH_ID, min(dst) AS component_id, count(DISTINCT dst) AS component_size
+FROM reach GROUP BY src HAVING count(DISTINCT dst) >= 2
+"""
+
+
 def fatality_risk_model(spark: SparkSession, source_dir: str) -> DataFrame:
     shared_root(spark)  # the feature table is checkpointed to the shared folder
     units, persons = _up(spark, source_dir)

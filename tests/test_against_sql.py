@@ -82,6 +82,7 @@ CASES = {
     "latest_person_versions": (jobs.latest_person_versions, vehicle_level.LATEST_PERSON_VERSIONS_SQL),
     "publish_units_by_month": (jobs.publish_units_by_month, crash_facts.UNITS_BY_MONTH_SQL),
     "export_analysis_results": (jobs.export_analysis_results, report.EXPORT_ROW_COUNTS_SQL),
+    "vehicle_crash_components": (jobs.vehicle_crash_components, jobs.VEHICLE_CRASH_COMPONENTS_SQL),
     "stream_ingest_units": (stream_jobs.stream_ingest_units, stream_jobs.STREAM_INGEST_UNITS_SQL),
     "stream_latest_unit_versions": (stream_jobs.stream_latest_unit_versions,
                                     stream_jobs.STREAM_LATEST_UNIT_VERSIONS_SQL),
