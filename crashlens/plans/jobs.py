@@ -51,103 +51,127 @@ def _up(spark, d):
 # --- the report analyses (raw rows, report rules) ---------------------------
 
 def male_deaths_over_two_crashes(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Crashes with a 'MALE' person row whose own death counter exceeds two (report analysis 1)."""
     return report.male_deaths_over_two_crashes(_p(spark, source_dir))
 
 
 def motorcycle_crashes(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Crashes with a vehicle whose body style contains 'MOTORCYCLE' (report analysis 2)."""
     return report.motorcycle_crashes(_u(spark, source_dir))
 
 
 def top_makes_killed_driver_no_airbag(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Top five makes by (vehicle, killed driver without airbag) pairs per crash (report analysis 3)."""
     return report.top_makes_killed_driver_no_airbag(*_up(spark, source_dir))
 
 
 def hit_and_run_licensed_crashes(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Crashes with a hit-and-run vehicle and a person of known licence type (report analysis 4)."""
     return report.hit_and_run_licensed_crashes(*_up(spark, source_dir))
 
 
 def top_licence_state_non_female(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Driver licence state with most non-female person rows (report analysis 5)."""
     return report.top_licence_state_non_female(_p(spark, source_dir))
 
 
 def makes_ranked_3_to_5_by_casualty_units(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Makes ranked third to fifth by vehicles with any casualty (report analysis 6)."""
     return report.makes_ranked_3_to_5_by_casualty_units(_u(spark, source_dir))
 
 
 def top_ethnicity_per_body_style(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per body style, the ethnicity with most (person, vehicle) pairs per crash (report analysis 7)."""
     return report.top_ethnicity_per_body_style(*_up(spark, source_dir))
 
 
 def body_style_ethnicity_pair_counts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """All (person, vehicle) pair counts per body style and ethnicity, before picking winners."""
     return report.body_style_ethnicity_pair_counts(*_up(spark, source_dir))
 
 
 def top_zips_alcohol_positive(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Top five postal codes by (alcohol-positive person, vehicle) pairs per crash (report analysis 8)."""
     return report.top_zips_alcohol_positive(*_up(spark, source_dir))
 
 
 def severe_damage_no_property_crashes(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Crashes with a heavily damaged vehicle and a 'no property damaged' entry (report analysis 9)."""
     t = _tables(spark, source_dir, "units", "damages")
     return report.severe_damage_no_property_crashes(t["units"], t["damages"])
 
 
 def top_makes_speeding_licensed(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Top five makes by (speeding charge, licensed person, vehicle) triples per crash among frequent colours and plate states (report analysis 10)."""
     t = _tables(spark, source_dir, "units", "primary_person", "charges")
     return report.top_makes_speeding_licensed(t["units"], t["primary_person"], t["charges"])
 
 
 def top_vehicle_colors(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The ten most frequent vehicle colours ('NA' and NULL left out)."""
     return report.top_vehicle_colors(_u(spark, source_dir))
 
 
 def top_plate_states(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The twenty-five most frequent non-numeric plate state values."""
     return report.top_plate_states(_u(spark, source_dir))
 
 
 def units_in_top_colors_and_states(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Vehicles, and their crashes, whose colour and plate state are both on the frequent lists."""
     return report.count_units_in_top_colors_and_states(_u(spark, source_dir))
 
 
 # --- the questions as titled (current versions, vehicle-level matching) ----
 
 def crashes_with_over_two_male_deaths(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Crashes in which more than two males died, summing over the crash's persons."""
     return vehicle_level.crashes_with_over_two_male_deaths(_p(spark, source_dir))
 
 
 def motorcycle_unit_count(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Two-wheeled vehicles (current versions), each counted once."""
     return vehicle_level.motorcycle_unit_count(_u(spark, source_dir))
 
 
 def makes_of_killed_drivers_by_vehicle(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Top five makes of vehicles whose own driver died with the airbag not deployed."""
     return vehicle_level.makes_of_killed_drivers_by_vehicle(*_up(spark, source_dir))
 
 
 def hit_and_run_vehicles_licensed_driver(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Hit-and-run vehicles whose own driver held a valid licence."""
     return vehicle_level.hit_and_run_vehicles_licensed_driver(*_up(spark, source_dir))
 
 
 def plate_state_of_crashes_without_female(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The plate state with most crashes in which no female was involved."""
     return vehicle_level.plate_state_of_crashes_without_female(*_up(spark, source_dir))
 
 
 def makes_ranked_3_to_5_by_casualties(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Makes ranked third to fifth by injured plus killed persons of their vehicles."""
     return vehicle_level.makes_ranked_3_to_5_by_casualties(_u(spark, source_dir))
 
 
 def top_ethnicity_per_body_style_by_vehicle(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per body style, the most common ethnicity among its vehicles' own persons."""
     return vehicle_level.top_ethnicity_per_body_style_by_vehicle(*_up(spark, source_dir))
 
 
 def zips_by_alcohol_crashes(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Top five postal codes by crashes with an alcohol-positive person."""
     return vehicle_level.zips_by_alcohol_crashes(_p(spark, source_dir))
 
 
 def insured_severe_damage_no_property_crashes(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Crashes with an insured, heavily damaged vehicle and no property damage reported."""
     t = _tables(spark, source_dir, "units", "damages")
     return vehicle_level.insured_severe_damage_no_property_crashes(t["units"], t["damages"])
 
 
 def speeding_makes_by_vehicle(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Top five makes of vehicles whose licensed driver was charged with speeding, among frequent colours and offence states."""
     t = _tables(spark, source_dir, "units", "primary_person", "charges")
     return vehicle_level.speeding_makes_by_vehicle(t["units"], t["primary_person"], t["charges"])
 
@@ -155,64 +179,79 @@ def speeding_makes_by_vehicle(spark: SparkSession, source_dir: str) -> DataFrame
 # --- exploration and profiles ----------------------------------------------
 
 def make_frequency(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Rows per vehicle make over the raw extract."""
     return exploration.make_frequency(_u(spark, source_dir))
 
 
 def distinct_body_styles(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The distinct body style values."""
     return exploration.distinct_body_styles(_u(spark, source_dir))
 
 
 def makes_by_count_ordered(spark: SparkSession, source_dir: str) -> DataFrame:
+    """All makes in row-count order with their position."""
     return exploration.makes_by_count_ordered(_u(spark, source_dir))
 
 
 def make_positions_by_body_style(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Makes numbered within each body style by vehicle count."""
     return exploration.make_positions_by_body_style(_u(spark, source_dir))
 
 
 def most_common_color_per_make(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each make's most frequent colour and its rows."""
     return exploration.most_common_color_per_make(_u(spark, source_dir))
 
 
 def plate_state_integer_reading(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every distinct plate state value with its lenient integer reading."""
     return exploration.plate_state_integer_reading(_u(spark, source_dir))
 
 
 def crash_pair_counts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per crash: vehicle rows, person rows and the pairs a crash-level join makes."""
     return exploration.crash_pair_counts(*_up(spark, source_dir))
 
 
 def crash_triple_counts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per crash: charge, person and vehicle rows and the triples a crash-level join makes."""
     t = _tables(spark, source_dir, "units", "primary_person", "charges")
     return exploration.crash_triple_counts(t["units"], t["primary_person"], t["charges"])
 
 
 def speed_charge_counts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Charges mentioning 'SPEED' by exact text: rows and crashes."""
     return exploration.speed_charge_counts(_tables(spark, source_dir, "charges")["charges"])
 
 
 def make_profile(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per make: vehicles, crashes, casualty and hit-and-run vehicles, deaths."""
     return exploration.make_profile(_u(spark, source_dir))
 
 
 def licence_state_profile(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per driver licence state: persons, killed, alcohol-positive and unlicensed."""
     return exploration.licence_state_profile(_p(spark, source_dir))
 
 
 def alcohol_positive_share_by_age_band(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per ten-year age band: persons, alcohol-tested, positive and positive share."""
     return exploration.alcohol_positive_share_by_age_band(_p(spark, source_dir))
 
 
 def killed_driver_airbag_share_by_body_style(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per body style: killed drivers and the share whose airbag did not deploy."""
     return exploration.killed_driver_airbag_share_by_body_style(*_up(spark, source_dir))
 
 
 def driver_licence_conditions(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per vehicle: its driver's licence endorsements and restrictions side by side."""
     t = _tables(spark, source_dir, "endorsements", "restrictions")
     return exploration.driver_licence_conditions(t["endorsements"], t["restrictions"])
 
 
 def restrictions_by_licence_class(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Vehicles per (licence class, licence restriction)."""
     t = _tables(spark, source_dir, "primary_person", "restrictions")
     return exploration.restrictions_by_licence_class(t["primary_person"], t["restrictions"])
 
@@ -231,23 +270,28 @@ def charge_text_categories(spark: SparkSession, source_dir: str) -> DataFrame:
 # --- crash facts and time series --------------------------------------------
 
 def person_with_vehicle(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every current person with their own vehicle's make, body style, plate state and crash time."""
     units, persons = _up(spark, source_dir)
     return crash_facts.person_with_vehicle(persons, units)
 
 
 def daily_crash_counts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per UTC crash date: crashes, vehicles and deaths."""
     return crash_facts.daily_crash_counts(_u(spark, source_dir))
 
 
 def monthly_top_makes(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The three most frequent makes of each crash month."""
     return crash_facts.monthly_top_makes(_u(spark, source_dir))
 
 
 def repeat_vehicles(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Vehicles (by VIN) found in two or more crashes."""
     return crash_facts.repeat_vehicles(_u(spark, source_dir))
 
 
 def late_arrival_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per extract: rows that arrived more than thirty days after their crash."""
     t = _tables(spark, source_dir, "units", "primary_person", "charges")
     return crash_facts.late_arrival_report(t["units"], t["primary_person"], t["charges"])
 
@@ -268,14 +312,17 @@ def load_crash_tables_report(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def crash_ids_per_table(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Distinct crash ids of every extract, NULL counting once."""
     return quality.crash_ids_per_table(_tables(spark, source_dir))
 
 
 def column_quality_profile(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per extract column: rows, NULLs, missing-value labels and distinct values."""
     return quality.column_quality_profile(_tables(spark, source_dir))
 
 
 def label_variant_groups(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Label values differing only in case or surrounding spaces, grouped."""
     return quality.label_variant_groups(_tables(spark, source_dir, "units", "primary_person"))
 
 
@@ -295,22 +342,26 @@ def quarantine_unkeyed_rows(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def clean_extracts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Write clean copies and quarantine of all six extracts; report what was dropped and why."""
     return maintenance.clean_extracts(spark, _tables(spark, source_dir), job_dir(spark, "clean", source_dir))
 
 
 # --- current versions and publishing ----------------------------------------
 
 def latest_unit_versions(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Write and return the current version of every vehicle record."""
     path = job_dir(spark, "latest_unit_versions", source_dir)
     return maintenance.write_current_versions(_u(spark, source_dir), UNIT_KEY, path)
 
 
 def latest_person_versions(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Write and return the current version of every person record."""
     path = job_dir(spark, "latest_person_versions", source_dir)
     return maintenance.write_current_versions(_p(spark, source_dir), PERSON_KEY, path)
 
 
 def publish_units_by_month(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Publish current vehicle versions partitioned by crash month; rewrite only changed months."""
     path = job_dir(spark, "units_by_month", source_dir)
     return maintenance.publish_units_by_month(spark, _u(spark, source_dir), path)
 
@@ -335,21 +386,25 @@ def analysis_report(spark: SparkSession, source_dir: str) -> DataFrame:
 # --- sketches, samples, graphs and models -----------------------------------
 
 def approx_distinct_crashes_per_make(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Estimated distinct crashes per make (HyperLogLog)."""
     return sketches.approx_distinct_per_group(_u(spark, source_dir), "VEH_MAKE_ID", "CRASH_ID",
                                               name="approx_crashes")
 
 
 def approx_frequent_zips(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Postal codes holding at least 1% of person rows, with estimated counts (Misra-Gries)."""
     return sketches.frequent_values(_p(spark, source_dir), "DRVR_ZIP", support=0.01)
 
 
 def approx_units_per_crash_quantiles(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Approximate quantiles of vehicles per crash; the maximum is exact."""
     sizes = per_crash_counts(current_units(_u(spark, source_dir)), name="n")
     q = sketches.approx_quantiles(sizes, "n", [0.5, 0.9, 0.99, 0.999, 1.0])
     return q.select("q", F.col("value").cast("long").alias("units_at_q"))
 
 
 def sample_units_by_plate_state(spark: SparkSession, source_dir: str) -> DataFrame:
+    """A one-percent Bernoulli sample of vehicle rows, the same rate in every plate state."""
     units = _u(spark, source_dir)
     return sketches.stratified_sample(units, "VEH_LIC_STATE_ID", 0.01, seed=42).select(
         "CRASH_ID", "UNIT_NBR", "VEH_LIC_STATE_ID", "VEH_MAKE_ID", "LOAD_TS"
@@ -386,6 +441,7 @@ FROM reach GROUP BY src HAVING count(DISTINCT dst) >= 2
 
 
 def fatality_risk_model(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Fit a fatality-risk model on person and vehicle attributes and score every current person."""
     shared_root(spark)  # the feature table is checkpointed to the shared folder
     units, persons = _up(spark, source_dir)
     return risk_model.fatality_risk(persons, units)
