@@ -28,12 +28,21 @@ def _union_all(frames: list[DataFrame]) -> DataFrame:
 def _unpivot(df: DataFrame, table: str, cols: list[str]) -> DataFrame:
     """(table_name, column_name, is_text, value) for every cell of ``cols``."""
     types = dict(df.dtypes)
+
+    def as_text(c: str):
+        # Timestamps are compared by their instant (epoch microseconds),
+        # which is cheaper to render than a formatted date-time and keeps
+        # distinct values distinct.
+        if types[c] == "timestamp":
+            return F.unix_micros(F.col(c)).cast("string")
+        return F.col(c).cast("string")
+
     cells = F.explode(
         F.array(*[
             F.struct(
                 F.lit(c).alias("column_name"),
                 F.lit(types[c] == "string").alias("is_text"),
-                F.col(c).cast("string").alias("value"),
+                as_text(c).alias("value"),
             )
             for c in cols
         ])
