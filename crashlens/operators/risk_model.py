@@ -94,6 +94,22 @@ def held_out_auc(model: PipelineModel, frame: DataFrame) -> float:
     return ev.evaluate(model.transform(test))
 
 
+def quality(persons: DataFrame, units: DataFrame) -> DataFrame:
+    """One row describing the model on these extracts: training and
+    held-out rows with a known outcome, the share killed in each, and the
+    held-out area under the ROC curve (0.5 is no better than chance)."""
+    frame = features(persons, units).checkpoint()
+    model = fit(frame)
+    auc = held_out_auc(model, frame)
+    known = frame.where(F.col("killed").isNotNull())
+    return known.agg(
+        F.count(F.when(F.col("in_training"), 1)).alias("training_rows"),
+        F.count(F.when(~F.col("in_training"), 1)).alias("held_out_rows"),
+        F.avg(F.when(F.col("in_training"), F.col("killed"))).alias("training_killed_share"),
+        F.avg(F.when(~F.col("in_training"), F.col("killed"))).alias("held_out_killed_share"),
+    ).withColumn("held_out_auc", F.lit(float(auc)))
+
+
 def fatality_risk(persons: DataFrame, units: DataFrame) -> DataFrame:
     """Fit the model on the extracts and score every current person."""
     frame = features(persons, units).checkpoint()

@@ -445,3 +445,10 @@ def fatality_risk_model(spark: SparkSession, source_dir: str) -> DataFrame:
     shared_root(spark)  # the feature table is checkpointed to the shared folder
     units, persons = _up(spark, source_dir)
     return risk_model.fatality_risk(persons, units)
+
+
+def fatality_risk_model_quality(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Held-out quality of the fatality-risk model: rows, killed shares and area under the ROC curve."""
+    shared_root(spark)
+    units, persons = _up(spark, source_dir)
+    return risk_model.quality(persons, units)

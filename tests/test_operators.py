@@ -195,6 +195,8 @@ def test_risk_model_learns_planted_signal(spark):
     frame = risk_model.features(p, u).cache()
     model = risk_model.fit(frame)
     assert risk_model.held_out_auc(model, frame) > 0.8
+    summary = risk_model.quality(p, u).first()
+    assert summary.held_out_auc > 0.8 and summary.training_rows + summary.held_out_rows == 4000
     scored = risk_model.score(model, frame)
     assert scored.count() == 4000
     assert scored.where("risk < 0 OR risk > 1 OR risk IS NULL").count() == 0
