@@ -208,7 +208,9 @@ def publish_units_by_month(spark: SparkSession, units: DataFrame, path: str) ->
                             partition_by=["crash_month"], replace_partitions=True, cluster_by=UNIT_KEY)
     finally:
         current.unpersist()
-    published = spark.read.parquet(path)
+    # Read with the known schema: a table with no rows has no month folders
+    # to infer it from.
+    published = spark.read.schema(current.schema).parquet(path)
     return published.groupBy("crash_month").agg(
         count_rows().alias("units"), F.count_distinct("CRASH_ID").alias("crashes")
     )

@@ -96,6 +96,16 @@ def test_publish_rewrites_only_changed_months(spark, data_root, scratch):
         F.col("VEH_MAKE_ID") == "CHANGED").count()
 
 
+def test_writing_jobs_accept_empty_extracts(spark, data_root, scratch):
+    units = spark.read.parquet(f"{data_root}/sf0.001/units.parquet").limit(0)
+    assert maintenance.publish_units_by_month(spark, units, f"{scratch}/by_month").count() == 0
+    assert maintenance.write_current_versions(units, UNIT_KEY, f"{scratch}/current").count() == 0
+    tables = load_crash_tables(spark, f"{data_root}/sf0.001", register=False)
+    empty = {name: df.limit(0) for name, df in tables.items()}
+    stats = maintenance.clean_extracts(spark, empty, f"{scratch}/clean").collect()
+    assert len(stats) == 6 and all(r.rows_in == 0 and r.rows_out == 0 for r in stats)
+
+
 def test_export_round_trip_keeps_nulls(spark, tmp_path):
     from crashlens.plans import report
 
