@@ -58,7 +58,8 @@ def main(argv: list[str] | None = None) -> int:
 
     from crashlens.sources.storage import write_json
 
-    spark = SparkSession.builder.appName(f"crashlens {args.job}").getOrCreate()
+    # A batch run needs no web page; spark-submit settings still apply.
+    spark = SparkSession.builder.appName(f"crashlens {args.job}").config("spark.ui.enabled", "false").getOrCreate()
     result = available[args.job](spark, args.source_dir)
     if args.output:
         if args.format == "json":
