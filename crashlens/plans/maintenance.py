@@ -45,11 +45,18 @@ def read_table(spark: SparkSession, path: str) -> DataFrame | None:
     try:
         return spark.read.parquet(path)
     except AnalysisException as exc:
-        if "PATH_NOT_FOUND" in str(exc) or "UNABLE_TO_INFER_SCHEMA" in str(exc):
+        if is_missing_table(exc):
             return None
         raise
 
 
+def is_missing_table(exc: AnalysisException) -> bool:
+    """The error says there is no table yet: no folder, or no data files."""
+    condition = exc.getCondition() or ""
+    return condition.startswith(("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA")) or \
+        "PATH_NOT_FOUND" in str(exc) or "Unable to infer schema" in str(exc)
+
+
 def write_current_versions(df: DataFrame, keys: Sequence[str], path: str) -> DataFrame:
     """Write the current versions of ``df`` to ``path`` (replacing it) and
     return the written table. Rerunning on the same input rewrites the same

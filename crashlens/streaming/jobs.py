@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crashlens.operators.versions import PERSON_KEY, UNIT_KEY
-from crashlens.plans.maintenance import read_versions_table
+from crashlens.plans.maintenance import read_table, read_versions_table
 from crashlens.plans.vehicle_level import CURRENT_UNITS_SQL
 from crashlens.sources.storage import job_dir
 from crashlens.streaming import pipelines as P
@@ -29,8 +29,9 @@ INGEST_COLUMNS = ("CRASH_ID", "UNIT_NBR", "VEH_MAKE_ID", "VEH_BODY_STYL_ID", "DE
 def stream_ingest_units(spark: SparkSession, source_dir: str) -> DataFrame:
     """Append arriving vehicle rows to a table, exactly once."""
     target, cp = _dirs(spark, "stream_ingest_units", source_dir)
-    P.ingest(P.read_stream(spark, source_dir, "units"), target, cp)
-    return spark.read.parquet(target).select(*INGEST_COLUMNS)
+    stream = P.read_stream(spark, source_dir, "units")
+    P.ingest(stream, target, cp)
+    return P.read_target(spark, target, stream.schema).select(*INGEST_COLUMNS)
 
 
 STREAM_INGEST_UNITS_SQL = f"SELECT {', '.join(INGEST_COLUMNS)} FROM units"
@@ -41,7 +42,10 @@ VERSION_COLUMNS = ("CRASH_ID", "UNIT_NBR", "VEH_MAKE_ID", "DEATH_CNT", "VEH_DMAG
 def stream_latest_unit_versions(spark: SparkSession, source_dir: str) -> DataFrame:
     """Keep the current-version vehicle table up to date from the stream."""
     target, cp = _dirs(spark, "stream_latest_unit_versions", source_dir)
-    P.keep_current_versions(P.read_stream(spark, source_dir, "units"), target, cp, UNIT_KEY)
+    stream = P.read_stream(spark, source_dir, "units")
+    P.keep_current_versions(stream, target, cp, UNIT_KEY)
+    if read_table(spark, target) is None:
+        return spark.createDataFrame([], stream.schema).select(*VERSION_COLUMNS)
     return read_versions_table(spark, target).select(*VERSION_COLUMNS)
 
 
@@ -53,8 +57,9 @@ DEDUPE_COLUMNS = ("CRASH_ID", "UNIT_NBR", "PRSN_NBR", "PRSN_INJRY_SEV_ID", "PRSN
 def stream_dedupe_persons(spark: SparkSession, source_dir: str) -> DataFrame:
     """Forward each distinct person row once; corrections are distinct rows."""
     target, cp = _dirs(spark, "stream_dedupe_persons", source_dir)
-    P.drop_repeats(P.read_stream(spark, source_dir, "primary_person"), target, cp)
-    return spark.read.parquet(target).select(*DEDUPE_COLUMNS)
+    stream = P.read_stream(spark, source_dir, "primary_person")
+    P.drop_repeats(stream, target, cp)
+    return P.read_target(spark, target, stream.schema).select(*DEDUPE_COLUMNS)
 
 
 STREAM_DEDUPE_PERSONS_SQL = f"SELECT {', '.join(DEDUPE_COLUMNS)} FROM (SELECT DISTINCT * FROM primary_person)"
@@ -63,8 +68,9 @@ STREAM_DEDUPE_PERSONS_SQL = f"SELECT {', '.join(DEDUPE_COLUMNS)} FROM (SELECT DI
 def stream_make_counts(spark: SparkSession, source_dir: str) -> DataFrame:
     """Running rows per make, state kept in the checkpoint."""
     target, cp = _dirs(spark, "stream_make_counts", source_dir)
-    P.running_counts(P.count_per_make(P.read_stream(spark, source_dir, "units")), target, cp)
-    return spark.read.parquet(target)
+    counts = P.count_per_make(P.read_stream(spark, source_dir, "units"))
+    P.running_counts(counts, target, cp)
+    return P.read_target(spark, target, counts.schema)
 
 
 def stream_fatality_alerts(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -72,7 +78,7 @@ def stream_fatality_alerts(spark: SparkSession, source_dir: str) -> DataFrame:
     target, cp = _dirs(spark, "stream_fatality_alerts", source_dir)
     P.first_alerts(P.read_stream(spark, source_dir, "primary_person"),
                    F.col("PRSN_INJRY_SEV_ID") == "KILLED", PERSON_KEY, target, cp)
-    return P.read_alerts(spark, target).select(*PERSON_KEY, "alert_load_ts")
+    return P.read_alerts(spark, target, PERSON_KEY).select(*PERSON_KEY, "alert_load_ts")
 
 
 STREAM_FATALITY_ALERTS_SQL = """
@@ -87,7 +93,7 @@ def stream_hit_and_run_alerts(spark: SparkSession, source_dir: str) -> DataFrame
     target, cp = _dirs(spark, "stream_hit_and_run_alerts", source_dir)
     P.first_alerts(P.read_stream(spark, source_dir, "units"), F.col("VEH_HNR_FL") == "Y", UNIT_KEY,
                    target, cp, name="first_load_ts")
-    return P.read_alerts(spark, target).select(*UNIT_KEY, "first_load_ts")
+    return P.read_alerts(spark, target, UNIT_KEY, "first_load_ts").select(*UNIT_KEY, "first_load_ts")
 
 
 STREAM_HIT_AND_RUN_ALERTS_SQL = """
@@ -101,8 +107,9 @@ def stream_hourly_arrivals(spark: SparkSession, source_dir: str) -> DataFrame:
     """Rows per extract and arrival hour, for load monitoring."""
     target, cp = _dirs(spark, "stream_hourly_arrivals", source_dir)
     streams = {t: P.read_stream(spark, source_dir, t) for t in ("units", "primary_person")}
-    P.running_counts(P.hourly_arrivals(streams), target, cp)
-    return spark.read.parquet(target)
+    counts = P.hourly_arrivals(streams)
+    P.running_counts(counts, target, cp)
+    return P.read_target(spark, target, counts.schema)
 
 
 STREAM_HOURLY_ARRIVALS_SQL = """
@@ -116,8 +123,9 @@ def stream_daily_crash_counts_watermarked(spark: SparkSession, source_dir: str)
     """Units per crash day, days closed 30 days behind the newest crash time
     seen; rows for closed days are dropped."""
     target, cp = _dirs(spark, "stream_daily_crash_counts", source_dir)
-    P.ingest(P.daily_counts_watermarked(P.read_stream(spark, source_dir, "units")), target, cp)
-    return spark.read.parquet(target)
+    counts = P.daily_counts_watermarked(P.read_stream(spark, source_dir, "units"))
+    P.ingest(counts, target, cp)
+    return P.read_target(spark, target, counts.schema)
 
 
 def stream_charges_with_units(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -128,4 +136,4 @@ def stream_charges_with_units(spark: SparkSession, source_dir: str) -> DataFrame
     joined = P.charges_with_units(P.read_stream(spark, source_dir, "charges"),
                                   P.read_stream(spark, source_dir, "units"))
     P.ingest(joined, target, cp)
-    return spark.read.parquet(target)
+    return P.read_target(spark, target, joined.schema)

@@ -20,12 +20,14 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from crashlens.functions.labels import utc_date
 from crashlens.operators.versions import UNIT_KEY
-from crashlens.plans.maintenance import read_table, upsert_versions
+from crashlens.plans.maintenance import is_missing_table, read_table, upsert_versions
 from crashlens.sources.extracts import extract_schema
 
 
@@ -115,7 +117,22 @@ def first_alerts(stream: DataFrame, condition, keys: Sequence[str], target: str,
     _run(stream.writeStream.foreachBatch(raise_alerts), checkpoint)
 
 
-def read_alerts(spark: SparkSession, target: str) -> DataFrame:
+def read_target(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """A stream's target table, read with its known schema; empty when no
+    batch has written it yet (nothing has arrived)."""
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as exc:
+        if is_missing_table(exc):
+            return spark.createDataFrame([], schema)
+        raise
+
+
+def read_alerts(spark: SparkSession, target: str, keys: Sequence[str] = (), name: str = "alert_load_ts") -> DataFrame:
+    """The alerts raised so far (empty before the first batch)."""
+    if read_table(spark, target) is None:
+        fields = [T.StructField(k, T.LongType()) for k in keys] + [T.StructField(name, T.TimestampType())]
+        return spark.createDataFrame([], T.StructType(fields))
     return spark.read.parquet(target).drop("batch_id")
 
 

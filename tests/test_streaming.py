@@ -152,6 +152,17 @@ def test_charges_join_within_gap(spark, scratch):
     assert got == [(1, "SPEEDING", "FORD")]
 
 
+def test_jobs_before_anything_arrives(spark, scratch):
+    from crashlens.streaming import jobs as stream_jobs
+
+    for table in ("units", "primary_person", "charges"):
+        os.makedirs(f"{scratch}/{table}.parquet")
+    for fn in (stream_jobs.stream_ingest_units, stream_jobs.stream_dedupe_persons,
+               stream_jobs.stream_fatality_alerts, stream_jobs.stream_charges_with_units,
+               stream_jobs.stream_latest_unit_versions, stream_jobs.stream_make_counts):
+        assert fn(spark, scratch).count() == 0
+
+
 def test_hourly_arrivals_count_every_row(spark, data_root, scratch):
     source = f"{data_root}/sf0.001"
 
