@@ -67,12 +67,48 @@ def with_position(counted: DataFrame, keys: str | Sequence[str], *, within: str
 
     Ties still get distinct numbers (the keys break them). Without a group
     the numbering runs over the whole input in one task, so only use it on
-    an aggregated table whose size is bounded by a label vocabulary.
+    a table of known small size (an answer of a few rows); use
+    :func:`global_position` for anything larger.
     """
     w = Window.partitionBy(*_names(within)).orderBy(*count_order(keys, count_col))
     return counted.withColumn(name, F.row_number().over(w))
 
 
+def global_position(counted: DataFrame, keys: str | Sequence[str], count_col: str = "count",
+                    name: str = "position") -> DataFrame:
+    """Number all rows 1, 2, ... in count order without passing the table
+    through one task.
+
+    Rows are range-partitioned on the order (count descending, keys
+    ascending, NULL last), numbered within each partition, and shifted by
+    the number of rows in the partitions before theirs; those offsets come
+    from one count per partition, a table the size of the partition count.
+    The keys must identify a row, so the order is total and the numbering
+    deterministic. The partition each row lands in is stored and the table
+    checkpointed to the shared folder, so the numbering and the partition
+    counts read the same assignment (a recomputed range partitioning could
+    sample different boundaries).
+    """
+    from crashlens.sources.storage import shared_root
+
+    shared_root(counted.sparkSession)
+    order = count_order(keys, count_col)
+    ranged = counted.repartitionByRange(*order).withColumn("_part", F.spark_partition_id()).checkpoint()
+    sizes = ranged.groupBy("_part").agg(count_rows().alias("_rows"))
+    # One row per partition: the running total over them is small by construction.
+    offsets = sizes.select(
+        "_part",
+        (F.sum("_rows").over(Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1))).alias("_before"),
+    )
+    local = Window.partitionBy("_part").orderBy(*order)
+    return (
+        ranged.withColumn("_local", F.row_number().over(local))
+        .join(F.broadcast(offsets), "_part")
+        .withColumn(name, (F.coalesce(F.col("_before"), F.lit(0)) + F.col("_local")).cast("int"))
+        .drop("_part", "_local", "_before")
+    )
+
+
 def first_per_group(counted: DataFrame, group: str | Sequence[str], value: str,
                     count_col: str = "count") -> DataFrame:
     """Keep, per group, the row with the highest count; ties go to the

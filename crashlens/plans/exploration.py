@@ -16,6 +16,7 @@ from crashlens.functions import labels as L
 from crashlens.operators.counting import (
     count_rows,
     distinct_values,
+    global_position,
     frequency,
     most_common_per_group,
     with_position,
@@ -44,7 +45,7 @@ DISTINCT_BODY_STYLES_SQL = "SELECT DISTINCT VEH_BODY_STYL_ID FROM units"
 
 def makes_by_count_ordered(units: DataFrame) -> DataFrame:
     """All makes in count order with their one-based position."""
-    ranked = with_position(frequency(units, "VEH_MAKE_ID"), "VEH_MAKE_ID")
+    ranked = global_position(frequency(units, "VEH_MAKE_ID"), "VEH_MAKE_ID")
     return ranked.select("position", "VEH_MAKE_ID", "count")
 
 

@@ -48,6 +48,19 @@ def test_crash_product_counts_equal_plain_join(spark):
     assert got == dict(want)
 
 
+def test_global_position_matches_a_single_ordering(spark):
+    from crashlens.operators.counting import frequency, global_position
+
+    rng = random.Random(11)
+    # Made-up labels with many ties in count, and NULL.
+    rows = [(rng.choice([None] + [f"m{i}" for i in range(3000)]),) for _ in range(60000)]
+    counted = frequency(spark.createDataFrame(rows, "VEH_MAKE_ID string").repartition(9), "VEH_MAKE_ID")
+    got = sorted((r.position, r.VEH_MAKE_ID, r["count"]) for r in global_position(counted, "VEH_MAKE_ID").collect())
+    by_count = Counter(v for (v,) in rows)
+    ordered = sorted(by_count.items(), key=lambda kv: (-kv[1], kv[0] is None, kv[0] or ""))
+    assert got == [(i + 1, make, n) for i, (make, n) in enumerate(ordered)]
+
+
 def test_latest_versions(spark):
     rows = [  # made-up versions: a correction, an exact repeat, NULL keys
         (1, 1, "2021-01-01", "A"), (1, 1, "2021-03-01", "B"), (1, 1, "2021-03-01", "B"),
