@@ -2,9 +2,8 @@
 one JSON document.
 
 Each answer is reduced to a single row and column: scalar answers stay a
-count, list answers become an ordered array of records (ordered by a
-position computed on the answer itself, which holds at most a few dozen
-rows), and the single-record answer 5 becomes a record or NULL. The ten
+count, list answers become an array of records sorted by a key carried in
+each record, and the single-record answer 5 becomes a record or NULL. The ten
 one-column rows are stacked and folded into one row by a global
 aggregation, so no cross join is needed.
 
@@ -14,10 +13,9 @@ fails, the earlier report is still in place.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from crashlens.operators.counting import with_position
 from crashlens.plans.report import ANALYSES
 from crashlens.sources.storage import write_json
 
@@ -38,13 +36,16 @@ def _as_cell(number: int, answer: DataFrame) -> DataFrame:
     if number in SINGLE_RECORD:
         return answer.agg(F.first(F.struct(*answer.columns), ignorenulls=True).alias(name))
     fields = answer.columns
-    if number == 7:
-        # One row per body style: ordered by body style, NULL last.
-        ranked = answer.withColumn("_pos", F.row_number().over(Window.orderBy(F.asc_nulls_last("VEH_BODY_STYL_ID"))))
-    else:
-        ranked = with_position(answer, LIST_KEYS[number], name="_pos")
-    ordered = F.sort_array(F.collect_list(F.struct("_pos", *fields)))
-    return ranked.agg(F.transform(ordered, lambda r: F.struct(*[r[f].alias(f) for f in fields])).alias(name))
+    # Each record carries its sort key in front; sorting the collected
+    # records orders the list: count descending (except analysis 7, one row
+    # per body style, ordered by body style), then key ascending, NULL last.
+    key = []
+    if number != 7:
+        key.append((-F.col("count")).alias("_neg_count"))
+    for k in LIST_KEYS[number]:
+        key += [F.col(k).isNull().alias(f"_null_{k}"), F.col(k).alias(f"_key_{k}")]
+    ordered = F.sort_array(F.collect_list(F.struct(F.struct(*key).alias("_order"), *fields)))
+    return answer.agg(F.transform(ordered, lambda r: F.struct(*[r[f].alias(f) for f in fields])).alias(name))
 
 
 def build_report(tables: dict[str, DataFrame]) -> DataFrame:
