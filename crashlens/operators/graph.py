@@ -18,12 +18,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def components(links: DataFrame, node: str, item: str, max_rounds: int = 200,
-               keep_singletons: bool = False) -> DataFrame:
+def components(links: DataFrame, node: str, item: str, keep_singletons: bool = False) -> DataFrame:
     """Components of the graph whose ``links`` rows (node, item) attach a
     node to an item. Returns (node, component), component being the
     smallest node id of its component. Nodes must be orderable ids; NULLs
-    are ignored.
+    are ignored. Rounds go on until no label changes.
 
     Items attached to a single node link nothing, so by default they are
     dropped before the rounds start (usually most of them), and nodes
@@ -40,7 +39,7 @@ def components(links: DataFrame, node: str, item: str, max_rounds: int = 200,
         edges = edges.join(shared.select(item), item, "left_semi")
     edges = edges.checkpoint()
     labels = edges.groupBy(node).agg(F.min(node).alias("label")).checkpoint()
-    for _ in range(max_rounds):
+    while True:
         item_label = edges.join(labels, node).groupBy(item).agg(F.min("label").alias("item_label"))
         pulled = (
             edges.join(item_label, item)
@@ -63,4 +62,3 @@ def components(links: DataFrame, node: str, item: str, max_rounds: int = 200,
         labels = jumped
         if changed == 0:
             return labels.withColumnRenamed("label", "component")
-    raise RuntimeError(f"components did not converge in {max_rounds} rounds")
