@@ -20,7 +20,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from crashlens.llm.tables import SPACE, let, read
+from crashlens.llm.tables import SPACE, let, read, with_new_columns
 from crashlens.sources.storage import shared_root
 
 #: Any odd number: variants are hashed as polynomials in it, modulo 2^64.
@@ -136,8 +136,8 @@ def drop_repeated_lines(docs: DataFrame, min_words: int = 4, min_near_words: int
 
     rows = docs.select(F.struct("*").alias("row"), F.col(key).alias("_id"), version.alias("_version"), F.col(text).alias("_text"))
     joined = rows.join(by_document, F.col("_id").eqNullSafe(F.col("doc_id")) & (F.col("_version") == F.col("version")), "left")
-    return joined.select("row", rebuild("_text", "kept").alias("_new")).select("row.*", "_new").withColumns({
-        text: F.col("_new.text"), "n_dropped": F.col("_new.n_dropped")}).drop("_new")
+    rebuilt = joined.select("row", rebuild("_text", "kept").alias("new"))
+    return with_new_columns(rebuilt, docs.columns, {text: F.col("new.text"), "n_dropped": F.col("new.n_dropped")})
 
 
 def document_lines(spark: SparkSession, folder: str) -> DataFrame:

@@ -72,20 +72,20 @@ def pack(items: DataFrame, key: list[str], capacities: Mapping[str, float], grou
     most = np.array([capacities[c] for c in names], dtype=float)
     share = np.array([(weights or {}).get(c, 1.0) for c in names], dtype=float)
 
-    def place_group(rows: pd.DataFrame) -> pd.DataFrame:
+    def place_group(group: tuple, rows: pd.DataFrame) -> pd.DataFrame:
         rows = rows.sort_values([names[0], *key], ascending=False, kind="stable").reset_index(drop=True)
         sizes = rows[names].fillna(0).to_numpy(dtype=float) / most
         if (sizes > 1).any():
             raise ValueError(f"an item exceeds the capacity of a sequence: {rows[(sizes > 1).any(axis=1)].iloc[0].to_dict()}")
-        rows["sequence_id"] = place(sizes, share, score) + rows["_group"] * 2**40
+        rows["sequence_id"] = place(sizes, share, score) + group[0] * 2**40
         first = rows[names[0]].fillna(0)
         rows["offset"] = (first.groupby(rows["sequence_id"]).cumsum() - first).astype("int64")
-        return rows.drop(columns="_group")
+        return rows
 
     items = items.drop("sequence_id", "offset")
-    dealt = items.withColumn("_group", F.pmod(F.xxhash64(*key), F.lit(max(1, groups))))
+    group = F.pmod(F.xxhash64(*key), F.lit(max(1, groups)))
     schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in items.schema)
-    return dealt.groupBy("_group").applyInPandas(place_group, f"{schema}, sequence_id long, offset long")
+    return items.groupBy(group).applyInPandas(place_group, f"{schema}, sequence_id long, offset long")
 
 
 def token_pieces(docs: DataFrame, model: str | bytes, length: int, end_id: int = 0, key: str = "doc_id",

@@ -87,16 +87,13 @@ def text_statistics(docs: DataFrame, text: str = "text") -> DataFrame:
     (all 0 for NULL text)."""
     body = F.coalesce(F.col(text), F.lit(""))
     lines = F.filter(F.split(body, "\n"), lambda line: F.translate(line, " \t\x0b\x0c\r", "") != "")
-    counted = let(words(body), lambda ws: F.struct(
-        F.size(ws).cast("long").alias("n_words"), repeated_window_words(ws).alias("n_repeat_words")))
     return docs.withColumns({
+        "n_words": F.size(words(body)).cast("long"),
         "word_chars": F.length(F.translate(body, " \t\n\x0b\x0c\r", "")).cast("long"),
         "n_symbols": _count_of(body, SYMBOLS).cast("long"),
         "n_dup_lines": let(lines, lambda ls: (F.size(ls) - F.size(F.array_distinct(ls))).cast("long")),
-        "_counted": counted,
-    }).withColumns({
-        "n_words": F.col("_counted.n_words"), "n_repeat_words": F.col("_counted.n_repeat_words"),
-    }).drop("_counted")
+        "n_repeat_words": let(words(body), repeated_window_words),
+    })
 
 
 def judge_documents(docs: DataFrame, text: str = "text", min_words: int = 20, max_repeat_percent: int = 30,

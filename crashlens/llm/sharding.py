@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from crashlens.llm.tables import read
+from crashlens.llm.tables import read, with_new_columns
 from crashlens.sources.storage import shared_root
 
 SLICE_ROWS = 20_000
@@ -57,9 +57,8 @@ def interleave(docs: DataFrame, shards: int, seed: int = 0, key: str = "doc_id",
                      [F.col(c) for c in ("_part", "_source", "_key", "_rank")], slices, "_place")
     shard = F.expr(f"_place * {shards}L div {max(total, 1)}L")
     first = F.expr(f"(shard * {total}L + {shards - 1}) div {shards}L")
-    return placed.withColumn("shard", shard).withColumn("slot", F.col("_place") - first).select(
-        "row.*", F.col("shard").cast("int").alias("_shard"), F.col("slot").alias("_slot")).withColumns(
-        {"shard": F.col("_shard"), "slot": F.col("_slot")}).drop("_shard", "_slot")
+    dealt = placed.withColumn("shard", shard).withColumn("slot", F.col("_place") - first)
+    return with_new_columns(dealt, docs.columns, {"shard": F.col("shard").cast("int"), "slot": F.col("slot")})
 
 
 def write_shards(docs: DataFrame, path: str, shards: int, **how) -> None:

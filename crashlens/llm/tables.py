@@ -17,9 +17,17 @@ def read(spark: SparkSession, folder: str, table: str) -> DataFrame:
 def let(value: Column, body) -> Column:
     """``body(value)`` with ``value`` computed once, however often the body
     uses it. (Plain reuse of a Column repeats its computation.)"""
-    return F.transform(F.array(value), body)[0]
+    return F.transform(F.array(value), lambda v: body(v))[0]
 
 
 def words(text: Column) -> Column:
     """The words of ``text`` as an array; empty for blank text, NULL for NULL."""
     return F.array_remove(F.split(text, SPACE), "")
+
+
+def with_new_columns(packed: DataFrame, columns: list[str], new: dict[str, Column]) -> DataFrame:
+    """Unpack the struct ``row`` of ``packed``, which holds ``columns``, and
+    put in the ``new`` ones, in place of those of the same name. Packing the
+    rows keeps a table's own columns apart from an operator's."""
+    old = [new[c].alias(c) if c in new else F.col(f"row.`{c}`").alias(c) for c in columns]
+    return packed.select(*old, *(v.alias(c) for c, v in new.items() if c not in columns))

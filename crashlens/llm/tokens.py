@@ -71,7 +71,7 @@ class Encoder:
         first, *parts = run.split(" ")
         if parts and not first[-1:].isspace():
             last = parts.pop()
-            new = set(parts) - self.seen.keys()
+            new = {w for w in parts if w not in self.seen}
             if len(self.seen) + len(new) > WORDS_KEPT:
                 self.seen.clear()
                 new = set(parts)
