@@ -10,15 +10,17 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from crashlens.llm.tables import SPACE, let, read, words
+from crashlens.llm.tables import SPACE, let, read, with_new_columns, words
 
 #: A sentence end: one mark (or an ellipsis) after a character that is no
 #: mark or symbol, then closing quotes or brackets.
-SENTENCE_END = r"""(?:[^\s.!?…#*$%&|<>]\s?(?:[.!?…:;。！？]|\.\.\.)|[0-9][.)])["'”’»)\]]*\s*$"""
+SENTENCE_END = r"""(?:[^\s.!?…#*$%&|<>]\s?(?:[.!?…:;。！？]|\.\.\.)|[0-9]\))["'”’»)\]]*$"""
 #: Separators between the entries of menus and link lists.
 SEPARATORS = "|•·›»"
 #: Characters that count as symbols rather than text.
 SYMBOLS = "#*$%&|<>"
+#: Page furniture comes in short lines; a paragraph may well speak of cookies.
+BOILERPLATE_CHARS = 200
 #: Phrases of page furniture, in lower case.
 BOILERPLATE = (
     "accept cookies", "all rights reserved", "click here", "cookie policy", "enable javascript",
@@ -29,7 +31,7 @@ BOILERPLATE = (
 WINDOW_WORDS = 8
 
 
-def _count_of(text: Column, characters: str) -> Column:
+def _count(text: Column, characters: str) -> Column:
     return F.length(text) - F.length(F.translate(text, characters, ""))
 
 
@@ -37,39 +39,28 @@ def line_passes(line: Column, max_separators: int = 2, max_symbol_share: float =
                 boilerplate: tuple[str, ...] = BOILERPLATE) -> Column:
     """Whether a line reads as prose: it ends like a sentence, is no menu
     (more than ``max_separators`` separators), is not strewn with symbols
-    (more than ``max_symbol_share`` per word) and holds no boilerplate
-    phrase. Blank lines pass, since they only separate paragraphs."""
-    blanks = F.length(line) - F.length(F.translate(line, " ", ""))
-    low = F.lower(line)
-    phrase = F.lit(False)
-    for p in boilerplate:
-        phrase = phrase | low.contains(p)
-    prose = (
-        line.rlike(SENTENCE_END)
-        & (_count_of(line, SEPARATORS) <= max_separators)
-        & (_count_of(line, SYMBOLS) <= max_symbol_share * (blanks + 1))
-        & ~phrase
-    )
-    return (F.trim(line) == "") | prose
-
-
-def clean_lines(docs: DataFrame, text: str = "text", out: str = "clean_text", **rules) -> DataFrame:
-    """Add ``out``: the text without the lines that fail :func:`line_passes`.
-    NULL text stays NULL; an existing column ``out`` is replaced."""
-    kept = F.filter(F.split(F.col(text), "\n"), lambda line: line_passes(line, **rules))
-    return docs.withColumn(out, F.array_join(kept, "\n"))
+    (more than ``max_symbol_share`` per word) and, if short, holds no
+    boilerplate phrase. Blank lines pass, since they only separate
+    paragraphs."""
+    marked = line.rlike(f"[{SYMBOLS}{SEPARATORS}]")  # most lines hold none of either
+    menu = _count(line, SEPARATORS) > max_separators
+    strewn = _count(line, SYMBOLS) > max_symbol_share * (_count(line, " ") + 1)
+    phrase = F.lower(line).rlike("|".join(boilerplate)) if boilerplate else F.lit(False)
+    prose = F.substring(F.rtrim(line), -8, 8).rlike(SENTENCE_END) & ~(marked & (menu | strewn)) & ~((F.length(line) < BOILERPLATE_CHARS) & phrase)
+    return prose | (F.rtrim(line) == "")
 
 
 def repeated_window_words(ws: Column, window: int = WINDOW_WORDS) -> Column:
     """How many words lie in a run of ``window`` words that occurs at least
     twice in the array ``ws`` (its first occurrence counts too).
 
-    Windows are hashed and sorted with their positions, so equal ones become
-    neighbours: the work grows as n log n with the text, not with its square.
+    Windows are hashed. Where hashes repeat, they are sorted with their
+    positions, so equal ones become neighbours: the work grows as n log n
+    with the text, not with its square.
     """
-    starts = F.when(F.size(ws) >= window, F.sequence(F.lit(0), F.size(ws) - window)).otherwise(F.array().cast("array<int>"))
-    hashed = F.sort_array(F.transform(starts, lambda i: F.struct(
-        F.xxhash64(F.slice(ws, i + 1, window)).alias("hash"), i.alias("start"))))
+    starts = lambda h: F.when(F.size(h) >= window, F.sequence(F.lit(0), F.size(h) - window)).otherwise(F.array().cast("array<int>"))
+    hashes = let(F.transform(ws, lambda w: F.xxhash64(w)),
+                 lambda h: F.transform(starts(h), lambda i: F.xxhash64(F.slice(h, i + 1, window))))
 
     def repeated(s: Column) -> Column:
         same = lambda x, j: F.coalesce(F.get(s, j)["hash"] == x["hash"], F.lit(False))
@@ -79,21 +70,23 @@ def repeated_window_words(ws: Column, window: int = WINDOW_WORDS) -> Column:
         step = F.transform(p, lambda x, j: F.least(F.lit(window), F.coalesce(F.get(p, j + 1) - x, F.lit(window))))
         return F.aggregate(step, F.lit(0).cast("long"), lambda total, n: total + n)
 
-    return let(let(hashed, repeated), covered)
+    def count(h: Column) -> Column:
+        placed = F.sort_array(F.transform(h, lambda x, i: F.struct(x.alias("hash"), i.alias("start"))))
+        return F.when(F.size(F.array_distinct(h)) == F.size(h), F.lit(0).cast("long")).otherwise(let(let(placed, repeated), covered))
 
+    return let(hashes, count)
 
-def text_statistics(docs: DataFrame, text: str = "text") -> DataFrame:
-    """Add n_words, word_chars, n_symbols, n_dup_lines and n_repeat_words
-    (all 0 for NULL text)."""
-    body = F.coalesce(F.col(text), F.lit(""))
-    lines = F.filter(F.split(body, "\n"), lambda line: F.translate(line, " \t\x0b\x0c\r", "") != "")
-    return docs.withColumns({
-        "n_words": F.size(words(body)).cast("long"),
-        "word_chars": F.length(F.translate(body, " \t\n\x0b\x0c\r", "")).cast("long"),
-        "n_symbols": _count_of(body, SYMBOLS).cast("long"),
-        "n_dup_lines": let(lines, lambda ls: (F.size(ls) - F.size(F.array_distinct(ls))).cast("long")),
-        "n_repeat_words": let(words(body), repeated_window_words),
-    })
+
+def _statistics(body: Column) -> list[Column]:
+    """A struct of n_words, word_chars and n_repeat_words, and the other counts."""
+    lines = F.filter(F.split(body, "\n"), lambda line: line.rlike(r"[^\x20\x09-\x0D]"))
+    return [
+        let(words(body), lambda ws: F.struct(
+            F.size(ws).cast("long").alias("n_words"), F.length(F.array_join(ws, "")).cast("long").alias("word_chars"),
+            repeated_window_words(ws).alias("n_repeat_words"))).alias("words"),
+        F.when(body.rlike(f"[{SYMBOLS}]"), _count(body, SYMBOLS)).otherwise(0).cast("long").alias("n_symbols"),
+        let(lines, lambda ls: (F.size(ls) - F.size(F.array_distinct(ls))).cast("long")).alias("n_dup_lines"),
+    ]
 
 
 def judge_documents(docs: DataFrame, text: str = "text", min_words: int = 20, max_repeat_percent: int = 30,
@@ -107,11 +100,18 @@ def judge_documents(docs: DataFrame, text: str = "text", min_words: int = 20, ma
     by one, so repeated rows get equal verdicts. Added columns replace
     columns of the same name.
     """
-    judged = clean_lines(text_statistics(docs, text), text, **rules)
-    chars = lambda c: F.length(F.translate(F.coalesce(F.col(c), F.lit("")), " \t\n\x0b\x0c\r", ""))
-    failed = (F.col("n_words") < min_words) | (100 * F.col("n_repeat_words") > max_repeat_percent * F.col("n_words"))
-    return judged.withColumn("base_failed", failed).withColumn(
-        "kept", ~failed & (chars("clean_text") >= (1 - max_lost_share) * F.col("word_chars")))
+    cleaned = F.array_join(F.filter(F.split(F.col(text), "\n"), lambda line: line_passes(line, **rules)), "\n")
+    # inline() computes the statistics once per row; as plain columns they
+    # would be computed again wherever a later filter uses them.
+    measured = docs.select(F.struct("*").alias("row"), F.inline(F.array(F.struct(
+        cleaned.alias("clean_text"), *_statistics(F.coalesce(F.col(text), F.lit("")))))))
+    n, repeats = F.col("words.n_words"), F.col("words.n_repeat_words")
+    failed = (n < min_words) | (100 * repeats > max_repeat_percent * n)
+    left = F.length(F.regexp_replace(F.coalesce("clean_text", F.lit("")), SPACE, ""))
+    return with_new_columns(measured, docs.columns, {
+        "clean_text": F.col("clean_text"), "n_words": n, "word_chars": F.col("words.word_chars"), "n_symbols": F.col("n_symbols"),
+        "n_dup_lines": F.col("n_dup_lines"), "n_repeat_words": repeats, "base_failed": failed,
+        "kept": ~failed & (left >= (1 - max_lost_share) * F.col("words.word_chars"))})
 
 
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:
