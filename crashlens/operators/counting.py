@@ -40,11 +40,6 @@ def count_distinct_keys(df: DataFrame, key: str = "CRASH_ID", name: str = "count
     return df.select(key).distinct().agg(count_rows().alias(name))
 
 
-def count_distinct_non_null(df: DataFrame, key: str = "CRASH_ID", name: str = "count") -> DataFrame:
-    """One row: the number of distinct non-NULL ``key`` values."""
-    return df.agg(F.count_distinct(key).alias(name))
-
-
 def count_order(keys: str | Sequence[str], count_col: str = "count") -> list[Column]:
     """Count descending, then keys ascending with NULL last."""
     return [F.desc(count_col)] + [F.asc_nulls_last(k) for k in _names(keys)]

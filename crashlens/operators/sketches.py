@@ -2,10 +2,8 @@
 
 * :func:`approx_distinct_per_group` -- HyperLogLog++ distinct counts
   (Spark's ``approx_count_distinct``), mergeable across partitions.
-* :func:`frequent_values` -- Misra-Gries heavy hitters: each task reduces
-  its rows to at most ``k`` counters, the summaries are merged with one
-  small shuffle. Memory and shuffle are bounded by ``k`` per task whatever
-  the number of distinct values.
+* :func:`frequent_values` -- heavy hitters (Spark's ``approx_top_k``), in
+  bounded memory whatever the number of distinct values.
 * :func:`approx_quantiles` -- Greenwald-Khanna style ``percentile_approx``.
 * :func:`stratified_sample` -- independent Bernoulli choice per row with a
   per-stratum probability.
@@ -13,12 +11,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 
-import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 
 def approx_distinct_per_group(df: DataFrame, group: str | Sequence[str], col: str,
@@ -29,52 +25,21 @@ def approx_distinct_per_group(df: DataFrame, group: str | Sequence[str], col: st
     return df.groupBy(*keys).agg(F.approx_count_distinct(col, rsd).cast("double").alias(name))
 
 
-def _misra_gries(col: str, k: int):
-    def summarise(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        counts: pd.Series | None = None
-        total = 0
-        for pdf in batches:
-            values = pdf[col].dropna()
-            total += len(values)
-            vc = values.value_counts()
-            counts = vc if counts is None else counts.add(vc, fill_value=0)
-            if len(counts) > k:
-                # Misra-Gries reduction: subtract the (k+1)-th largest count
-                # from every counter and keep the positive ones.
-                cut = counts.nlargest(k + 1).iloc[-1]
-                counts = counts[counts > cut] - cut
-        if counts is None:
-            counts = pd.Series(dtype="float64")
-        out = pd.DataFrame({"value": counts.index.astype(object), "est": counts.values.astype("float64")})
-        # The partition's row total travels as one extra row with a NULL value.
-        total_row = pd.DataFrame({"value": [None], "est": [float(total)]})
-        yield pd.concat([out, total_row], ignore_index=True)
+def frequent_values(df: DataFrame, col: str, support: float, name: str = "est_rows") -> DataFrame:
+    """Values of ``col`` (NULL ignored, text compared exactly) that hold at
+    least ``support`` of the non-NULL rows, with estimated row counts.
 
-    return summarise
-
-
-def frequent_values(df: DataFrame, col: str, support: float, k: int = 1000,
-                    name: str = "est_rows") -> DataFrame:
-    """Values of ``col`` (NULL ignored, text compared exactly) whose share of
-    the non-NULL rows is at least ``support``, with estimated row counts.
-
-    Each task keeps a Misra-Gries summary of at most ``k`` counters, which
-    underestimates a value's count in that task by at most (task rows) /
-    (k + 1); summed over tasks the error is at most N / (k + 1). Values are
-    reported when their estimate reaches ``support * N - N / (k + 1)``, so
-    every value at or above the support is reported, and no value below
-    ``support - 1 / (k + 1)`` is. Needs ``k + 1 > 1 / support``.
+    One aggregation keeps a bounded sketch of frequent items and the row
+    count. The sketch tracks 100 counters per value that could reach the
+    support, so its error is small beside a quarter of the support, and that
+    much is allowed for: no value at or above the support is missed.
     """
-    if (k + 1) * support <= 1:
-        raise ValueError("k too small for the requested support")
-    schema = T.StructType([T.StructField("value", T.StringType()), T.StructField("est", T.DoubleType())])
-    summaries = df.select(F.col(col).cast("string").alias(col)).mapInPandas(_misra_gries(col, k), schema)
-    merged = summaries.groupBy("value").agg(F.sum("est").alias("est"))
-    n = merged.where(F.col("value").isNull()).select(F.sum("est")).scalar()
-    threshold = n * F.lit(support) - n / F.lit(k + 1)
+    items = int(4 / support)
+    found = df.agg(F.count(col).alias("rows"), F.expr(f"approx_top_k({col}, {items}, {25 * items})").alias("top"))
     return (
-        merged.where(F.col("value").isNotNull() & (F.col("est") >= threshold))
-        .select(F.col("value").alias(col), F.col("est").alias(name))
+        found.select("rows", F.inline("top"))
+        .where(F.col("item").isNotNull() & (F.col("count") >= 0.75 * support * F.col("rows")))
+        .select(F.col("item").alias(col), F.col("count").cast("double").alias(name))
     )
 
 
@@ -96,13 +61,15 @@ def approx_quantiles(values: DataFrame, col: str, quantiles: Sequence[float],
     return row.select(F.explode(F.array(*pairs)).alias("p")).select("p.q", "p.value")
 
 
-def stratified_sample(df: DataFrame, stratum: str, fraction: float, seed: int = 42,
+def stratified_sample(df: DataFrame, stratum: str, fraction: float, row_id: Sequence[Column], seed: int = 42,
                       fractions: dict[str, float] | None = None) -> DataFrame:
     """Each row kept independently with its stratum's probability
     (``fractions`` overrides the default ``fraction`` for listed strata;
-    the NULL stratum takes the default). The same seed over the same input
-    files gives the same sample."""
+    the NULL stratum takes the default). The seed and ``row_id``, columns
+    that tell rows apart, decide alone: how the input is split into tasks
+    does not matter."""
     p = F.lit(float(fraction))
     if fractions:
         p = F.coalesce(F.create_map(*[F.lit(x) for kv in fractions.items() for x in kv])[F.col(stratum)], p)
-    return df.where(F.rand(seed) < p)
+    draw = F.shiftrightunsigned(F.xxhash64(F.lit(seed), *row_id), 11) / float(1 << 53)
+    return df.where(draw < p)

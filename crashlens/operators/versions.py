@@ -54,14 +54,3 @@ def current_units(units: DataFrame) -> DataFrame:
 def current_persons(persons: DataFrame) -> DataFrame:
     return latest_versions(persons, PERSON_KEY)
 
-
-def merge_versions(current: DataFrame, batch: DataFrame, keys: Sequence[str],
-                   order_col: str = "LOAD_TS") -> DataFrame:
-    """Current versions after a batch of new rows arrives.
-
-    A batch row replaces a stored row only with a strictly greater
-    ``order_col``; an older row arriving late never wins. Merging the same
-    batch twice gives the same result.
-    """
-    cols = current.columns
-    return latest_versions(current.unionByName(batch.select(*cols)), keys, order_col)

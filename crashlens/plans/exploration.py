@@ -293,7 +293,7 @@ def restrictions_by_licence_class(persons: DataFrame, restrictions: DataFrame) -
     """Per (licence class, restriction): vehicles whose first person holds
     that class and whose driver's licence carries that restriction."""
     drivers = current_persons(persons).where(F.col("PRSN_NBR") == 1).select(*UNIT_KEY, "DRVR_LIC_CLS_ID")
-    matched = restrictions.distinct().join(drivers, list(UNIT_KEY))
+    matched = restrictions.select(*UNIT_KEY, "DRVR_LIC_RESTRIC_ID").distinct().join(drivers, list(UNIT_KEY))
     # A vehicle has one current first person and each distinct restriction
     # once, so every (class, restriction) row here is a distinct vehicle.
     return matched.groupBy("DRVR_LIC_CLS_ID", "DRVR_LIC_RESTRIC_ID").agg(count_rows().alias("units"))
@@ -306,3 +306,29 @@ JOIN {CURRENT_PERSONS_SQL} p ON p.CRASH_ID = r.CRASH_ID AND p.UNIT_NBR = r.UNIT_
 WHERE p.PRSN_NBR = 1
 GROUP BY 1, 2
 """
+
+
+def contributing_factor_profile(units: DataFrame, persons: DataFrame) -> DataFrame:
+    """Per contributing factor, over current versions: vehicles that have it,
+    their crashes and deaths, and the crashes in which anyone's alcohol test
+    was positive."""
+    recorded = F.array_distinct(F.array("CONTRIB_FACTR_1_ID", "CONTRIB_FACTR_2_ID", "CONTRIB_FACTR_P1_ID"))
+    # One row per factor and crash before the join, however many vehicles a crash holds.
+    per_crash = (
+        current_units(units).select("CRASH_ID", F.coalesce("DEATH_CNT", F.lit(0)).alias("deaths"), F.explode(recorded).alias("factor"))
+        .where(F.col("factor") != "NA")
+        .groupBy("factor", "CRASH_ID").agg(count_rows().alias("units"), F.sum("deaths").alias("deaths"))
+    )
+    positive = current_persons(persons).where(F.col("PRSN_ALC_RSLT_ID") == "Positive").select("CRASH_ID").distinct().withColumn("positive", F.lit(1))
+    return per_crash.join(positive, "CRASH_ID", "left").groupBy("factor").agg(
+        F.sum("units").alias("units"), count_rows().alias("crashes"), F.sum("deaths").alias("deaths"), F.count("positive").alias("alcohol_positive_crashes"))
+
+
+CONTRIBUTING_FACTOR_PROFILE_SQL = f"""
+WITH f AS (SELECT DISTINCT CRASH_ID, UNIT_NBR, coalesce(DEATH_CNT, 0) AS deaths,
+                  unnest([CONTRIB_FACTR_1_ID, CONTRIB_FACTR_2_ID, CONTRIB_FACTR_P1_ID]) AS factor FROM {CURRENT_UNITS_SQL})
+SELECT factor, count(*) AS units, count(DISTINCT CRASH_ID) AS crashes, sum(deaths)::BIGINT AS deaths,
+       count(DISTINCT CRASH_ID) FILTER (WHERE CRASH_ID IN (
+         SELECT CRASH_ID FROM {CURRENT_PERSONS_SQL} WHERE PRSN_ALC_RSLT_ID = 'Positive')) AS alcohol_positive_crashes
+FROM f WHERE factor <> 'NA' GROUP BY 1
+"""

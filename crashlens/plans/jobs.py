@@ -1,6 +1,7 @@
 """Runnable jobs: one function per question or maintenance task, taking a
 Spark session and the folder that holds the extracts (one Parquet file or
-folder per extract, named after it).
+folder per extract, named after it) or an :class:`Extracts` that says where
+and in which format they lie.
 
 Each job reads only the extracts it needs, and returns a lazy DataFrame
 unless it has to write: writing jobs put their tables under the session's
@@ -21,18 +22,21 @@ from crashlens.operators.versions import PERSON_KEY, UNIT_KEY, current_units
 from crashlens.plans import (
     crash_facts,
     exploration,
+    history,
     maintenance,
     quality,
     report,
     report_document,
     vehicle_level,
 )
-from crashlens.sources.extracts import EXTRACT_NAMES, load_crash_tables, load_summary
-from crashlens.sources.storage import job_dir, shared_root
+from crashlens.sources.extracts import EXTRACT_NAMES, Extracts, load_crash_tables, load_summary
+from crashlens.sources.storage import job_dir, shared_root, write_table
 
 
-def _tables(spark: SparkSession, source_dir: str, *names: str) -> dict[str, DataFrame]:
-    return load_crash_tables(spark, source_dir, tables=names or EXTRACT_NAMES, register=False)
+def _tables(spark: SparkSession, source_dir: str | Extracts, *names: str) -> dict[str, DataFrame]:
+    source = source_dir if isinstance(source_dir, Extracts) else Extracts(source_dir)
+    return load_crash_tables(spark, source.folder, source.fmt, tables=names or EXTRACT_NAMES, paths=dict(source.paths),
+                             register=False, multi_line=source.multi_line)
 
 
 def _u(spark, d):
@@ -333,8 +337,8 @@ def correction_changes(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def quarantine_unkeyed_rows(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Write unkeyed rows with their reason to a quarantine folder per
-    extract, and report bad rows per (table, reason)."""
+    """Split each extract into unkeyed rows, with their reason, and the
+    rest; write both and report bad rows per (table, reason)."""
     tables = _tables(spark, source_dir)
     folder = job_dir(spark, "quarantine", source_dir)
     maintenance.quarantine_unkeyed(tables, folder)
@@ -383,6 +387,51 @@ def analysis_report(spark: SparkSession, source_dir: str) -> DataFrame:
     return spark.read.schema(written.schema).json(path)
 
 
+def report_answers(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Write the report document and list its answers, one row per record."""
+    return report_document.list_answers(analysis_report(spark, source_dir))
+
+
+def unit_version_history(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Write every vehicle version with the period in which it was current."""
+    path = job_dir(spark, "unit_version_history", source_dir)
+    write_table(history.unit_version_history(_u(spark, source_dir)), path)
+    return spark.read.parquet(path).select(*history.HISTORY_COLUMNS)
+
+
+def death_toll_by_reporting_month(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Deaths per crash month as known at the end of each month of reports."""
+    return history.death_toll_by_reporting_month(_u(spark, source_dir))
+
+
+def unmatched_extract_rows(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Write the rows whose crash, vehicle or person is missing from the
+    extract they refer to, and count them per link."""
+    tables = _tables(spark, source_dir)
+    folder = job_dir(spark, "unmatched_rows", source_dir)
+    counts = None
+    for child, parent, keys in quality.LINKS:
+        path = f"{folder}/{child}-without-{parent}"
+        write_table(quality.unmatched_rows(tables[child], tables[parent], keys), path)
+        seen = tables[child].select(F.lit(1).alias("rows"), F.lit(0).alias("unmatched"))
+        lost = spark.read.parquet(path).select(F.lit(0).alias("rows"), F.lit(1).alias("unmatched"))
+        total = lambda c: F.coalesce(F.sum(c), F.lit(0)).cast("long")
+        link = seen.union(lost).agg(total("rows").alias("rows"), total("unmatched").alias("unmatched_rows")).select(
+            F.lit(child).alias("table_name"), F.lit(parent).alias("parent_table"), "rows", "unmatched_rows")
+        counts = link if counts is None else counts.unionByName(link)
+    return counts
+
+
+def counters_by_injury_severity(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per injury severity: whether the injury and death counters agree with it."""
+    return quality.counters_by_injury_severity(_p(spark, source_dir))
+
+
+def contributing_factor_profile(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Vehicles, crashes, deaths and alcohol-positive crashes per contributing factor."""
+    return exploration.contributing_factor_profile(*_up(spark, source_dir))
+
+
 # --- sketches, samples, graphs and models -----------------------------------
 
 def approx_distinct_crashes_per_make(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -392,7 +441,7 @@ def approx_distinct_crashes_per_make(spark: SparkSession, source_dir: str) -> Da
 
 
 def approx_frequent_zips(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Postal codes holding at least 1% of person rows, with estimated counts (Misra-Gries)."""
+    """Postal codes holding at least 1% of person rows, with estimated counts."""
     return sketches.frequent_values(_p(spark, source_dir), "DRVR_ZIP", support=0.01)
 
 
@@ -405,10 +454,9 @@ def approx_units_per_crash_quantiles(spark: SparkSession, source_dir: str) -> Da
 
 def sample_units_by_plate_state(spark: SparkSession, source_dir: str) -> DataFrame:
     """A one-percent Bernoulli sample of vehicle rows, the same rate in every plate state."""
-    units = _u(spark, source_dir)
-    return sketches.stratified_sample(units, "VEH_LIC_STATE_ID", 0.01, seed=42).select(
-        "CRASH_ID", "UNIT_NBR", "VEH_LIC_STATE_ID", "VEH_MAKE_ID", "LOAD_TS"
-    )
+    columns = ("CRASH_ID", "UNIT_NBR", "VEH_LIC_STATE_ID", "VEH_MAKE_ID", "LOAD_TS")
+    units = _u(spark, source_dir).select(*columns, "_metadata.file_name", "_metadata.row_index")
+    return sketches.stratified_sample(units, "VEH_LIC_STATE_ID", 0.01, (F.col("file_name"), F.col("row_index"))).select(*columns)
 
 
 def vehicle_crash_components(spark: SparkSession, source_dir: str) -> DataFrame:

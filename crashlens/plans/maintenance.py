@@ -1,10 +1,9 @@
-"""Table maintenance jobs: current-version tables, merges, clean copies,
+"""Table maintenance jobs: current-version tables, clean copies,
 quarantine of unkeyed rows, the crash fact table, monthly publishing and
 the export of the report answers.
 
 Every writer takes its output location as an argument. Jobs are safe to
-rerun: outputs are replaced, never appended twice, and merges are
-idempotent.
+rerun: outputs are replaced, never appended twice.
 """
 
 from __future__ import annotations
@@ -18,27 +17,14 @@ from pyspark.sql import functions as F
 from crashlens.functions import labels as L
 from crashlens.operators.counting import count_rows
 from crashlens.operators.versions import (
-    PERSON_KEY,
     UNIT_KEY,
     current_units,
     keyed,
     latest_versions,
 )
 from crashlens.plans.quality import unkeyed_reason
-from crashlens.sources.storage import write_json, write_table
-
-# Key columns used to clean each extract.
-CLEAN_KEYS: dict[str, tuple[str, ...]] = {
-    "units": UNIT_KEY,
-    "primary_person": PERSON_KEY,
-    "charges": UNIT_KEY,
-    "damages": ("CRASH_ID",),
-    "endorsements": UNIT_KEY,
-    "restrictions": UNIT_KEY,
-}
-
-BUCKET = "key_bucket"
-
+from crashlens.sources.extracts import EXTRACT_KEYS
+from crashlens.sources.storage import shared_root, write_json, write_table
 
 def read_table(spark: SparkSession, path: str) -> DataFrame | None:
     """The Parquet table at ``path``, or None when there is none yet."""
@@ -65,71 +51,22 @@ def write_current_versions(df: DataFrame, keys: Sequence[str], path: str) -> Dat
     return df.sparkSession.read.parquet(path)
 
 
-# --- merging new rows into a current-version table ------------------------
-
-def key_bucket(keys: Sequence[str], buckets: int):
-    """Bucket of a record key; the versions table is partitioned by it so a
-    merge rewrites only the buckets a batch touches."""
-    return F.pmod(F.xxhash64(*keys), F.lit(buckets)).cast("int")
-
-
-def create_versions_table(df: DataFrame, keys: Sequence[str], path: str, buckets: int = 64) -> None:
-    """Write the current versions of ``df`` as a bucketed versions table."""
-    current = latest_versions(df, keys).withColumn(BUCKET, key_bucket(keys, buckets))
-    write_table(current, path, partition_by=[BUCKET], cluster_by=tuple(keys))
-
-
-def upsert_versions(spark: SparkSession, path: str, batch: DataFrame, keys: Sequence[str],
-                    buckets: int = 64, order_col: str = "LOAD_TS") -> int:
-    """Merge a batch of rows into the versions table at ``path``, in place.
-
-    Per key (all key columns non-NULL; other rows are skipped) the row with
-    the greatest ``order_col`` wins, whether it is stored or new; an older
-    row arriving late never replaces a newer one and repeats collapse, so
-    merging the same batch twice changes nothing. Only the buckets the
-    batch touches are read and rewritten. The merged rows are checkpointed
-    to the shared checkpoint folder before the write, which cuts their
-    lineage from the table being replaced; the write replaces partitions
-    through a staging folder, so a failed merge leaves the table as it was.
-    Returns the number of buckets rewritten.
-    """
-    new = latest_versions(batch, keys, order_col).withColumn(BUCKET, key_bucket(keys, buckets))
-    stored = read_table(spark, path)
-    if stored is None:
-        write_table(new, path, partition_by=[BUCKET], cluster_by=tuple(keys))
-        return buckets
-    touched = new.select(BUCKET).distinct()
-    cols = stored.columns
-    old = stored.join(F.broadcast(touched), BUCKET, "left_semi").select(*cols)
-    merged = latest_versions(old.unionByName(new.select(*cols)), keys, order_col)
-    merged = merged.checkpoint(eager=True)
-    write_table(merged, path, partition_by=[BUCKET], replace_partitions=True, cluster_by=tuple(keys))
-    return merged.select(BUCKET).distinct().count()
-
-
-def read_versions_table(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.parquet(path).drop(BUCKET)
-
-
 # --- clean copies and quarantine ------------------------------------------
 
-def quarantine_unkeyed(tables: dict[str, DataFrame], quarantine_dir: str) -> dict[str, DataFrame]:
-    """Write rows that cannot be joined or versioned, with their reason, to
-    ``quarantine_dir/<table>``; return the other rows of each extract
-    unchanged."""
-    passed = {}
+def quarantine_unkeyed(tables: dict[str, DataFrame], out_dir: str) -> None:
+    """Split each extract: rows that cannot be joined or versioned go, with
+    their reason, to ``out_dir/quarantine/<table>``, all others unchanged to
+    ``out_dir/passed/<table>``."""
     for name, df in tables.items():
         reason = unkeyed_reason(df)
-        write_table(df.withColumn("reason", reason).where(F.col("reason").isNotNull()),
-                    f"{quarantine_dir}/{name}")
-        passed[name] = df.where(reason.isNull())
-    return passed
+        write_table(df.withColumn("reason", reason).where(F.col("reason").isNotNull()), f"{out_dir}/quarantine/{name}")
+        write_table(df.where(reason.isNull()), f"{out_dir}/passed/{name}")
 
 
-def quarantine_report(spark: SparkSession, quarantine_dir: str, names: Sequence[str]) -> DataFrame:
+def quarantine_report(spark: SparkSession, out_dir: str, names: Sequence[str]) -> DataFrame:
     """Bad rows per (table, reason) as written to the quarantine folders."""
     frames = [
-        spark.read.parquet(f"{quarantine_dir}/{n}").groupBy("reason").agg(count_rows().alias("bad_rows"))
+        spark.read.parquet(f"{out_dir}/quarantine/{n}").groupBy("reason").agg(count_rows().alias("bad_rows"))
         .select(F.lit(n).alias("table_name"), "reason", "bad_rows")
         for n in names
     ]
@@ -145,27 +82,26 @@ def clean_extracts(spark: SparkSession, tables: dict[str, DataFrame], out_dir: s
     rows_in = unkeyed + repeated + superseded + rows_out.
 
     Clean rows are the current versions for vehicles and persons and the
-    distinct keyed rows for the other extracts.
+    distinct keyed rows for the other extracts. Rows equal in key and
+    ``LOAD_TS`` are copies, so the versions of vehicles and persons are
+    counted by these columns alone; the other counts come from the files
+    written.
     """
     rows = []
     for name, df in tables.items():
-        keys = CLEAN_KEYS[name]
-        any_null = None
-        for k in keys:
-            c = F.col(k).isNull()
-            any_null = c if any_null is None else any_null | c
-        write_table(df.where(any_null), f"{out_dir}/quarantine/{name}")
-        distinct_keyed = keyed(df, keys).distinct()
-        clean = latest_versions(distinct_keyed, keys) if name in ("units", "primary_person") else distinct_keyed
-        clean_path = f"{out_dir}/clean/{name}"
-        write_table(clean, clean_path)
+        keys = EXTRACT_KEYS[name]
+        versioned = name in ("units", "primary_person")
+        clean_path, bad_path = f"{out_dir}/clean/{name}", f"{out_dir}/quarantine/{name}"
+        write_table(df.where(unkeyed_reason(df.select(*keys)).isNotNull()), bad_path)
+        write_table(latest_versions(df, keys) if versioned else keyed(df, keys).distinct(), clean_path)
         tag = F.lit(name).alias("table_name")
-        raw = df.agg(count_rows().alias("rows_in"), F.count(F.when(any_null, 1)).alias("unkeyed")).select(
-            tag, "rows_in", "unkeyed")
-        dk = distinct_keyed.agg(count_rows().alias("distinct_keyed")).select(tag, "distinct_keyed")
-        out = spark.read.parquet(clean_path).agg(count_rows().alias("rows_out")).select(tag, "rows_out")
-        # Three one-row aggregates joined on the table name.
-        rows.append(raw.join(dk, "table_name").join(out, "table_name"))
+        count = lambda table, column: table.agg(count_rows().alias(column)).select(tag, column)
+        out = count(spark.read.parquet(clean_path), "rows_out")
+        distinct = count(keyed(df, keys).select(*keys, "LOAD_TS").distinct(), "distinct_keyed") if versioned else \
+            out.withColumnRenamed("rows_out", "distinct_keyed")
+        # One-row aggregates joined on the table name.
+        rows.append(count(df, "rows_in").join(count(spark.read.parquet(bad_path), "unkeyed"), "table_name")
+                    .join(distinct, "table_name").join(out, "table_name"))
     stats = rows[0]
     for r in rows[1:]:
         stats = stats.unionByName(r)
@@ -190,31 +126,28 @@ def publish_units_by_month(spark: SparkSession, units: DataFrame, path: str) ->
     """Publish current vehicle versions at ``path`` partitioned by UTC crash
     month. A rerun rewrites only the months whose rows changed (compared by
     row count and an order-independent digest of the rows); other month
-    folders are left untouched. Returns per-month units and crashes of the
-    published table."""
-    current = current_units(units).withColumn("crash_month", L.utc_month("CRASH_TS"))
+    folders are left untouched, and a month that lost its last vehicle is
+    left with no rows. Returns per-month units and crashes of the published
+    table."""
+    shared_root(spark)
+    current = current_units(units).withColumn("crash_month", L.utc_month("CRASH_TS")).checkpoint()
     cols = [c for c in current.columns if c != "crash_month"]
-    current = current.persist()
-    try:
-        stored = read_table(spark, path)
-        if stored is None:
-            write_table(current, path, partition_by=["crash_month"], cluster_by=UNIT_KEY)
-        else:
-            new_fp = _month_fingerprints(current, cols)
-            old_fp = _month_fingerprints(stored.select(*cols, "crash_month"), cols)
-            changed = (
-                new_fp.join(old_fp.withColumnsRenamed({"rows": "old_rows", "digest": "old_digest"}),
-                            "crash_month", "left")
-                .where(~F.col("rows").eqNullSafe(F.col("old_rows")) | ~F.col("digest").eqNullSafe(F.col("old_digest")))
-                .select("crash_month")
-            )
-            # One row per calendar month: bounded by the time span, not the data.
-            months = [r[0] for r in changed.collect()]
-            if months:
-                write_table(current.where(F.col("crash_month").isin(months)), path,
-                            partition_by=["crash_month"], replace_partitions=True, cluster_by=UNIT_KEY)
-    finally:
-        current.unpersist()
+    stored = read_table(spark, path)
+    if stored is None:
+        write_table(current, path, partition_by=["crash_month"], cluster_by=UNIT_KEY)
+    else:
+        new = _month_fingerprints(current, cols).withColumn("present", F.lit(True))
+        old = _month_fingerprints(stored.select(*cols, "crash_month"), cols)
+        differs = ~F.col("new.rows").eqNullSafe(F.col("old.rows")) | ~F.col("new.digest").eqNullSafe(F.col("old.digest"))
+        # One row per calendar month: bounded by the time span, not the data.
+        changed = new.alias("new").join(old.alias("old"), "crash_month", "full").where(differs).select("crash_month", "present").collect()
+        months = [r.crash_month for r in changed if r.present]
+        if months:
+            write_table(current.where(F.col("crash_month").isin(months)), path,
+                        partition_by=["crash_month"], replace_partitions=True, cluster_by=UNIT_KEY)
+        for r in changed:
+            if not r.present:
+                write_table(current.limit(0).drop("crash_month"), f"{path}/crash_month={r.crash_month}")
     # Read with the known schema: a table with no rows has no month folders
     # to infer it from.
     published = spark.read.schema(current.schema).parquet(path)
@@ -247,13 +180,10 @@ def write_crash_summary(summary: DataFrame, path: str) -> DataFrame:
 
 __all__ = [
     "clean_extracts",
-    "create_versions_table",
     "export_answers",
     "publish_units_by_month",
     "quarantine_report",
     "quarantine_unkeyed",
-    "read_versions_table",
-    "upsert_versions",
     "write_crash_summary",
     "write_current_versions",
 ]

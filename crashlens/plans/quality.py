@@ -1,10 +1,10 @@
 """Data-quality checks of the extracts: column profiles, label variants,
 distinct crash ids and unkeyed rows.
 
-Column profiles unpivot every column into (column, value-as-text) pairs and
-aggregate once per table. Spark runs the unpivot and the first
-aggregation in the same task, so only one row per distinct (column, value)
-per task is shuffled, however wide or large the extract.
+Checks of all columns unpivot them into (column, value) pairs. Spark runs the
+unpivot and the first aggregation in the same task, so only one row per
+distinct (column, value) per task is shuffled, however wide or large the
+extract.
 """
 
 from __future__ import annotations
@@ -15,7 +15,7 @@ from pyspark.sql import types as T
 
 from crashlens.functions import labels as L
 from crashlens.operators.counting import count_rows
-from crashlens.sources.extracts import EXTRACT_COLUMNS
+from crashlens.sources.extracts import EXTRACT_COLUMNS, EXTRACT_KEYS
 
 
 def _union_all(frames: list[DataFrame]) -> DataFrame:
@@ -53,22 +53,28 @@ def _unpivot(df: DataFrame, table: str, cols: list[str]) -> DataFrame:
 def column_quality_profile(tables: dict[str, DataFrame]) -> DataFrame:
     """Per (table, column): rows, NULLs, missing-value labels ('NA',
     'UNKNOWN', 'NOT REPORTED'; text columns only) and distinct non-NULL
-    values (compared exactly as text)."""
-    cells = _union_all([_unpivot(df, name, df.columns) for name, df in tables.items()])
-    per_value = cells.groupBy("table_name", "column_name", "is_text", "value").agg(count_rows().alias("n"))
-    profile = per_value.groupBy("table_name", "column_name").agg(
-        F.sum("n").alias("rows"),
-        F.coalesce(F.sum(F.when(F.col("value").isNull(), F.col("n"))), F.lit(0)).alias("nulls"),
-        F.coalesce(
-            F.sum(F.when(F.col("is_text") & L.is_missing_label("value"), F.col("n"))), F.lit(0)
-        ).alias("na_labels"),
-        F.count("value").alias("distinct_values"),
-    )
-    return profile.select(
-        "table_name", "column_name",
-        F.col("rows").cast("long"), F.col("nulls").cast("long"),
-        F.col("na_labels").cast("long"), F.col("distinct_values").cast("long"),
-    )
+    values (text compared exactly). An extract without rows has zeros.
+
+    Rows, NULLs and labels are plain counts. For distinct values each cell
+    travels as a 128-bit digest of its value, however long a text is, and
+    repeated ones are dropped before the shuffle.
+    """
+    frames = []
+    for name, df in tables.items():
+        columns = dict(df.dtypes)
+        cells = lambda make, columns=columns: F.inline(F.array(*[make(i, c, t) for i, (c, t) in enumerate(columns.items())]))
+        counts = df.agg(count_rows().alias("rows"), *[F.count(c).alias(f"filled_{i}") for i, c in enumerate(columns)], *[
+            F.count(F.when(L.is_missing_label(c), 1)).alias(f"labels_{i}") for i, (c, t) in enumerate(columns.items()) if t == "string"])
+        per_column = counts.select(cells(lambda i, c, t: F.struct(
+            F.lit(i).alias("position"), F.lit(c).alias("column_name"), F.col("rows"), (F.col("rows") - F.col(f"filled_{i}")).alias("nulls"),
+            (F.col(f"labels_{i}") if t == "string" else F.lit(0).cast("long")).alias("na_labels"))))
+        digests = df.select(cells(lambda i, c, t: F.struct(
+            F.when(F.col(c).isNotNull(), i).alias("position"), F.xxhash64(c).alias("h1"), F.xxhash64(F.lit(1), c).alias("h2"))))
+        distinct = digests.where("position IS NOT NULL").distinct().groupBy("position").agg(count_rows().alias("distinct_values"))
+        frames.append(per_column.join(distinct, "position", "left").select(
+            F.lit(name).alias("table_name"), "column_name", "rows", "nulls", "na_labels",
+            F.coalesce("distinct_values", F.lit(0)).alias("distinct_values")))
+    return _union_all(frames)
 
 
 def label_variant_groups(tables: dict[str, DataFrame]) -> DataFrame:
@@ -113,15 +119,6 @@ CRASH_IDS_PER_TABLE_SQL = " UNION ALL ".join(
 
 
 _MISSING_SQL = ", ".join(f"'{v}'" for v in L.MISSING_LABELS)
-_TABLE_KEYS = {
-    "units": ("CRASH_ID", "UNIT_NBR"),
-    "primary_person": ("CRASH_ID", "UNIT_NBR", "PRSN_NBR"),
-    "charges": ("CRASH_ID", "UNIT_NBR"),
-    "damages": ("CRASH_ID",),
-    "endorsements": ("CRASH_ID", "UNIT_NBR"),
-    "restrictions": ("CRASH_ID", "UNIT_NBR"),
-}
-
 LOAD_CRASH_TABLES_SQL = " UNION ALL ".join(
     f"SELECT '{t}' AS table_name, count(*) AS row_count, {len(cols)}::INTEGER AS column_count FROM {t}"
     for t, cols in EXTRACT_COLUMNS.items()
@@ -151,7 +148,7 @@ LABEL_VARIANT_GROUPS_SQL = (
 
 
 def _clean_sql(t: str) -> str:
-    keys = _TABLE_KEYS[t]
+    keys = EXTRACT_KEYS[t]
     keyed_where = " AND ".join(f"{k} IS NOT NULL" for k in keys)
     if t == "units":
         from crashlens.plans.vehicle_level import CURRENT_UNITS_SQL as clean
@@ -173,7 +170,7 @@ def _clean_sql(t: str) -> str:
 CLEAN_EXTRACTS_SQL = " UNION ALL ".join(_clean_sql(t) for t in EXTRACT_COLUMNS)
 
 
-VERSIONED_KEYS = {"units": _TABLE_KEYS["units"], "primary_person": _TABLE_KEYS["primary_person"]}
+VERSIONED_KEYS = {"units": EXTRACT_KEYS["units"], "primary_person": EXTRACT_KEYS["primary_person"]}
 
 
 def correction_changes(tables: dict[str, DataFrame], order_col: str = "LOAD_TS") -> DataFrame:
@@ -243,18 +240,6 @@ def unkeyed_reason(df: DataFrame) -> Column:
     return reason
 
 
-def quarantine_counts(tables: dict[str, DataFrame]) -> DataFrame:
-    """Bad rows per (table, reason), repeats counted."""
-    return _union_all([
-        df.select(unkeyed_reason(df).alias("reason"))
-        .where(F.col("reason").isNotNull())
-        .groupBy("reason")
-        .agg(count_rows().alias("bad_rows"))
-        .select(F.lit(name).alias("table_name"), "reason", "bad_rows")
-        for name, df in tables.items()
-    ])
-
-
 QUARANTINE_UNKEYED_ROWS_SQL = """
 SELECT table_name, reason, count(*) AS bad_rows FROM (
   SELECT 'units' AS table_name, CASE WHEN CRASH_ID IS NULL THEN 'missing CRASH_ID'
@@ -272,3 +257,62 @@ SELECT table_name, reason, count(*) AS bad_rows FROM (
          WHEN UNIT_NBR IS NULL THEN 'missing UNIT_NBR' END FROM restrictions)
 WHERE reason IS NOT NULL GROUP BY 1, 2
 """
+
+
+# What each extract's rows refer to: (extract, the extract referred to, by columns).
+LINKS: tuple[tuple[str, str, tuple[str, ...]], ...] = (
+    ("primary_person", "units", EXTRACT_KEYS["units"]),
+    ("charges", "units", EXTRACT_KEYS["units"]),
+    ("endorsements", "units", EXTRACT_KEYS["units"]),
+    ("restrictions", "units", EXTRACT_KEYS["units"]),
+    ("damages", "units", EXTRACT_KEYS["damages"]),
+    ("charges", "primary_person", EXTRACT_KEYS["primary_person"]),
+)
+
+
+def unmatched_rows(child: DataFrame, parent: DataFrame, keys: tuple[str, ...]) -> DataFrame:
+    """Rows of ``child`` for which ``parent`` has no row with the same key; a
+    NULL key matches nothing. The parent is reduced to its distinct keys, so
+    the catch-all crash does not swell the join."""
+    return child.join(parent.select(*keys).distinct(), list(keys), "left_anti").select(child.columns)
+
+
+UNMATCHED_EXTRACT_ROWS_SQL = " UNION ALL ".join(
+    f"SELECT '{t}' AS table_name, '{p}' AS parent_table, count(*) AS rows, count(*) FILTER (WHERE NOT EXISTS ("
+    f"SELECT 1 FROM {p} WHERE " + " AND ".join(f"{p}.{k} = {t}.{k}" for k in keys) + f")) AS unmatched_rows FROM {t}"
+    for t, p, keys in LINKS
+)
+
+# Injury and death counter that a severity implies.
+EXPECTED_COUNTERS = {
+    "KILLED": (0, 1),
+    "POSSIBLE INJURY": (1, 0),
+    "NON-INCAPACITATING INJURY": (1, 0),
+    "INCAPACITATING INJURY": (1, 0),
+}
+
+
+def counters_by_injury_severity(persons: DataFrame) -> DataFrame:
+    """Per injury severity: persons, the counter values that occur, and how
+    many rows carry other counters than the severity implies (a missing
+    counter conflicts; NULL where a severity implies nothing)."""
+    severity = F.col("PRSN_INJRY_SEV_ID")
+    conflict = F.lit(None).cast("int")
+    for value, (injured, dead) in EXPECTED_COUNTERS.items():
+        agrees = F.col("TOT_INJRY_CNT").eqNullSafe(injured) & F.col("DEATH_CNT").eqNullSafe(dead)
+        conflict = F.when(severity == value, (~agrees).cast("int")).otherwise(conflict)
+    return persons.groupBy(severity).agg(
+        count_rows().alias("persons"), F.sort_array(F.collect_set("TOT_INJRY_CNT")).alias("injury_counts"),
+        F.sort_array(F.collect_set("DEATH_CNT")).alias("death_counts"), F.sum(conflict).alias("conflicts"))
+
+
+COUNTERS_BY_INJURY_SEVERITY_SQL = """
+SELECT PRSN_INJRY_SEV_ID, count(*) AS persons,
+       list_sort(coalesce(list(DISTINCT TOT_INJRY_CNT) FILTER (WHERE TOT_INJRY_CNT IS NOT NULL), []::INTEGER[])) AS injury_counts,
+       list_sort(coalesce(list(DISTINCT DEATH_CNT) FILTER (WHERE DEATH_CNT IS NOT NULL), []::INTEGER[])) AS death_counts,
+       CASE WHEN PRSN_INJRY_SEV_ID = 'KILLED'
+            THEN count(*) FILTER (WHERE TOT_INJRY_CNT IS DISTINCT FROM 0 OR DEATH_CNT IS DISTINCT FROM 1)
+            WHEN PRSN_INJRY_SEV_ID IN ('POSSIBLE INJURY', 'NON-INCAPACITATING INJURY', 'INCAPACITATING INJURY')
+            THEN count(*) FILTER (WHERE TOT_INJRY_CNT IS DISTINCT FROM 1 OR DEATH_CNT IS DISTINCT FROM 0) END AS conflicts
+FROM primary_person GROUP BY 1
+"""

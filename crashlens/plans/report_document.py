@@ -13,7 +13,7 @@ fails, the earlier report is still in place.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from crashlens.plans.report import ANALYSES
@@ -63,3 +63,28 @@ def write_report(report: DataFrame, path: str) -> DataFrame:
     ready = report.checkpoint(eager=True)
     write_json(ready, path, single_file=True)
     return ready
+
+
+def list_answers(document: DataFrame) -> DataFrame:
+    """The report document as one row per record of each answer: analysis,
+    position (from 1, in the document's order), label (make, state, postal
+    code or body style), ethnicity (analysis 7) and count."""
+    def record(number: int, position: Column, answer: Column, label: str | None, ethnicity: bool = False) -> Column:
+        text = lambda name: (answer[name] if name else F.lit(None)).cast("string")
+        return F.struct(
+            F.lit(number).alias("analysis"), position.cast("int").alias("position"), text(label).alias("label"),
+            text("PRSN_ETHNICITY_ID" if ethnicity else None).alias("ethnicity"),
+            (answer if number in SCALAR else answer["count"]).cast("long").alias("count"))
+
+    def records(number: int, answer: Column) -> Column:
+        return F.transform(answer, lambda r, i: record(number, i + 1, r, LIST_KEYS[number][0], number == 7))
+
+    answers = []
+    for n in sorted(ANALYSES):
+        answer = F.col(f"`{column_name(n)}`")
+        if n in LIST_KEYS:
+            answers.append(records(n, answer))
+        else:
+            one = F.array(record(n, F.lit(1), answer, "state" if n in SINGLE_RECORD else None))
+            answers.append(F.when(answer.isNotNull(), one))
+    return document.select(F.explode(F.array(*answers)).alias("answer")).select(F.inline("answer"))

@@ -8,13 +8,14 @@ the wrong column.
 
 Identifiers are 64-bit integers, counters 32-bit integers, labels strings.
 Labels are kept exactly as keyed in: no trimming, no case folding, and the
-label ``NA`` stays distinct from SQL NULL (CSV is read without a ``nullValue``
-so ``NA`` is never turned into NULL).
+label ``NA`` stays distinct from SQL NULL.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -151,7 +152,14 @@ def extract_path(source_dir: str, table: str, fmt: str = "parquet") -> str:
     return f"{source_dir.rstrip('/')}/{table}.{fmt}"
 
 
-def read_csv(spark: SparkSession, path: str, table: str | None = None) -> DataFrame:
+def csv_reader(spark: SparkSession, multi_line: bool = False) -> DataFrameReader:
+    """Reads CSV with a header row. An empty cell is NULL, a quoted empty one
+    an empty text. With ``multi_line`` quoted text may hold line breaks, and
+    each file is read by a single task; otherwise large files are split."""
+    return spark.read.options(header=True, multiLine=multi_line, escape='"', nullValue="\\N")
+
+
+def read_csv(spark: SparkSession, path: str, table: str | None = None, multi_line: bool = False) -> DataFrame:
     """Read a CSV file or folder with a header row.
 
     For a known extract the columns are bound by name and typed as
@@ -159,27 +167,38 @@ def read_csv(spark: SparkSession, path: str, table: str | None = None) -> DataFr
     types, as a quick look at an unfamiliar file would.
     """
     if table is not None:
-        return read_extract(spark, path, table, "csv")
-    return spark.read.option("header", True).option("inferSchema", True).option("multiLine", True) \
-        .option("escape", '"').csv(path)
+        return read_extract(spark, path, table, "csv", multi_line)
+    return csv_reader(spark, multi_line).option("inferSchema", True).csv(path)
 
 
-def read_extract(spark: SparkSession, path: str, table: str, fmt: str = "parquet") -> DataFrame:
+def read_extract(spark: SparkSession, path: str, table: str, fmt: str = "parquet", multi_line: bool = False) -> DataFrame:
     """Read one extract from ``path`` (Parquet or CSV with a header row)."""
     if fmt == "parquet":
         return conform(spark.read.parquet(path), table)
     if fmt == "csv":
-        raw = (
-            spark.read.option("header", True)
-            .option("inferSchema", False)
-            .option("multiLine", True)
-            .option("escape", '"')
-            .csv(path)
-        )
-        return conform(raw, table, text_input=True)
+        return conform(csv_reader(spark, multi_line).csv(path), table, text_input=True)
     raise ValueError(f"unsupported extract format {fmt!r}")
 
 
+def write_csv(df: DataFrame, path: str, rows_per_file: int = 1_000_000) -> None:
+    """Write an extract as CSV that reads back unchanged, in files small
+    enough to be read by a task each."""
+    df.write.options(
+        header=True, escape='"', emptyValue='""', ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False,
+        timestampFormat="yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", maxRecordsPerFile=rows_per_file).csv(path)
+
+
+@dataclass(frozen=True)
+class Extracts:
+    """Where the extracts lie, for jobs whose input is not a folder of
+    Parquet extracts: their format, and paths of single ones by name."""
+
+    folder: str
+    fmt: str = "parquet"
+    paths: tuple[tuple[str, str], ...] = ()
+    multi_line: bool = False
+
+
 def load_crash_tables(
     spark: SparkSession,
     source_dir: str,
@@ -188,6 +207,7 @@ def load_crash_tables(
     tables: tuple[str, ...] = EXTRACT_NAMES,
     paths: dict[str, str] | None = None,
     register: bool = True,
+    multi_line: bool = False,
 ) -> dict[str, DataFrame]:
     """Read the named extracts and, with ``register``, expose each as a
     temporary view under its extract name.
@@ -199,7 +219,7 @@ def load_crash_tables(
     loaded: dict[str, DataFrame] = {}
     for name in tables:
         path = (paths or {}).get(name) or extract_path(source_dir, name, fmt)
-        df = read_extract(spark, path, name, fmt)
+        df = read_extract(spark, path, name, fmt, multi_line)
         if register:
             df.createOrReplaceTempView(name)
         loaded[name] = df

@@ -36,14 +36,14 @@ def shared_root(spark: SparkSession) -> str:
 # Version of the layout of job outputs and streaming checkpoints. It changes
 # whenever a job's table or state format changes, so a new release never
 # resumes a checkpoint written in an incompatible format.
-LAYOUT_VERSION = "layout-2"
+LAYOUT_VERSION = "layout-3"
 
 
-def job_dir(spark: SparkSession, job: str, source: str) -> str:
+def job_dir(spark: SparkSession, job: str, source: object) -> str:
     """A stable folder for ``job`` run over ``source``: reruns on the same
     input land in the same place, so they replace rather than accumulate,
     and streams resume from their checkpoints."""
-    tag = hashlib.sha1(source.encode()).hexdigest()[:12]
+    tag = hashlib.sha1(str(source).encode()).hexdigest()[:12]
     return f"{shared_root(spark)}/crashlens/{LAYOUT_VERSION}/{job}/{tag}"
 
 

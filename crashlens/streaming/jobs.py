@@ -12,9 +12,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crashlens.operators.versions import PERSON_KEY, UNIT_KEY
-from crashlens.plans.maintenance import read_table, read_versions_table
 from crashlens.plans.vehicle_level import CURRENT_UNITS_SQL
 from crashlens.sources.storage import job_dir
+from crashlens.sources.version_store import read_versions
 from crashlens.streaming import pipelines as P
 
 
@@ -44,9 +44,8 @@ def stream_latest_unit_versions(spark: SparkSession, source_dir: str) -> DataFra
     target, cp = _dirs(spark, "stream_latest_unit_versions", source_dir)
     stream = P.read_stream(spark, source_dir, "units")
     P.keep_current_versions(stream, target, cp, UNIT_KEY)
-    if read_table(spark, target) is None:
-        return spark.createDataFrame([], stream.schema).select(*VERSION_COLUMNS)
-    return read_versions_table(spark, target).select(*VERSION_COLUMNS)
+    current = read_versions(spark, target, UNIT_KEY)
+    return (spark.createDataFrame([], stream.schema) if current is None else current).select(*VERSION_COLUMNS)
 
 
 STREAM_LATEST_UNIT_VERSIONS_SQL = f"SELECT {', '.join(VERSION_COLUMNS)} FROM {CURRENT_UNITS_SQL}"
@@ -128,12 +127,13 @@ def stream_daily_crash_counts_watermarked(spark: SparkSession, source_dir: str)
     return P.read_target(spark, target, counts.schema)
 
 
-def stream_charges_with_units(spark: SparkSession, source_dir: str) -> DataFrame:
+def stream_charges_with_units(spark: SparkSession, source_dir: str, lateness: str = "1200 days") -> DataFrame:
     """Charges joined to their vehicle's rows arriving within 30 days of
     them (charges typically follow their vehicle's report by one to three
-    weeks; later vehicle rows are corrections)."""
+    weeks; later vehicle rows are corrections). Rows delivered more than
+    ``lateness`` after newer ones are lost."""
     target, cp = _dirs(spark, "stream_charges_with_units", source_dir)
     joined = P.charges_with_units(P.read_stream(spark, source_dir, "charges"),
-                                  P.read_stream(spark, source_dir, "units"))
+                                  P.read_stream(spark, source_dir, "units"), lateness=lateness)
     P.ingest(joined, target, cp)
     return P.read_target(spark, target, joined.schema)

@@ -6,8 +6,8 @@ makes a replayed micro-batch harmless:
 
 * append-only results use the file sink, whose commit log makes each batch
   visible exactly once;
-* merges and alerts use ``foreachBatch`` with writes keyed by the batch id,
-  so a batch replayed after a failure replaces its own earlier output;
+* merges, de-duplication and alerts use ``foreachBatch`` with one folder per
+  batch, so a batch replayed after a failure changes nothing;
 * running aggregates keep their state in the checkpoint's state store and
   rewrite a small result table from the complete state.
 
@@ -25,10 +25,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from crashlens.functions.labels import utc_date
+from crashlens.functions.labels import utc_date, utc_month
 from crashlens.operators.versions import UNIT_KEY
-from crashlens.plans.maintenance import is_missing_table, read_table, upsert_versions
+from crashlens.plans.maintenance import is_missing_table, read_table
 from crashlens.sources.extracts import extract_schema
+from crashlens.sources.version_store import merge_rows
 
 
 def stream_path(source_dir: str, table: str) -> str:
@@ -55,66 +56,60 @@ def ingest(stream: DataFrame, target: str, checkpoint: str) -> None:
     _run(stream.writeStream.format("parquet").option("path", target).outputMode("append"), checkpoint)
 
 
-def keep_current_versions(stream: DataFrame, target: str, checkpoint: str,
-                          keys: Sequence[str] = UNIT_KEY, buckets: int = 64) -> None:
-    """Merge each micro-batch into the bucketed current-version table
-    ``target``: a newer row replaces the stored one, an older one never
-    does, and a replayed batch changes nothing."""
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        upsert_versions(batch.sparkSession, target, batch, keys, buckets)
+def keep_current_versions(stream: DataFrame, target: str, checkpoint: str, keys: Sequence[str] = UNIT_KEY) -> None:
+    """Merge each micro-batch into the version store ``target``: a newer row
+    replaces the stored one, an older one never does, and a replayed batch
+    changes nothing."""
+    _run(stream.writeStream.foreachBatch(lambda batch, _: merge_rows(target, batch, keys)), checkpoint)
 
-    _run(stream.writeStream.foreachBatch(merge), checkpoint)
 
+def drop_repeats(stream: DataFrame, target: str, checkpoint: str, time_col: str = "LOAD_TS") -> None:
+    """Forward each distinct row once (all columns equal, NULLs equal),
+    however far apart its copies arrive.
 
-def row_fingerprint(df: DataFrame):
-    """SHA-256 of the whole row as JSON: equal rows (NULLs equal) share it,
-    and 32 bytes of state per distinct row stand in for the full row."""
-    return F.sha2(F.to_json(F.struct(*[F.col(c) for c in df.columns])), 256)
-
-
-def drop_repeats(stream: DataFrame, target: str, checkpoint: str, time_col: str = "LOAD_TS",
-                 lateness: str | None = None) -> None:
-    """Forward each distinct row once (all columns equal, NULLs equal).
-
-    By default no row is ever dropped as late: the state store keeps one
-    fingerprint per distinct row seen, however out of order files arrive.
-    With ``lateness``, the arrival time (part of every row) is watermarked,
-    which bounds the state to the rows of the last ``lateness`` but drops
-    rows arriving later than that behind the newest arrival.
+    Copies share their arrival time, so a batch is compared only with the
+    stored rows of its own arrival months; no state grows with history. Each
+    batch writes its own folder, which a replay replaces.
     """
-    if lateness is None:
-        keyed = stream.withColumn("_row", row_fingerprint(stream))
-        deduped = keyed.dropDuplicates(["_row"]).drop("_row")
-    else:
-        deduped = stream.withWatermark(time_col, lateness).dropDuplicates(stream.columns)
-    ingest(deduped, target, checkpoint)
+    def forward(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        month = F.coalesce(utc_month(time_col), F.lit("1970-01-01").cast("date"))
+        fresh = batch.distinct().withColumn("arrival_month", month)
+        stored = read_table(spark, target)
+        if stored is not None:
+            # Calendar months: as many as the batch spans, not as many as its rows.
+            months = [r[0] for r in batch.select(month).distinct().collect()]
+            seen = stored.where((F.col("batch_id") < batch_id) & F.col("arrival_month").isin(months)).alias("seen")
+            same = F.lit(True)
+            for c in batch.columns:
+                same = same & F.col(f"new.{c}").eqNullSafe(F.col(f"seen.{c}"))
+            fresh = fresh.alias("new").join(seen, same, "left_anti")
+        fresh.write.mode("overwrite").partitionBy("arrival_month").parquet(f"{target}/batch_id={batch_id}")
+
+    _run(stream.writeStream.foreachBatch(forward), checkpoint)
 
 
 def first_alerts(stream: DataFrame, condition, keys: Sequence[str], target: str, checkpoint: str,
                  time_col: str = "LOAD_TS", name: str = "alert_load_ts") -> None:
-    """One alert per key, the first time a row meeting ``condition``
-    arrives, stamped with the earliest ``time_col`` of that key's rows in
-    the batch that raised it.
+    """One alert per key with a row that meets ``condition``, stamped with
+    the earliest ``time_col`` of such rows.
 
-    Alerts already raised are read back from ``target`` (written per batch
-    id), so a key never alerts twice, and a replayed batch overwrites its
-    own alerts instead of adding to them.
+    The earliest time per key is streaming state, one entry per alerted key.
+    A batch writes a key only when it is new or when an earlier-stamped row
+    has come late; :func:`read_alerts` then takes the earliest. Each batch
+    writes its own folder, which a replay replaces.
     """
-    key_cols = list(keys)
+    for k in keys:
+        condition = condition & F.col(k).isNotNull()
+    # The time of the batch tells whether the earliest row came with it.
+    hits = stream.where(condition).withColumn("_batch", F.current_timestamp())
+    earliest = hits.groupBy(*keys).agg(F.min(F.struct(time_col, "_batch")).alias("_first"), F.max("_batch").alias("_last")).where(
+        F.col("_first._batch") == F.col("_last")).select(*keys, F.col(f"_first.{time_col}").alias(name))
 
     def raise_alerts(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        cond = condition
-        for k in key_cols:
-            cond = cond & F.col(k).isNotNull()
-        fresh = batch.where(cond).groupBy(*key_cols).agg(F.min(time_col).alias(name))
-        raised = read_table(spark, target)
-        if raised is not None:
-            earlier = raised.where(F.col("batch_id") < batch_id).select(*key_cols)
-            fresh = fresh.join(earlier, key_cols, "left_anti")
-        fresh.write.mode("overwrite").parquet(f"{target}/batch_id={batch_id}")
+        batch.write.mode("overwrite").parquet(f"{target}/batch_id={batch_id}")
 
-    _run(stream.writeStream.foreachBatch(raise_alerts), checkpoint)
+    _run(earliest.writeStream.outputMode("update").foreachBatch(raise_alerts), checkpoint)
 
 
 def read_target(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
@@ -128,12 +123,10 @@ def read_target(spark: SparkSession, path: str, schema: T.StructType) -> DataFra
         raise
 
 
-def read_alerts(spark: SparkSession, target: str, keys: Sequence[str] = (), name: str = "alert_load_ts") -> DataFrame:
+def read_alerts(spark: SparkSession, target: str, keys: Sequence[str], name: str = "alert_load_ts") -> DataFrame:
     """The alerts raised so far (empty before the first batch)."""
-    if read_table(spark, target) is None:
-        fields = [T.StructField(k, T.LongType()) for k in keys] + [T.StructField(name, T.TimestampType())]
-        return spark.createDataFrame([], T.StructType(fields))
-    return spark.read.parquet(target).drop("batch_id")
+    fields = [T.StructField(k, T.LongType()) for k in keys] + [T.StructField(name, T.TimestampType())]
+    return read_target(spark, target, T.StructType(fields)).groupBy(*keys).agg(F.min(name).alias(name))
 
 
 def running_counts(aggregated: DataFrame, target: str, checkpoint: str) -> None:
@@ -176,11 +169,13 @@ def daily_counts_watermarked(units: DataFrame, lateness: str = "30 days") -> Dat
 
 
 def charges_with_units(charges: DataFrame, units: DataFrame, gap: str = "30 days",
-                       lateness: str = "1 day") -> DataFrame:
+                       lateness: str = "1200 days") -> DataFrame:
     """Charges joined to the unit rows of the same vehicle that arrived
     within ``gap`` of the charge. Both sides are watermarked on arrival
     time, so Spark can drop join state older than ``gap`` plus
-    ``lateness``."""
+    ``lateness``, and rows that come later than that are lost. The default
+    covers extracts delivered in any order over three years; a feed that
+    delivers in order needs no more than its longest delay."""
     c = charges.withWatermark("LOAD_TS", lateness).select(
         F.col("CRASH_ID").alias("c_crash"), F.col("UNIT_NBR").alias("c_unit"), "PRSN_NBR", "CHARGE",
         F.col("LOAD_TS").alias("charge_load_ts"),

@@ -6,7 +6,7 @@ from __future__ import annotations
 
 import pytest
 
-from crashlens.plans import crash_facts, exploration, jobs, quality, report, vehicle_level
+from crashlens.plans import crash_facts, exploration, history, jobs, quality, report, vehicle_level
 from crashlens.streaming import jobs as stream_jobs
 from tests.conftest import duck, normalise
 
@@ -76,6 +76,11 @@ CASES = {
     "column_quality_profile": (jobs.column_quality_profile, quality.COLUMN_QUALITY_PROFILE_SQL),
     "label_variant_groups": (jobs.label_variant_groups, quality.LABEL_VARIANT_GROUPS_SQL),
     "correction_changes": (jobs.correction_changes, quality.CORRECTION_CHANGES_SQL),
+    "unit_version_history": (jobs.unit_version_history, history.UNIT_VERSION_HISTORY_SQL),
+    "death_toll_by_reporting_month": (jobs.death_toll_by_reporting_month, history.DEATH_TOLL_BY_REPORTING_MONTH_SQL),
+    "unmatched_extract_rows": (jobs.unmatched_extract_rows, quality.UNMATCHED_EXTRACT_ROWS_SQL),
+    "contributing_factor_profile": (jobs.contributing_factor_profile, exploration.CONTRIBUTING_FACTOR_PROFILE_SQL),
+    "counters_by_injury_severity": (jobs.counters_by_injury_severity, quality.COUNTERS_BY_INJURY_SEVERITY_SQL),
     "quarantine_unkeyed_rows": (jobs.quarantine_unkeyed_rows, quality.QUARANTINE_UNKEYED_ROWS_SQL),
     "clean_extracts": (jobs.clean_extracts, quality.CLEAN_EXTRACTS_SQL),
     "latest_unit_versions": (jobs.latest_unit_versions, vehicle_level.LATEST_UNIT_VERSIONS_SQL),

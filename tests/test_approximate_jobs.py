@@ -72,3 +72,15 @@ def test_charge_categories_cover_every_text(spark, data_root):
     speed = out.where(F.col("CHARGE").contains("SPEED")).where("category <> 'SPEEDING'")
     # Narratives start with their own charge; speed words later in the text do not decide.
     assert speed.where(~F.col("CHARGE").rlike(" - ")).count() == 0
+
+
+def test_sample_does_not_depend_on_how_files_are_split(spark, data_root):
+    folder, samples = f"{data_root}/sf0.01", []
+    size = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    try:
+        for split in ("128m", "100k"):
+            spark.conf.set("spark.sql.files.maxPartitionBytes", split)
+            samples.append(sorted(map(repr, jobs.sample_units_by_plate_state(spark, folder).collect())))
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", size)
+    assert samples[0] == samples[1] and samples[0]

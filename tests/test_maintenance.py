@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 
 from crashlens.operators.versions import UNIT_KEY, current_units
 from crashlens.plans import maintenance
-from crashlens.sources.extracts import load_crash_tables
+from crashlens.sources import version_store
+from crashlens.sources.extracts import EXTRACT_KEYS, load_crash_tables
 from tests.conftest import normalise
 from tests.test_edge_fixture import FILES, _write
 
@@ -26,10 +27,15 @@ def _files(path):
     return {p: os.path.getmtime(p) for p in glob.glob(f"{path}/**/*.parquet", recursive=True)}
 
 
-def test_upsert_versions(spark, scratch):
+def _makes(spark, path):
+    return {(r.CRASH_ID, r.UNIT_NBR): r.VEH_MAKE_ID for r in version_store.read_versions(spark, path, UNIT_KEY).collect()}
+
+
+def test_merging_batches(spark, scratch):
     path = f"{scratch}/versions"
-    stored = [(c, u, "OLD", "2022-01-01") for c in range(1, 40) for u in (1, 2)]
-    maintenance.create_versions_table(_units(spark, stored), UNIT_KEY, path, buckets=8)
+    assert version_store.read_versions(spark, path, UNIT_KEY) is None
+    version_store.merge_rows(path, _units(spark, [(c, u, "OLD", "2022-01-01") for c in range(1, 40) for u in (1, 2)]), UNIT_KEY)
+    before = _files(path)
     batch = _units(spark, [
         (1, 1, "NEW", "2022-08-01"),      # newer: replaces
         (1, 1, "NEW", "2022-08-01"),      # exact repeat
@@ -37,33 +43,33 @@ def test_upsert_versions(spark, scratch):
         (99, 1, "INSERT", "2022-08-02"),  # new key
         (None, 1, "SKIP", "2022-08-03"),  # unkeyed: skipped
     ])
-    before = _files(path)
-    maintenance.upsert_versions(spark, path, batch, UNIT_KEY, buckets=8)
-    got = {(r.CRASH_ID, r.UNIT_NBR): r.VEH_MAKE_ID for r in maintenance.read_versions_table(spark, path).collect()}
-    assert got[(1, 1)] == "NEW" and got[(2, 1)] == "OLD" and got[(99, 1)] == "INSERT"
-    assert len(got) == 79
+    version_store.merge_rows(path, batch, UNIT_KEY)
+    got = _makes(spark, path)
+    assert got[(1, 1)] == "NEW" and got[(2, 1)] == "OLD" and got[(99, 1)] == "INSERT" and len(got) == 79
     after = _files(path)
-    untouched = [p for p in before if p in after and after[p] == before[p]]
-    assert untouched, "buckets without batch rows must not be rewritten"
-    maintenance.upsert_versions(spark, path, batch, UNIT_KEY, buckets=8)
-    again = {(r.CRASH_ID, r.UNIT_NBR): r.VEH_MAKE_ID for r in maintenance.read_versions_table(spark, path).collect()}
-    assert again == got
-
-
-def test_failed_merge_leaves_table_as_it_was(spark, scratch):
+    assert before.items() <= after.items()
+    written = spark.read.parquet(*{os.path.dirname(p) for p in after.keys() - before.keys()})
+    assert written.count() == 3, "a merge writes its batch, not the table"
+    version_store.merge_rows(path, batch, UNIT_KEY)
+    assert _makes(spark, path) == got
+    version_store.compact(spark, path, UNIT_KEY)
+    assert _makes(spark, path) == got and len(version_store._live(spark, path)) == 1
+    version_store.merge_rows(path, _units(spark, [(5, 5, "LATER", "2022-09-01")]), UNIT_KEY)
+    assert _makes(spark, path) == got | {(5, 5): "LATER"}
+    version_store.compact(spark, path, UNIT_KEY)
+    assert _makes(spark, path) == got | {(5, 5): "LATER"}
+
+
+def test_a_merge_that_breaks_off_leaves_the_table_as_it_was(spark, scratch):
     path = f"{scratch}/versions"
-    maintenance.create_versions_table(_units(spark, [(1, 1, "OLD", "2022-01-01")]), UNIT_KEY, path, buckets=4)
-    before = sorted(map(repr, spark.read.parquet(path).collect()))
-    bad = _units(spark, [(1, 1, "NEW", "2022-08-01")]).withColumn(
-        "VEH_MAKE_ID", F.when(F.col("CRASH_ID") == 1, F.raise_error(F.lit("made-up failure")))
-        .otherwise(F.col("VEH_MAKE_ID")).cast("string"))
-    try:
-        maintenance.upsert_versions(spark, path, bad, UNIT_KEY, buckets=4)
-    except Exception:
-        pass
-    else:
-        raise AssertionError("the merge should have failed")
-    assert sorted(map(repr, spark.read.parquet(path).collect())) == before
+    version_store.merge_rows(path, _units(spark, [(1, 1, "OLD", "2022-01-01")]), UNIT_KEY)
+    version_store.merge_rows(path, _units(spark, [(1, 1, "NEW", "2022-08-01"), (2, 1, "NEW", "2022-08-01")]), UNIT_KEY)
+    # As if lost during the commit: files are in place, the mark of completion is not.
+    broken = next(p for p in glob.glob(f"{path}/batch-*") if spark.read.parquet(p).count() == 2)
+    os.remove(f"{broken}/_SUCCESS")
+    assert _makes(spark, path) == {(1, 1): "OLD"}
+    version_store.compact(spark, path, UNIT_KEY)
+    assert _makes(spark, path) == {(1, 1): "OLD"}
 
 
 def test_load_registers_every_extract(spark, data_root):
@@ -96,6 +102,18 @@ def test_publish_rewrites_only_changed_months(spark, data_root, scratch):
         F.col("VEH_MAKE_ID") == "CHANGED").count()
 
 
+def test_publish_empties_a_month_that_a_correction_left(spark, scratch):
+    rows = lambda *made: spark.createDataFrame(made, "CRASH_ID long, UNIT_NBR long, CRASH_TS string, LOAD_TS string").withColumns(
+        {c: F.to_timestamp(c) for c in ("CRASH_TS", "LOAD_TS")})
+    old = [(1, 1, "2022-01-05", "2022-02-01"), (2, 1, "2022-03-05", "2022-04-01")]
+    maintenance.publish_units_by_month(spark, rows(*old), scratch)
+    kept = {p: t for p, t in _files(scratch).items() if "2022-03" in p}
+    moved = (1, 1, "2022-02-05", "2022-05-01")
+    counts = maintenance.publish_units_by_month(spark, rows(*old, moved), scratch).collect()
+    assert {(str(r.crash_month), r.units) for r in counts} == {("2022-02-01", 1), ("2022-03-01", 1)}
+    assert kept.items() <= _files(scratch).items()
+
+
 def test_writing_jobs_accept_empty_extracts(spark, data_root, scratch):
     units = spark.read.parquet(f"{data_root}/sf0.001/units.parquet").limit(0)
     assert maintenance.publish_units_by_month(spark, units, f"{scratch}/by_month").count() == 0
@@ -126,11 +144,13 @@ def test_export_round_trip_keeps_nulls(spark, tmp_path):
 
 def test_quarantine_passes_the_rest_unchanged(spark, data_root, scratch):
     tables = load_crash_tables(spark, f"{data_root}/odd", register=False)
-    passed = maintenance.quarantine_unkeyed(tables, f"{scratch}/q")
+    maintenance.quarantine_unkeyed(tables, scratch)
     for name, df in tables.items():
-        bad = spark.read.parquet(f"{scratch}/q/{name}")
-        assert bad.count() + passed[name].count() == df.count()
+        bad = spark.read.parquet(f"{scratch}/quarantine/{name}")
+        passed = spark.read.parquet(f"{scratch}/passed/{name}")
         assert bad.where("reason IS NULL").count() == 0
+        assert normalise(passed.union(bad.drop("reason")).collect()) == normalise(df.collect())
+        assert all(passed.where(F.col(k).isNull()).count() == 0 for k in EXTRACT_KEYS[name])
 
 
 def test_clean_extracts_accounts_for_every_row(spark, data_root, scratch):

@@ -79,7 +79,7 @@ def test_frequent_values_bounds(spark):
     values += [f"t{rng.randrange(5000)}" for _ in range(6000)] + [None] * 100
     rng.shuffle(values)
     df = spark.createDataFrame([(v,) for v in values], "z string").repartition(7)
-    got = {r.z: r.est_rows for r in sketches.frequent_values(df, "z", support=0.01, k=200).collect()}
+    got = {r.z: r.est_rows for r in sketches.frequent_values(df, "z", support=0.01).collect()}
     truth = Counter(v for v in values if v is not None)
     n = sum(truth.values())
     for v, c in truth.items():
@@ -106,13 +106,14 @@ def test_approx_quantiles_rank_error(spark):
 
 def test_stratified_sample(spark):
     df = spark.range(200_000).select(F.col("id").alias("CRASH_ID"), (F.col("id") % 2).cast("string").alias("s"))
-    a = sketches.stratified_sample(df, "s", 0.01, seed=11)
+    row = [F.col("CRASH_ID")]
+    a = sketches.stratified_sample(df, "s", 0.01, row, seed=11)
     counts = {r.s: r["count"] for r in a.groupBy("s").count().collect()}
     for c in counts.values():
         assert abs(c - 1000) <= 5 * math.sqrt(1000)
     assert sorted(r[0] for r in a.select("CRASH_ID").collect()) == sorted(
-        r[0] for r in sketches.stratified_sample(df, "s", 0.01, seed=11).select("CRASH_ID").collect())
-    over = sketches.stratified_sample(df, "s", 0.01, seed=11, fractions={"1": 0.1})
+        r[0] for r in sketches.stratified_sample(df.repartition(7), "s", 0.01, row, seed=11).select("CRASH_ID").collect())
+    over = sketches.stratified_sample(df, "s", 0.01, row, seed=11, fractions={"1": 0.1})
     counts = {r.s: r["count"] for r in over.groupBy("s").count().collect()}
     assert abs(counts["1"] - 10_000) <= 5 * math.sqrt(10_000)
 

@@ -8,10 +8,10 @@ import os
 import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
-from crashlens.operators.versions import current_persons, current_units
+from crashlens.operators.versions import UNIT_KEY, current_persons, current_units
 from crashlens.plans.exploration import make_frequency
-from crashlens.plans.maintenance import read_versions_table
 from crashlens.sources.extracts import extract_schema
+from crashlens.sources.version_store import read_versions
 from crashlens.streaming import pipelines as P
 from tests.conftest import normalise
 
@@ -65,7 +65,7 @@ def test_current_versions_from_stream(spark, data_root, scratch):
     _restarted(spark, source, scratch, ["units"],
                lambda inbox: P.keep_current_versions(P.read_stream(spark, inbox, "units"), target, cp))
     want = current_units(spark.read.parquet(f"{source}/units.parquet"))
-    got = read_versions_table(spark, target).select(*want.columns)
+    got = read_versions(spark, target, UNIT_KEY).select(*want.columns)
     assert normalise(got.collect()) == normalise(want.collect())
 
 
@@ -82,7 +82,7 @@ def test_older_row_never_replaces_newer(spark, scratch):
     P.keep_current_versions(P.read_stream(spark, inbox, "units"), target, f"{scratch}/cp")
     deliver("b", [dict(CRASH_ID=1, UNIT_NBR=1, VEH_MAKE_ID="OLD", LOAD_TS=old, CRASH_TS=old)])
     P.keep_current_versions(P.read_stream(spark, inbox, "units"), target, f"{scratch}/cp")
-    assert [r.VEH_MAKE_ID for r in read_versions_table(spark, target).collect()] == ["NEW"]
+    assert [r.VEH_MAKE_ID for r in read_versions(spark, target, UNIT_KEY).collect()] == ["NEW"]
 
 
 def test_alerts_once_per_key(spark, data_root, scratch):
@@ -91,7 +91,7 @@ def test_alerts_once_per_key(spark, data_root, scratch):
     keys = ["CRASH_ID", "UNIT_NBR", "PRSN_NBR"]
     _restarted(spark, source, scratch, ["primary_person"], lambda inbox: P.first_alerts(
         P.read_stream(spark, inbox, "primary_person"), F.col("PRSN_INJRY_SEV_ID") == "KILLED", keys, target, cp))
-    got = P.read_alerts(spark, target)
+    got = P.read_alerts(spark, target, keys)
     assert got.count() == got.select(*keys).distinct().count()
     persons = spark.read.parquet(f"{source}/primary_person.parquet")
     want = (persons.where((F.col("PRSN_INJRY_SEV_ID") == "KILLED") & F.col("CRASH_ID").isNotNull()
@@ -109,7 +109,7 @@ def test_dedupe_and_running_counts(spark, data_root, scratch):
 
     _restarted(spark, source, scratch, ["units", "primary_person"], run)
     persons = spark.read.parquet(f"{source}/primary_person.parquet")
-    assert normalise(spark.read.parquet(f"{scratch}/d").collect()) == normalise(persons.distinct().collect())
+    assert normalise(spark.read.parquet(f"{scratch}/d").select(*persons.columns).collect()) == normalise(persons.distinct().collect())
     units = spark.read.parquet(f"{source}/units.parquet")
     assert normalise(spark.read.parquet(f"{scratch}/m").collect()) == normalise(make_frequency(units).collect())
     assert current_persons(persons).count() <= persons.distinct().count()
@@ -175,3 +175,29 @@ def test_hourly_arrivals_count_every_row(spark, data_root, scratch):
     total = {r.table_name: r.n for r in got.groupBy("table_name").agg(F.sum("rows").alias("n")).collect()}
     assert total == {"units": spark.read.parquet(f"{source}/units.parquet").count(),
                      "primary_person": spark.read.parquet(f"{source}/primary_person.parquet").count()}
+
+
+def test_alert_takes_an_earlier_time_that_comes_late(spark, scratch):
+    import datetime as dt
+
+    inbox, target = f"{scratch}/in", f"{scratch}/t"
+    person = dict(CRASH_ID=1, UNIT_NBR=1, PRSN_NBR=1, PRSN_INJRY_SEV_ID="KILLED")
+    keys = ["CRASH_ID", "UNIT_NBR", "PRSN_NBR"]
+    for name, day in (("a", 20), ("b", 10), ("c", 25), ("d", 10)):
+        _deliver(spark, scratch, inbox, "primary_person", name, [dict(person, LOAD_TS=dt.datetime(2023, 5, day))])
+        P.first_alerts(P.read_stream(spark, inbox, "primary_person"), F.col("PRSN_INJRY_SEV_ID") == "KILLED", keys, target, f"{scratch}/cp")
+    assert [r.alert_load_ts for r in P.read_alerts(spark, target, keys).collect()] == [dt.datetime(2023, 5, 10)]
+    # Only the first row and the earlier one raised or changed the alert.
+    assert spark.read.parquet(target).count() == 2
+
+
+def test_rows_that_differ_by_microseconds_are_no_repeats(spark, scratch):
+    import datetime as dt
+
+    inbox, target = f"{scratch}/in", f"{scratch}/t"
+    first = dict(CRASH_ID=1, UNIT_NBR=1, PRSN_NBR=1, LOAD_TS=dt.datetime(2023, 5, 1, 0, 0, 0, 100))
+    second = dict(first, LOAD_TS=dt.datetime(2023, 5, 1, 0, 0, 0, 600))
+    for name, rows in (("a", [first, first]), ("b", [second, first]), ("c", [second, dict(first, LOAD_TS=dt.datetime(2023, 4, 1))])):
+        _deliver(spark, scratch, inbox, "primary_person", name, rows)
+        P.drop_repeats(P.read_stream(spark, inbox, "primary_person"), target, f"{scratch}/cp")
+    assert spark.read.parquet(target).count() == 3
