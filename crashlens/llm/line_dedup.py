@@ -13,28 +13,76 @@ are expanded into variants.
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame, SparkSession
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import BinaryType
 
-from crashlens.llm.tables import SPACE, let, read, with_new_columns
-from crashlens.sources.storage import shared_root
+from crashlens.llm.tables import read, with_new_columns, written
 
 #: Any odd number: variants are hashed as polynomials in it, modulo 2^64.
 BASE = 0x9E3779B97F4A7C15
+#: What identifies a line of the corpus, in the order of lines. ``version``
+#: tells apart different texts under one document id.
+PLACE = ["doc_id", "version", "line_no"]
 
 
-def _ends(ws: Column) -> Column:
+def ends(ws: list[bytes]) -> set[int]:
     """Hashes of the first and the last words of a line. Their number depends
     on the shorter line of a pair, so a line whose neighbours may count
     differently carries both sizes."""
-    size = F.size(ws)
-    reach = lambda n: F.pow(2, F.floor(F.log2(n)) - 1).cast("int")
-    ends = lambda h: (F.xxhash64(F.lit("first"), F.slice(ws, 1, h)), F.xxhash64(F.lit("last"), F.slice(ws, -h, h)))
-    return F.array_distinct(F.array(*ends(reach(size)), *ends(reach(size - 1))))
+    import xxhash
+
+    sizes = {1 << (n.bit_length() - 2) for n in (len(ws) - 1, len(ws))}
+    return {xxhash.xxh64_intdigest(b" ".join(part), seed) - (1 << 63) for h in sizes for seed, part in enumerate((ws[:h], ws[-h:]))}
+
+
+def _line_records(docs: DataFrame, min_words: int, min_near_words: int) -> DataFrame:
+    """Every line of at least ``min_words`` words as its place, a 128-bit hash
+    of its words, and its ends if it is long enough for near repeats."""
+    def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        import xxhash
+
+        for b in batches:
+            rows, hashes = [], []
+            for doc, text in zip(b.column(0).to_pylist(), b.column(1)):
+                data = text.as_py().encode()
+                version = zlib.crc32(data)
+                for n, line in enumerate(data.split(b"\n")):
+                    ws = line.split()
+                    if len(ws) >= min_words:
+                        rows.append((doc, version, n, list(ends(ws)) if len(ws) >= min_near_words else None))
+                        hashes.append(xxhash.xxh3_128_digest(b" ".join(ws)))
+            doc, version, n, near = zip(*rows) if rows else ((),) * 4
+            h = np.frombuffer(b"".join(hashes), dtype=np.int64)
+            yield pa.RecordBatch.from_arrays([
+                pa.array(doc, b.schema.field(0).type), pa.array(version, pa.int64()), pa.array(n, pa.int32()),
+                pa.array(h[::2]), pa.array(h[1::2]), pa.array(near, pa.list_(pa.int64()))], [*PLACE, "h1", "h2", "ends"])
+
+    kind = docs.schema["doc_id"].dataType.simpleString()
+    return docs.where("text IS NOT NULL").mapInArrow(split, f"doc_id {kind}, version long, line_no int, h1 long, h2 long, ends array<long>")
+
+
+@F.pandas_udf(BinaryType())
+def pack(texts: pd.Series) -> pd.Series:
+    """Texts compressed for a shuffle."""
+    import zstandard
+
+    compress = zstandard.ZstdCompressor(level=1).compress
+    return texts.map(lambda t: None if t is None else compress(t.encode()))
+
+
+def unpack(packed: pd.Series) -> Iterator[list[str] | None]:
+    """The lines of packed texts."""
+    import zstandard
+
+    decompress = zstandard.ZstdDecompressor().decompress
+    return (None if p is None else decompress(p).decode().split("\n") for p in packed)
 
 
 def variants(line: str) -> np.ndarray:
@@ -57,37 +105,50 @@ def within_one_word(a: str, b: str) -> bool:
     return x[same + 1:] == y[same + 1:] or x[same + 1:] == y[same:] or x[same:] == y[same + 1:]
 
 
-def _near_repeats(distinct: DataFrame, lines: DataFrame, place: list[str]) -> DataFrame:
+def _lines_at(docs: DataFrame, places: DataFrame) -> DataFrame:
+    """The lines at ``places``, with an id that rises in their order."""
+    wanted = places.groupBy("doc_id", "version").agg(F.collect_list("line_no").alias("wanted"))
+    kind = docs.schema["doc_id"].dataType.simpleString()
+
+    def pick(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for f in frames:
+            rows = [(doc, version, n, b" ".join(lines[n].encode().split()).decode()) for doc, version, lines, wanted in
+                    zip(f["doc_id"], f["version"], unpack(f["packed"]), f["wanted"]) for n in wanted]
+            yield pd.DataFrame(rows, columns=[*PLACE, "line"])
+
+    same = F.col("d.doc_id").eqNullSafe(F.col("w.doc_id")) & (F.col("d.version") == F.col("w.version"))
+    found = docs.alias("d").join(wanted.alias("w"), same).select("d.doc_id", "d.version", "packed", "wanted")
+    lines = found.mapInPandas(pick, f"doc_id {kind}, version long, line_no int, line string").dropDuplicates(PLACE)
+    return written(lines.orderBy(*PLACE).withColumn("id", F.monotonically_increasing_id()))
+
+
+def _near_repeats(distinct: DataFrame, docs: DataFrame) -> DataFrame:
     """The places of distinct lines that have an earlier line within one edit."""
-    ends = distinct.where("ends IS NOT NULL").select("at", F.explode("ends").alias("end"))
-    shared = ends.groupBy("end").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
-    candidates = ends.join(shared, "end", "left_semi").select("at").distinct()
-    texts = lines.select("at", "line").join(candidates, "at", "left_semi").dropDuplicates(["at"]).checkpoint()
+    by_end = distinct.where("ends IS NOT NULL").select(*PLACE, F.explode("ends").alias("end"))
+    shared = by_end.groupBy("end").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
+    lines = _lines_at(docs, by_end.join(shared, "end", "left_semi").select(*PLACE).distinct())
 
     def expand(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for f in frames:
             for i in range(0, len(f), 256):  # a few lines at a time: long ones have many variants
-                part = f.iloc[i:i + 256]
-                made = [variants(t) for t in part["line"]]
+                made = [variants(t) for t in f["line"].iloc[i:i + 256]]
                 sizes = [len(v) for v in made]
-                out = part[place].loc[part.index.repeat(sizes)].reset_index(drop=True)
-                out["variant"] = np.concatenate(made)
-                out["deleted"] = np.concatenate([np.arange(n, dtype=np.int32) for n in sizes])
-                yield out
-
-    kinds = ", ".join(f"{c} {texts.schema['at'].dataType[c].dataType.simpleString()}" for c in place)
-    made = texts.select("at.*", "line").mapInPandas(expand, f"{kinds}, variant long, deleted int").select(
-        F.struct(*place).alias("at"), "variant", "deleted").checkpoint()
+                yield pd.DataFrame({
+                    "id": np.repeat(f["id"].iloc[i:i + 256].to_numpy(), sizes), "variant": np.concatenate(made),
+                    "deleted": np.concatenate([np.arange(n, dtype=np.int32) for n in sizes])})
+
+    made = lines.select("id", "line").mapInPandas(expand, "id long, variant long, deleted int")
     # Lines that lose the same word place to the same variant differ in that word;
     # a line that is itself the variant lacks a word the others have.
-    whole = F.when(F.col("deleted") == 0, F.col("at"))
-    by_place = made.groupBy("variant", "deleted").agg(F.min("at").alias("changed"))
-    by_variant = made.groupBy("variant").agg(F.min(whole).alias("shorter"), F.min("at").alias("longer"), F.count(F.lit(1)).alias("n")).where("n > 1")
-    pairs = made.join(by_variant, "variant").join(by_place, ["variant", "deleted"]).select("at", F.explode(F.array(
-        "changed", "shorter", F.when(F.col("deleted") == 0, F.col("longer")))).alias("earlier")).where("earlier < at").distinct()
+    by_variant = made.groupBy("variant").agg(
+        F.min(F.when(F.col("deleted") == 0, F.col("id"))).alias("shorter"), F.min("id").alias("longer"), F.count(F.lit(1)).alias("n")).where("n > 1")
+    met = written(made.join(by_variant, "variant"))
+    by_place = met.groupBy("variant", "deleted").agg(F.min("id").alias("changed"))
+    pairs = met.join(by_place, ["variant", "deleted"]).select("id", F.explode(F.array(
+        "changed", "shorter", F.when(F.col("deleted") == 0, F.col("longer")))).alias("earlier")).where("earlier < id").distinct()
     alike = F.pandas_udf(lambda a, b: pd.Series([within_one_word(x, y) for x, y in zip(a, b)], dtype=bool), "boolean")
-    earlier = texts.select(F.col("at").alias("earlier"), F.col("line").alias("earlier_line"))
-    return pairs.join(texts, "at").join(earlier, "earlier").where(alike("line", "earlier_line")).select("at").distinct()
+    earlier = lines.select(F.col("id").alias("earlier"), F.col("line").alias("earlier_line"))
+    return pairs.join(lines, "id").join(earlier, "earlier").where(alike("line", "earlier_line")).select(*PLACE).distinct()
 
 
 def drop_repeated_lines(docs: DataFrame, min_words: int = 4, min_near_words: int = 10, key: str = "doc_id",
@@ -103,40 +164,32 @@ def drop_repeated_lines(docs: DataFrame, min_words: int = 4, min_near_words: int
     empty. Rows repeated exactly count as one document and stay alike. NULL
     keys come first. Other columns are kept; n_dropped is replaced.
     """
-    shared_root(docs.sparkSession)
-    place = ["doc_id", "version", "line_no"]
-    version = F.xxhash64(F.col(text))
-    lines = (
-        docs.select(F.col(key).alias("doc_id"), version.alias("version"), F.posexplode(F.split(F.col(text), "\n")).alias("line_no", "line"))
-        .withColumn("line", F.trim(F.regexp_replace("line", SPACE, " ")))
-        .withColumn("n_words", F.length("line") - F.length(F.translate("line", " ", "")) + 1)
-        .where(F.col("n_words") >= min_words)
-        .select(F.struct(*place).alias("at"), "line", "n_words")
-    )
-    distinct = (
-        lines.select("at", F.xxhash64("line").alias("h1"), F.xxhash64(F.lit(1), "line").alias("h2"),
-                     F.when(F.col("n_words") >= max(4, min_near_words), let(F.split("line", " "), _ends)).alias("ends"))
-        .groupBy("h1", "h2", "ends").agg(F.min("at").alias("at")).select("at", "ends").checkpoint()
-    )
-    kept = distinct.join(_near_repeats(distinct, lines, place), "at", "left_anti")
+    version = F.crc32(F.col(text).cast("binary"))
+    records = _line_records(docs.select(F.col(key).alias("doc_id"), F.col(text).alias("text")), min_words, max(4, min_near_words))
+    first = F.min(F.struct(*PLACE, "ends")).alias("first")
+    distinct = written(records.groupBy("h1", "h2").agg(first).select("first.*"))
+    packed = docs.select(F.col(key).alias("doc_id"), version.alias("version"), pack(text).alias("packed"))
+    at = F.struct(*PLACE)
+    near = _near_repeats(distinct, packed).select(at.alias("at"))
+    kept = distinct.select(at.alias("at")).join(near, "at", "left_anti")
     by_document = kept.groupBy("at.doc_id", "at.version").agg(F.collect_list("at.line_no").alias("kept"))
 
     @F.pandas_udf("text string, n_dropped long")
-    def rebuild(texts: pd.Series, kept: pd.Series) -> pd.DataFrame:
+    def rebuild(packed: pd.Series, kept: pd.Series) -> pd.DataFrame:
         out = []
-        for t, k in zip(texts, kept):
-            if t is None:
+        for lines, k in zip(unpack(packed), kept):
+            if lines is None:
                 out.append((None, 0))
                 continue
             stay = set() if k is None else set(k.tolist())
-            every = t.split("\n")
-            left = [line for i, line in enumerate(every) if i in stay or len(line.encode().split()) < min_words]
-            out.append(("\n".join(left), len(every) - len(left)))
+            left = [line for i, line in enumerate(lines) if i in stay or len(line.encode().split()) < min_words]
+            out.append(("\n".join(left), len(lines) - len(left)))
         return pd.DataFrame(out, columns=["text", "n_dropped"])
 
-    rows = docs.select(F.struct("*").alias("row"), F.col(key).alias("_id"), version.alias("_version"), F.col(text).alias("_text"))
+    others = [F.lit(None).cast("string").alias(c) if c == text else F.col(f"`{c}`") for c in docs.columns]
+    rows = docs.select(F.struct(*others).alias("row"), F.col(key).alias("_id"), version.alias("_version"), pack(text).alias("_packed"))
     joined = rows.join(by_document, F.col("_id").eqNullSafe(F.col("doc_id")) & (F.col("_version") == F.col("version")), "left")
-    rebuilt = joined.select("row", rebuild("_text", "kept").alias("new"))
+    rebuilt = joined.select("row", rebuild("_packed", "kept").alias("new"))
     return with_new_columns(rebuilt, docs.columns, {text: F.col("new.text"), "n_dropped": F.col("new.n_dropped")})
 
 
