@@ -140,10 +140,11 @@ def _near_repeats(distinct: DataFrame, docs: DataFrame) -> DataFrame:
     made = lines.select("id", "line").mapInPandas(expand, "id long, variant long, deleted int")
     # Lines that lose the same word place to the same variant differ in that word;
     # a line that is itself the variant lacks a word the others have.
-    by_variant = made.groupBy("variant").agg(
-        F.min(F.when(F.col("deleted") == 0, F.col("id"))).alias("shorter"), F.min("id").alias("longer"), F.count(F.lit(1)).alias("n")).where("n > 1")
+    # The summaries are stored, so that the joins deal both sides anew and can split a crowded variant.
+    by_variant = written(made.groupBy("variant").agg(
+        F.min(F.when(F.col("deleted") == 0, F.col("id"))).alias("shorter"), F.min("id").alias("longer"), F.count(F.lit(1)).alias("n")).where("n > 1"))
     met = written(made.join(by_variant, "variant"))
-    by_place = met.groupBy("variant", "deleted").agg(F.min("id").alias("changed"))
+    by_place = written(met.groupBy("variant", "deleted").agg(F.min("id").alias("changed")))
     pairs = met.join(by_place, ["variant", "deleted"]).select("id", F.explode(F.array(
         "changed", "shorter", F.when(F.col("deleted") == 0, F.col("longer")))).alias("earlier")).where("earlier < id").distinct()
     alike = F.pandas_udf(lambda a, b: pd.Series([within_one_word(x, y) for x, y in zip(a, b)], dtype=bool), "boolean")

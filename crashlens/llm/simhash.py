@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from crashlens.llm.tables import read
+from crashlens.llm.tables import read, written
 from crashlens.operators.graph import components
 from crashlens.sources.storage import shared_root
 
@@ -128,7 +128,8 @@ def near_duplicates(docs: DataFrame, shingle: int = 3, max_bits: int = 2, key: s
     """
     shared_root(docs.sparkSession)
     prints = fingerprints(docs, shingle, key, text).checkpoint()
-    distinct = prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id"))
+    # Stored, so that the joins below deal both sides anew and can split a crowded fingerprint.
+    distinct = written(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id")))
     grouped = components(links(distinct, max_bits), "fingerprint", "hub")
     smallest = grouped.join(distinct, "fingerprint").groupBy("component").agg(F.min("first_id").alias("group_id"))
     return (
