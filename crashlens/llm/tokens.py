@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import os
 import re
-from collections.abc import Iterable, Iterator
+import struct
+from collections.abc import Iterator
 from functools import cache
 
 import pyarrow as pa
@@ -15,8 +16,8 @@ from crashlens.llm.tables import read
 
 #: Text is encoded in runs of about this many characters.
 BATCH_CHARS = 1 << 20
-#: Distinct words remembered by one worker, about 100 MB.
-WORDS_KEPT = 400_000
+#: Distinct words remembered by one worker, about 200 MB.
+WORDS_KEPT = 1_200_000
 #: A blank after something else than white space.
 SAFE_CUT = re.compile(r"(?<=\S) ")
 
@@ -72,7 +73,7 @@ class Encoder:
         first, *parts = run.split(" ")
         if parts and not first[-1:].isspace():
             last = parts.pop()
-            new = {w for w in parts if w not in self.seen}
+            new = set(parts).difference(self.seen)
             if len(self.seen) + len(new) > WORDS_KEPT:
                 self.seen.clear()
                 new = set(parts)
@@ -80,10 +81,11 @@ class Encoder:
             safe = [w for w in new if w and not w[-1].isspace()]
             self.seen.update(dict.fromkeys(new))
             self.seen.update(zip(safe, self._ids([" " + w for w in safe])))
-            middle = [self.seen[w] for w in parts]
-            if None not in middle:
-                head, tail = self._ids([first, " " + last])
-                return b"".join((head, *middle, tail))
+            head, tail = self._ids([first, " " + last])
+            try:
+                return head + b"".join(map(self.seen.__getitem__, parts)) + tail
+            except TypeError:
+                pass
         return self._ids([run])[0]
 
     def encode(self, text: str) -> bytes:
@@ -99,10 +101,8 @@ class Encoder:
         return b"".join(out)
 
 
-def pack_ids(ids: Iterable[int]) -> bytes:
-    import numpy as np
-
-    return np.asarray(ids, dtype="<u4").tobytes()
+def pack_ids(ids: list[int]) -> bytes:
+    return struct.pack(f"<{len(ids)}I", *ids)
 
 
 @cache

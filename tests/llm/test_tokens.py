@@ -7,7 +7,7 @@ from tokenizers import Tokenizer
 
 from crashlens.llm import tokens
 
-PARTS = ["a", "word", " ", "  ", "\n", "\t", "\x1c", "\x85", "\xa0", "　", "\r\n", "é", "漢", "😀", "1", "23", ".", "!", "'s", "<|endoftext|>"]
+PARTS = ["a", "word", " ", "  ", "\n", "\t", "\x1c", "\x85", "\xa0", "　", "\r\n", "é", "漢", "ж", "\u0301", "×", "😀", "1", "23", "-", "(", ".", "!", "'s", "<|endoftext|>"]
 
 
 @pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
