@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from crashlens.llm.tables import read, with_new_columns
 from crashlens.sources.storage import shared_root
 
-SLICE_ROWS = 20_000
+SLICE_ROWS = 4_000
 
 
 def _ranked(rows: DataFrame, within: list[str], position: Column, order: list[Column], slices: int, name: str) -> DataFrame:
