@@ -48,7 +48,8 @@ def _line_records(docs: DataFrame, min_words: int, min_near_words: int) -> DataF
     def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         import xxhash
 
-        for b in batches:
+        # A few documents at a time: their lines take far more memory as Python objects.
+        for b in (b.slice(i, 500) for b in batches for i in range(0, b.num_rows, 500)):
             rows, hashes = [], []
             for doc, text in zip(b.column(0).to_pylist(), b.column(1)):
                 data = text.as_py().encode()

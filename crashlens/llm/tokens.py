@@ -16,8 +16,8 @@ from crashlens.llm.tables import read
 
 #: Text is encoded in runs of about this many characters.
 BATCH_CHARS = 1 << 20
-#: Distinct words remembered by one worker, about 200 MB.
-WORDS_KEPT = 1_200_000
+#: Distinct words remembered by one worker, about 110 MB.
+WORDS_KEPT = 600_000
 #: A blank after something else than white space.
 SAFE_CUT = re.compile(r"(?<=\S) ")
 
