@@ -4,7 +4,8 @@ The items are indexed, the corpus asks: every passage of every document is a
 query against a BM25 index over the items' word pairs, evaluated with
 block-max WAND. Scores are shares of what an item scores against itself, so
 one threshold suits short and long items. What passes it is verified by the
-overlap of five-word shingles, for the item's question and answer apart.
+overlap of five-word shingles: for question and answer apart where an item has
+both, else for the item as a whole.
 
 The items are dealt into blocks of bounded size and the corpus is read once
 for each, so no task ever holds an index that grows with the benchmark.
@@ -24,7 +25,6 @@ from pyspark.sql import functions as F
 from crashlens.llm.tables import read
 
 WORD = re.compile(r"\w+")
-SENTENCE = re.compile(r"(?<=[.!?。！？])\s+")
 #: Bytes of item text in one index block.
 BLOCK_BYTES = 8 << 20
 #: Postings that share one maximum.
@@ -35,12 +35,6 @@ def words(text: str) -> list[str]:
     return WORD.findall(text.lower())
 
 
-def question_and_answer(text: str) -> tuple[str, str]:
-    """An item without a separate answer is split before its last sentence."""
-    *question, last = SENTENCE.split(text.strip())
-    return (" ".join(question), last) if question else (last, "")
-
-
 def shingles(ws: list[str], size: int) -> set[tuple[str, ...]]:
     """Runs of ``size`` words; a shorter text is one run."""
     return {tuple(ws[i:i + size]) for i in range(max(1, len(ws) - size + 1))} if ws else set()
@@ -146,10 +140,11 @@ def find_leaks(docs: DataFrame, items: DataFrame, threshold: float = 0.7, overla
     question_overlap and answer_overlap (shares of their shingles found
     there, both at least ``overlap``).
 
-    ``items`` has item_id, and question and answer or text; without an
-    answer, the last sentence of text takes its place. Letter case and
-    punctuation do not count. NULL texts match nothing, nor do items of
-    fewer than two words. Repeated rows of ``docs`` give repeated pairs.
+    ``items`` has item_id, and question and answer or text. An item without
+    an answer is verified whole: question_overlap is that of all its words,
+    and answer_overlap is 1. Letter case and punctuation do not count. NULL
+    texts match nothing, nor do items of fewer than two words. Repeated rows
+    of ``docs`` give repeated pairs.
     """
     parted = {"question", "answer"} <= set(items.columns)
     items = items.select("item_id", *(("question", "answer") if parted else (F.col("text").alias("question"), F.lit(None).cast("string").alias("answer"))))
@@ -163,7 +158,7 @@ def find_leaks(docs: DataFrame, items: DataFrame, threshold: float = 0.7, overla
     for block in range(blocks):
         part = items.where(F.pmod(F.xxhash64("item_id"), F.lit(blocks)) == block).collect()
         index = spark.sparkContext.broadcast(Index(
-            (r.item_id, *((r.question, r.answer or "") if parted else question_and_answer(r.question))) for r in part))
+            (r.item_id, r.question, r.answer or "") for r in part))
 
         def ask(batches: Iterator[pa.RecordBatch], index=index) -> Iterator[pa.RecordBatch]:
             for b in batches:

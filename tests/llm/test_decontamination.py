@@ -32,6 +32,13 @@ def test_leaks(spark, documents):
     assert {r.doc_id for r in find_leaks(documents(texts), parted).collect()} == {0, 1, 8}
 
 
+def test_items_without_an_answer_are_verified_whole(spark, documents):
+    item = " ".join(f"word{i}" for i in range(40)) + ". Er."
+    texts = [item.replace("Er.", "Ed."), item.removesuffix(" Er."), " ".join(item.split()[:25])]
+    items = spark.createDataFrame([(7, item)], "item_id long, text string")
+    assert {r.doc_id for r in find_leaks(documents(texts), items).collect()} == {0, 1}
+
+
 def test_several_blocks_give_the_same_pairs(spark, documents, crowded, monkeypatch):
     texts = [f"{i} opens the gate of garden number {i} and counts {i * 7} trees behind wall {i * 3}" for i in range(40)]
     items = spark.createDataFrame(list(enumerate(texts)), "item_id long, text string")
