@@ -2,7 +2,9 @@ import random
 import re
 from collections import Counter
 
-from crashlens.llm.quality_rules import judge_documents
+from pyspark.sql import functions as F
+
+from crashlens.llm.quality_rules import judge_documents, line_passes
 
 PROSE = "The ferry left the harbour shortly before noon. Nobody on the quay waved, for the rain had begun.\n" \
         "By evening the island lay ahead, grey and low, and the lamps were lit along the pier."
@@ -40,6 +42,14 @@ def test_failed_lines_go_and_mostly_failed_documents_too(documents):
     assert not rows[3].kept and rows[3].clean_text is None
 
 
+def test_sentences_may_end_in_any_marks(spark):
+    clean = ["Over the whole year the price of bread rose by 12%.", "Did the ferry leave without them, really?!", "From the quay the harbour master kept shouting: Stop!!",
+             "नाव दोपहर से पहले बंदरगाह से निकल गई।", "船は正午前に港を出た。」", "هل غادرت السفينة الميناء؟", "Le bateau est-il parti ?", "And then they waited..."]
+    junk = ["ferry!! harbour!! island!!", "ferry%%% harbour%%% island%%%.", "Weather and sport", "Read more|"]
+    rows = spark.createDataFrame([(t,) for t in clean + junk], "line string")
+    assert [r.line for r in rows.where(line_passes(F.col("line"))).collect()] == clean
+
+
 def test_no_rows_and_columns_of_the_same_name(documents, crowded):
     assert judge_documents(documents([])).count() == 0
     row = judge_documents(crowded([PROSE])).first()
