@@ -13,7 +13,7 @@ import hashlib
 import re
 import secrets
 from collections.abc import Iterator
-from datetime import date
+from datetime import date, datetime
 from math import isqrt, prod
 
 import pyarrow as pa
@@ -24,6 +24,8 @@ from crashlens.llm.tables import read
 
 ROUNDS = 8
 ALPHABETS = ("0123456789", "abcdefghijklmnopqrstuvwxyz", "ABCDEFGHIJKLMNOPQRSTUVWXYZ")
+#: Orders of day, month and year in which a date may be read, the likelier first.
+DATE_ORDERS = {"date": ["%Y%m%d"], "day_first": ["%d%m%Y", "%m%d%Y"]}
 FIRST_DAY, LAST_DAY = date(1900, 1, 1).toordinal(), date(2099, 12, 31).toordinal()
 
 EMAIL = re.compile(r"(?<![\w.+-])([\w.+-]++)(@[\w-]+(?:\.[\w-]+)+)", re.ASCII)
@@ -86,24 +88,51 @@ def _refill(shape: str, digits: str) -> str:
     return re.sub(r"\d", lambda _: next(fresh), shape, flags=re.ASCII)
 
 
-def _day(value: str, day_first: bool) -> int | None:
-    parts = [int(p) for p in re.findall(r"\d+", value)]
+def _day(digits: str, order: str) -> date | None:
     try:
-        day = date(*(reversed(parts) if day_first else parts)).toordinal()
+        day = datetime.strptime(digits, order).date()
     except ValueError:
         return None
-    return day if FIRST_DAY <= day <= LAST_DAY else None
+    return day if FIRST_DAY <= day.toordinal() <= LAST_DAY else None
+
+
+def card_end(value: str) -> int | None:
+    """Where the card number ends that ``value`` begins with. An expiry date
+    or a security code may follow it, so every group of digits may be the last.
+
+    The usual lengths come first (14 to 16 digits after a 3, else 16), then
+    longer and shorter ones: what follows a card does not change how it is read.
+    """
+    usual, found = 14 if value[0] == "3" else 16, []
+    for m in re.finditer(r"\d+", value, re.ASCII):
+        digits = re.sub(r"\D", "", value[:m.end()])
+        if len(digits) >= 13 and check_digit(digits[:-1]) == digits[-1]:
+            found.append((len(digits) < usual, len(digits), m.end()))
+    return min(found)[2] if found else None
+
+
+def _card(value: str, key: bytes, back: bool) -> str | None:
+    """The pseudonym of the card number that ``value`` begins with."""
+    end = card_end(value)
+    if end is None:
+        return None
+    new = pseudonym("card", value[:end], key, back)
+    while card_end(new + value[end:]) != end:  # going on until it is read alike keeps it reversible
+        new = pseudonym("card", new, key, back)
+    return new
 
 
 def pseudonym(kind: str, value: str, key: bytes, back: bool = False) -> str | None:
     """The pseudonym of ``value``, or None if it is no valid value of its kind."""
     digits = re.sub(r"\D", "", value)
     if kind in ("date", "day_first"):
-        day = _day(value, kind == "day_first")
+        day, order = next(((d, o) for o in DATE_ORDERS[kind] if (d := _day(digits, o))), (None, ""))
         if day is None:
             return None
-        moved = date.fromordinal(FIRST_DAY + permute(day - FIRST_DAY, LAST_DAY - FIRST_DAY + 1, key, "date", back))
-        return _refill(value, moved.strftime("%d%m%Y") if kind == "day_first" else moved.isoformat().replace("-", ""))
+        late, moved = day.day > 12, None
+        while moved is None or (moved.day > 12) != late:  # days that could be months stay so, and the order is read alike
+            moved = date.fromordinal(FIRST_DAY + permute((moved or day).toordinal() - FIRST_DAY, LAST_DAY - FIRST_DAY + 1, key, "date", back))
+        return _refill(value, moved.strftime(order))
     if kind == "ip":
         parts = [int(p) for p in value.split(".")]
         if max(parts) > 255:
@@ -132,20 +161,18 @@ def pseudonym(kind: str, value: str, key: bytes, back: bool = False) -> str | No
 
 def replace_values(text: str, key: bytes, back: bool = False) -> tuple[str, int]:
     """``text`` with pseudonyms in place of its personal values, and their number."""
-    found = 0
-
-    def value(m: re.Match) -> str:
-        nonlocal found
-        new = pseudonym(m.lastgroup, m[0], key, back)
-        found += new is not None
-        return m[0] if new is None else new
-
+    found, at, parts = 0, 0, []
     def address(m: re.Match) -> str:
         nonlocal found
         found += 1
         return permute_characters(m[1], key, "email", back) + m[2]
 
-    text = VALUE.sub(value, text)
+    while m := VALUE.search(text, at):
+        new = _card(m[0], key, back) if m.lastgroup == "card" else pseudonym(m.lastgroup, m[0], key, back)
+        found += new is not None
+        parts += [text[at:m.start()], m[0] if new is None else new]
+        at = m.start() + len(new) if new and m.lastgroup == "card" else m.end()  # a card may end before the match does
+    text = "".join(parts) + text[at:]
     return (EMAIL.sub(address, text) if "@" in text else text), found
 
 

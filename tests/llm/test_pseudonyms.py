@@ -27,6 +27,20 @@ def test_format_stays_and_the_key_reverses(value):
     assert replace_values(value, b"another key")[0] not in new
 
 
+# Made-up card numbers and dates.
+@pytest.mark.parametrize("text, values", [
+    ("4111 1111 1111 1111 12/27", ["4111 1111 1111 1111"]), ("4111111111111111 123", ["4111111111111111"]),
+    ("3782 822463 10005 1234", ["3782 822463 10005"]), ("3056 930902 5904 123", ["3056 930902 5904"]),
+    ("4111-1111-1111-1111 12/25/2023", ["4111-1111-1111-1111", "12/25/2023"]), ("12/25/2023", ["12/25/2023"])])
+def test_cards_with_digits_after_them_and_month_first_dates(text, values):
+    for key in (bytes([i]) for i in range(60)):
+        new, n = replace_values(text, key)
+        assert n == len(values) and not any(v in new for v in values)
+        assert replace_values(new, key, back=True) == (text, n)
+    day = replace_values("2023-12-25", KEY)[0]
+    assert replace_values("12/25/2023", KEY)[0] == f"{day[5:7]}/{day[8:]}/{day[:4]}"
+
+
 def test_only_valid_values_change():
     text = "4111111111111112 2023-02-30 300.1.2.3 000-12-3456 version 4.0 year 2024 id12345678901234 AB-2024-01-01"
     assert replace_values(text, KEY) == (text, 0)
