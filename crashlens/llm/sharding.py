@@ -2,8 +2,10 @@
 
 Rows are shuffled within their source by a seeded hash and ranked there; the
 rank as a fraction of the source's size spreads every source evenly over the
-interval from 0 to 1. Rows in the order of that fraction are cut into shards
-of equal row counts, so each shard takes its proportion of every source.
+interval from 0 to 1. Each source starts at an offset of its own, so that the
+few rows of many small sources do not all meet in the same place. Rows in the
+order of that fraction are cut into shards of equal row counts, so each shard
+takes its proportion of every source.
 
 Both rankings work in slices of the interval. A slice holds about
 ``SLICE_ROWS`` rows however large a source is; ranks continue from slice to
@@ -45,14 +47,14 @@ def interleave(docs: DataFrame, shards: int, seed: int = 0, key: str = "doc_id",
     checkpoint folder once: pass references to long texts, not the texts.
     """
     shared_root(docs.sparkSession)
-    draw = F.shiftrightunsigned(F.xxhash64(F.lit(seed), F.col(key)), 11) / float(1 << 53)
+    drawn = lambda c: F.shiftrightunsigned(F.xxhash64(F.lit(seed), F.col(c)), 11) / float(1 << 53)
     rows = docs.select(F.struct("*").alias("row"), F.coalesce(F.concat(F.lit("="), F.col(source).cast("string")), F.lit("")).alias("_source"),
-                       F.col(key).alias("_key"), draw.alias("_draw"))
+                       F.col(key).alias("_key"), drawn(key).alias("_draw"))
     total = docs.count()
     slices = 1 + total // SLICE_ROWS
     ranked = _ranked(rows, ["_source"], F.col("_draw"), [F.col("_draw"), F.col("_key")], slices, "_rank")
     sizes = rows.groupBy("_source").agg(F.count(F.lit(1)).alias("_size"))
-    spread = ranked.join(sizes, "_source").withColumn("_part", (F.col("_rank") + 0.5) / F.col("_size")).checkpoint()
+    spread = ranked.join(sizes, "_source").withColumn("_part", (F.col("_rank") + drawn("_source")) / F.col("_size")).checkpoint()
     placed = _ranked(spread.withColumn("_all", F.lit(0)), ["_all"], F.col("_part"),
                      [F.col(c) for c in ("_part", "_source", "_key", "_rank")], slices, "_place")
     shard = F.expr(f"_place * {shards}L div {max(total, 1)}L")

@@ -25,6 +25,13 @@ def test_every_shard_matches_the_mixture(documents, monkeypatch):
     assert not place(sharding.interleave(docs, 9, seed=2).toPandas()).equals(place(rows))
 
 
+def test_many_small_sources_spread_over_all_shards(documents):
+    small = documents([(i, "x") for i in range(300)]).withColumn("source", F.concat(F.lit("site"), "doc_id"))
+    rows = sharding.interleave(small.union(documents([(i, "x") for i in range(300, 900)], source="big")), 9).toPandas()
+    big = rows[rows["source"] == "big"].groupby("shard").size().reindex(range(9), fill_value=0)
+    assert 50 <= big.min() and big.max() <= 83
+
+
 def test_few_repeated_and_no_rows(documents, crowded):
     rows = sharding.interleave(documents([(1, "a"), (1, "a"), (None, None)]), 5).toPandas()
     assert len(rows) == 3 and rows["shard"].nunique() == 3 and set(rows["slot"]) == {0}
