@@ -1,7 +1,7 @@
 """Removing lines that repeat an earlier line of the corpus, word for word or
-within one edited word.
+within a few edited words: one, or one in every ``WORDS_PER_EDIT``.
 
-Near repeats are found by their deletion neighbourhood: a line stands for
+Repeats within one edit are found by their deletion neighbourhood: a line stands for
 itself and for every text that one deleted word leaves. Two lines within one
 edit share such a variant, so equal variant hashes bring them together, and
 the words are compared before a line is dropped.
@@ -9,11 +9,19 @@ the words are compared before a line is dropped.
 A line can only be near another if the two agree on their first or on their
 last few words, so only lines that share one of these ends with another line
 are expanded into variants.
+
+Long lines may differ in more words. Between so few edits some run of
+``SEED_WORDS + SEED_WINDOW - 1`` words is left as it was, and the smallest hash
+among the word runs in it, a seed, is the same in both lines. Each line is
+first compared with the first line of each of its seeds, which settles large
+groups of near copies; only what is left is compared with all earlier lines
+that share a seed in a fitting place.
 """
 
 from __future__ import annotations
 
 import zlib
+from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
@@ -27,6 +35,10 @@ from crashlens.llm.tables import read, with_new_columns, written
 
 #: Any odd number: variants are hashed as polynomials in it, modulo 2^64.
 BASE = 0x9E3779B97F4A7C15
+#: A line may differ from an earlier one in one word of so many (but always in one).
+WORDS_PER_EDIT = 16
+#: Two edits in 32 words leave a run of 10 words at least; more words leave no shorter one.
+SEED_WORDS, SEED_WINDOW = 5, 6
 #: What identifies a line of the corpus, in the order of lines. ``version``
 #: tells apart different texts under one document id.
 PLACE = ["doc_id", "version", "line_no"]
@@ -42,9 +54,30 @@ def ends(ws: list[bytes]) -> set[int]:
     return {xxhash.xxh64_intdigest(b" ".join(part), seed) - (1 << 63) for h in sizes for seed, part in enumerate((ws[:h], ws[-h:]))}
 
 
+def edits_allowed(n_words: int) -> int:
+    return max(1, n_words // WORDS_PER_EDIT)
+
+
+def seeds(ws: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes and places of the seeds of a line; none if no line that it is
+    near to may differ in two words."""
+    import xxhash
+
+    if len(ws) < 2 * WORDS_PER_EDIT - 2:
+        return np.empty(0, np.int64), np.empty(0, np.int64)
+    h = np.array([xxhash.xxh64_intdigest(w) for w in ws], dtype=np.uint64)
+    runs = np.zeros(len(h) - SEED_WORDS + 1, dtype=np.uint64)
+    for i in range(SEED_WORDS):
+        runs = runs * np.uint64(BASE) + h[i:i + len(runs)]
+    windows = np.lib.stride_tricks.sliding_window_view(runs, SEED_WINDOW)
+    at = np.unique(windows.argmin(axis=1) + np.arange(len(windows)))
+    return runs[at].view(np.int64), at
+
+
 def _line_records(docs: DataFrame, min_words: int, min_near_words: int) -> DataFrame:
     """Every line of at least ``min_words`` words as its place, a 128-bit hash
-    of its words, and its ends if it is long enough for near repeats."""
+    of its words, and its ends and seeds if it is long enough for near repeats
+    or one word shorter."""
     def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         import xxhash
 
@@ -57,7 +90,7 @@ def _line_records(docs: DataFrame, min_words: int, min_near_words: int) -> DataF
                 for n, line in enumerate(data.split(b"\n")):
                     ws = line.split()
                     if len(ws) >= min_words:
-                        rows.append((doc, version, n, list(ends(ws)) if len(ws) >= min_near_words else None))
+                        rows.append((doc, version, n, [*ends(ws), *set(seeds(ws)[0].tolist())] if len(ws) >= min_near_words - 1 else None))
                         hashes.append(xxhash.xxh3_128_digest(b" ".join(ws)))
             doc, version, n, near = zip(*rows) if rows else ((),) * 4
             h = np.frombuffer(b"".join(hashes), dtype=np.int64)
@@ -106,6 +139,29 @@ def within_one_word(a: str, b: str) -> bool:
     return x[same + 1:] == y[same + 1:] or x[same + 1:] == y[same:] or x[same:] == y[same + 1:]
 
 
+def near(earlier: str, line: str) -> bool:
+    """Whether no more edited words separate ``line`` from an earlier one than its length allows."""
+    if within_one_word(earlier, line):
+        return True
+    x, y = earlier.split(" "), line.split(" ")
+    n, m, most = len(x), len(y), edits_allowed(len(y))
+    if most == 1 or abs(n - m) > most or max((Counter(x) - Counter(y)).total(), (Counter(y) - Counter(x)).total()) > most:
+        return False
+    # How far into x so many edits reach, for each distance between the places in y and x.
+    reach, none = {0: 0}, -n - m
+    for edits in range(most + 1):
+        for d, i in reach.items():
+            while i < n and i + d < m and x[i] == y[i + d]:
+                i += 1
+            reach[d] = i
+        if reach.get(m - n, none) >= n:
+            return True
+        further = {d: min(n, m - d, max(reach.get(d, none) + 1, reach.get(d - 1, none), reach.get(d + 1, none) + 1))
+                   for d in range(-edits - 1, edits + 2)}
+        reach = {d: i for d, i in further.items() if i >= max(0, -d)}
+    return False
+
+
 def _lines_at(docs: DataFrame, places: DataFrame) -> DataFrame:
     """The lines at ``places``, with an id that rises in their order."""
     wanted = places.groupBy("doc_id", "version").agg(F.collect_list("line_no").alias("wanted"))
@@ -123,8 +179,41 @@ def _lines_at(docs: DataFrame, places: DataFrame) -> DataFrame:
     return written(lines.orderBy(*PLACE).withColumn("id", F.monotonically_increasing_id()))
 
 
-def _near_repeats(distinct: DataFrame, docs: DataFrame) -> DataFrame:
-    """The places of distinct lines that have an earlier line within one edit."""
+def _near_pairs(pairs: DataFrame, lines: DataFrame, min_near_words: int) -> DataFrame:
+    """The ids of lines that are near the ``earlier`` line of one of their pairs."""
+    alike = F.pandas_udf(lambda a, b: pd.Series([y.count(" ") >= min_near_words - 1 and near(x, y) for x, y in zip(a, b)], dtype=bool), "boolean")
+    earlier = lines.select(F.col("id").alias("earlier"), F.col("line").alias("earlier_line"))
+    return written(pairs.join(lines.select("id", "line"), "id").join(earlier, "earlier").where(alike("earlier_line", "line")).select("id").distinct())
+
+
+def _near_long_lines(lines: DataFrame, settled: DataFrame, min_near_words: int) -> DataFrame:
+    """The ids of lines, other than the ``settled``, that differ from an
+    earlier line in no more words than their length allows."""
+    def sow(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for f in frames:
+            for i in range(0, len(f), 256):
+                split = [t.encode().split(b" ") for t in f["line"].iloc[i:i + 256]]
+                made = [seeds(ws) for ws in split]
+                sizes = [len(at) for _, at in made]
+                yield pd.DataFrame({
+                    "id": np.repeat(f["id"].iloc[i:i + 256].to_numpy(), sizes), "seed": np.concatenate([h for h, _ in made]),
+                    "before": np.concatenate([at for _, at in made]), "n": np.repeat([len(ws) for ws in split], sizes)})
+
+    sown = lines.select("id", "line").mapInPandas(sow, "id long, seed long, before int, n int")
+    sown = written(sown.withColumn("after", F.col("n") - F.col("before")))
+    first = written(sown.groupBy("seed").agg(F.min(F.struct("id", "before", "after")).alias("e"), F.count(F.lit(1)).alias("rows")).where("rows > 1"))
+    # Words that one line has more of before or after the seed are edits.
+    fits = F.expr(f"e.id < id AND abs(e.before - before) + abs(e.after - after) <= greatest(1, n div {WORDS_PER_EDIT})")
+    pairs = lambda some, others: some.join(others, "seed").where(fits).select("id", F.col("e.id").alias("earlier")).distinct()
+    left = sown.join(settled, "id", "left_anti")
+    near_first = _near_pairs(pairs(left, first), lines, min_near_words)
+    left = written(left.join(near_first, "id", "left_anti").join(first.select("seed"), "seed", "left_semi"))
+    every = sown.select("seed", F.struct("id", "before", "after").alias("e"))
+    return near_first.union(_near_pairs(pairs(left, every), lines, min_near_words))
+
+
+def _near_repeats(distinct: DataFrame, docs: DataFrame, min_near_words: int) -> DataFrame:
+    """The places of distinct lines that are near an earlier line."""
     by_end = distinct.where("ends IS NOT NULL").select(*PLACE, F.explode("ends").alias("end"))
     shared = by_end.groupBy("end").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
     lines = _lines_at(docs, by_end.join(shared, "end", "left_semi").select(*PLACE).distinct())
@@ -148,9 +237,8 @@ def _near_repeats(distinct: DataFrame, docs: DataFrame) -> DataFrame:
     by_place = written(met.groupBy("variant", "deleted").agg(F.min("id").alias("changed")))
     pairs = met.join(by_place, ["variant", "deleted"]).select("id", F.explode(F.array(
         "changed", "shorter", F.when(F.col("deleted") == 0, F.col("longer")))).alias("earlier")).where("earlier < id").distinct()
-    alike = F.pandas_udf(lambda a, b: pd.Series([within_one_word(x, y) for x, y in zip(a, b)], dtype=bool), "boolean")
-    earlier = lines.select(F.col("id").alias("earlier"), F.col("line").alias("earlier_line"))
-    return pairs.join(lines, "id").join(earlier, "earlier").where(alike("line", "earlier_line")).select(*PLACE).distinct()
+    settled = _near_pairs(pairs, lines, min_near_words)
+    return lines.join(settled.union(_near_long_lines(lines, settled, min_near_words)), "id", "left_semi").select(*PLACE)
 
 
 def drop_repeated_lines(docs: DataFrame, min_words: int = 4, min_near_words: int = 10, key: str = "doc_id",
@@ -161,19 +249,21 @@ def drop_repeated_lines(docs: DataFrame, min_words: int = 4, min_near_words: int
     Lines come in the order of ``key``, then of their place in the text.
     White space within a line does not count. Lines under ``min_words`` words
     always stay; from ``min_near_words`` words on, a line also goes if one
-    inserted, deleted or changed word separates it from an earlier one,
-    whether or not that one stays. NULL text stays NULL; a text may end up
+    inserted, deleted or changed word separates it from an earlier one, or up
+    to one for every ``WORDS_PER_EDIT`` of its words, whether or not that one
+    stays. NULL text stays NULL; a text may end up
     empty. Rows repeated exactly count as one document and stay alike. NULL
     keys come first. Other columns are kept; n_dropped is replaced.
     """
     version = F.crc32(F.col(text).cast("binary"))
-    records = _line_records(docs.select(F.col(key).alias("doc_id"), F.col(text).alias("text")), min_words, max(4, min_near_words))
+    min_near_words = max(4, min_near_words)
+    records = _line_records(docs.select(F.col(key).alias("doc_id"), F.col(text).alias("text")), min(min_words, min_near_words - 1), min_near_words)
     first = F.min(F.struct(*PLACE, "ends")).alias("first")
     distinct = written(records.groupBy("h1", "h2").agg(first).select("first.*"))
     packed = docs.select(F.col(key).alias("doc_id"), version.alias("version"), pack(text).alias("packed"))
     at = F.struct(*PLACE)
-    near = _near_repeats(distinct, packed).select(at.alias("at"))
-    kept = distinct.select(at.alias("at")).join(near, "at", "left_anti")
+    repeats = _near_repeats(distinct, packed, min_near_words).select(at.alias("at"))
+    kept = distinct.select(at.alias("at")).join(repeats, "at", "left_anti")
     by_document = kept.groupBy("at.doc_id", "at.version").agg(F.collect_list("at.line_no").alias("kept"))
 
     @F.pandas_udf("text string, n_dropped long")

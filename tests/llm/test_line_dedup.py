@@ -1,6 +1,6 @@
 import random
 
-from crashlens.llm.line_dedup import drop_repeated_lines, within_one_word
+from crashlens.llm.line_dedup import drop_repeated_lines, edits_allowed, near, within_one_word
 
 
 def expected(texts, min_words=4, min_near_words=10):
@@ -10,7 +10,7 @@ def expected(texts, min_words=4, min_near_words=10):
             if len(line.split()) >= min_words:
                 first.setdefault(tuple(line.split()), (i, n))
     near = {at for ws, at in first.items() if len(ws) >= min_near_words and any(
-        other < at and len(vs) >= min_near_words and within_one_word(" ".join(vs), " ".join(ws)) for vs, other in first.items())}
+        other < at and abs(len(vs) - len(ws)) <= edits_allowed(len(ws)) and distance(vs, ws) <= edits_allowed(len(ws)) for vs, other in first.items())}
     keep = lambda i, n, line: len(line.split()) < min_words or (first[tuple(line.split())] == (i, n) and (i, n) not in near)
     return [None if t is None else "\n".join(x for n, x in enumerate(t.split("\n")) if keep(i, n, x)) for i, t in enumerate(texts)]
 
@@ -31,13 +31,31 @@ def test_within_one_word_is_an_edit_distance():
         assert within_one_word(" ".join(a), " ".join(b)) == (distance(a, b) <= 1)
 
 
+def test_near_is_an_edit_distance_that_grows_with_the_line():
+    rng = random.Random(4)
+    for _ in range(1500):
+        a = rng.choices("abcd", k=rng.randint(28, 70))
+        b = list(a)
+        for _ in range(rng.randint(0, 6)):
+            at = rng.randrange(len(b))
+            b[at:at + rng.choice([0, 1])] = rng.choices("abcd", k=rng.choice([0, 1]))
+        assert near(" ".join(a), " ".join(b)) == (distance(a, b) <= edits_allowed(len(b)))
+
+
+def test_long_lines_with_a_few_changes_and_a_shorter_first_line(documents):
+    ws = [f"w{i}" for i in range(60)]
+    changed = [w + "x" * (i in (5, 30, 50)) for i, w in enumerate(ws)]
+    rows = drop_repeated_lines(documents([" ".join(t) for t in (ws, changed, ws[20:29], ws[20:30])])).collect()
+    assert {r.doc_id for r in rows if r.n_dropped} == {1, 3}
+
+
 def test_matches_comparing_all_lines(documents):
     rng = random.Random(7)
-    base = [[rng.choice("abcdefgh") * rng.randint(1, 2) for _ in range(n)] for n in (3, 4, 9, 10, 11, 15, 16, 17, 31, 32, 33)]
+    base = [[rng.choice("abcdefgh") * rng.randint(1, 2) for _ in range(n)] for n in (3, 4, 9, 10, 11, 15, 16, 17, 31, 32, 33, 50, 64)]
 
     def line():
         ws = list(rng.choice(base))
-        for _ in range(rng.choice([0, 0, 1, 1, 2])):
+        for _ in range(rng.choice([0, 0, 1, 1, 2, 3, 4])):
             at = rng.randrange(len(ws))
             ws[at:at + rng.choice([0, 1])] = rng.choices("abxy", k=rng.choice([0, 1]))
         return rng.choice([" ", "  "]).join(ws)
