@@ -98,14 +98,14 @@ def token_pieces(docs: DataFrame, model: str | bytes, length: int, end_id: int =
     names = ["doc_id", "piece", "start", "length", "ids_crc32"]
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode, end = encoder(model).encode, end_id.to_bytes(4, "little")
+        encode, end = encoder(model).encode, np.array([end_id], dtype="<u4")
         for b in batches:
             rows = []
-            for doc, t in zip(b.column(0).to_pylist(), b.column(1)):
-                ids = encode(t.as_py()) + end
-                total = len(ids) // 4
+            for doc, ids in zip(b.column(0).to_pylist(), encode(t.as_py() for t in b.column(1))):
+                ids = np.concatenate([ids, end])
+                total = len(ids)
                 cuts = [0, *range(total % length or length, total, length), total]
-                rows += [(doc, n, s, e - s, zlib.crc32(ids[4 * s:4 * e])) for n, (s, e) in enumerate(zip(cuts, cuts[1:]))]
+                rows += [(doc, n, s, e - s, zlib.crc32(ids[s:e])) for n, (s, e) in enumerate(zip(cuts, cuts[1:]))]
             columns = list(zip(*rows)) or [()] * len(names)
             yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(columns, (
                 b.schema.field(0), *(pa.field(n, pa.int32() if n == "piece" else pa.int64()) for n in names[1:])))], names)
