@@ -115,12 +115,12 @@ def encoder(model: str | bytes, plain: bool = False) -> Encoder:
     return Encoder(model, plain)
 
 
-def load_model(path: str | None = None) -> str | bytes:
+def load_model(path: str | None = None, name: str = "byte_bpe_50k.json") -> str | bytes:
     """The tokenizer at ``path``: JSON text of a tokenizers file, or the
     bytes of a sentencepiece ``.model``. It is read once, by the driver, and
-    travels to the workers with the function that uses it. By default
-    ``byte_bpe_50k.json`` in the folder that TOKENIZER_DIR names."""
-    path = path or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    travels to the workers with the function that uses it. By default the
+    file ``name`` in the folder that TOKENIZER_DIR names."""
+    path = path or os.path.join(os.environ["TOKENIZER_DIR"], name)
     with open(path, "rb") as f:
         data = f.read()
     return data if path.endswith(".model") else data.decode()
