@@ -23,8 +23,6 @@ from pyspark.sql import functions as F
 from crashlens.llm.tables import read
 from crashlens.llm.tokens import encoder, load_model
 
-#: Sequences that are filled side by side.
-SEQUENCES_AT_ONCE = 1024
 #: The length at which attention costs as much as everything else: six times the width of the model.
 EVEN_AT = 12_288
 
@@ -60,14 +58,14 @@ def place(spans: list[tuple[int, int, int]], room: list[int], even_at: float = E
 
 
 def pack_evenly(docs: DataFrame, model: str | bytes, length: int = 1024, even_at: float = EVEN_AT, end_id: int = 0,
-                key: str = "doc_id", text: str = "text") -> DataFrame:
+                at_once: int = 1024, key: str = "doc_id", text: str = "text") -> DataFrame:
     """All texts of ``docs`` as pieces of training sequences: ``key``, start
     (the document's ids before it), length, ids (binary: little-endian 32-bit
     integers), doc_tokens, sequence_id and offset (its place in the sequence).
 
     Every text (NULL: empty) is closed with ``end_id``. Sequences hold
-    ``length`` tokens exactly. What a task has left in the end fills a few
-    shorter ones, whose lengths are powers of two, so nothing is padded.
+    ``length`` tokens exactly, and ``at_once`` of them are filled side by
+    side. What a task has left in the end fills a few shorter ones, whose lengths are powers of two, so nothing is padded.
     Documents longer than ``length`` fill sequences of their own with all but
     their rest. Other documents are cut where no sequence has room for them
     whole. Repeated rows are packed once each; other columns are not carried.
@@ -97,8 +95,8 @@ def pack_evenly(docs: DataFrame, model: str | bytes, length: int = 1024, even_at
                 held[number] = name, np.concatenate([ids, end])
                 total = len(ids) + 1
                 whole = total // length
-                for n in range(0, whole, SEQUENCES_AT_ONCE):
-                    some = range(n, min(whole, n + SEQUENCES_AT_ONCE))
+                for n in range(0, whole, at_once):
+                    some = range(n, min(whole, n + at_once))
                     yield batch([(number, i * length, length, i - n) for i in some], sequence)
                     sequence += len(some)
                 if total % length:
@@ -107,11 +105,11 @@ def pack_evenly(docs: DataFrame, model: str | bytes, length: int = 1024, even_at
                 else:
                     del held[number]
                 number += 1
-                if waiting >= SEQUENCES_AT_ONCE * length:
-                    pieces, spans = place(spans, [length] * SEQUENCES_AT_ONCE, even_at)
+                if waiting >= at_once * length:
+                    pieces, spans = place(spans, [length] * at_once, even_at)
                     yield batch(pieces, sequence)
-                    sequence += SEQUENCES_AT_ONCE
-                    waiting -= SEQUENCES_AT_ONCE * length
+                    sequence += at_once
+                    waiting -= at_once * length
                     held = {doc: held[doc] for doc, _, _ in spans}
         if spans:
             rest = waiting % length

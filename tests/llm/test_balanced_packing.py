@@ -2,6 +2,7 @@ import os
 import random
 
 import numpy as np
+import pytest
 from tokenizers import Tokenizer
 
 from crashlens.llm.balanced_packing import pack_evenly, place
@@ -34,11 +35,12 @@ def test_placement_matches_a_plain_search():
         assert pieces == expected and sorted(left) == sorted(waiting)
 
 
-def test_every_id_once_and_no_padding(documents):
+@pytest.mark.parametrize("at_once", [3, 1024])
+def test_every_id_once_and_no_padding(documents, at_once):
     rng = random.Random(6)
     texts = [None, "", "same text", "same text", "long " * 700] + [" ".join(rng.choices(["ferry", "harbour", "42"], k=rng.randint(1, 90))) for _ in range(60)]
     encode = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")).encode
-    packed = pack_evenly(documents(texts), load_model(), length=64).toPandas()
+    packed = pack_evenly(documents(texts), load_model(), length=64, at_once=at_once).toPandas()
     for i, text in enumerate(texts):
         pieces = packed[packed["doc_id"] == i].sort_values("start")
         ids = [*encode(text or "", add_special_tokens=False).ids, 0]
