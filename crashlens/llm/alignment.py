@@ -45,33 +45,32 @@ def token_bytes(model: str | bytes) -> list[bytes]:
             for i, p in enumerate(map(pieces.id_to_piece, range(len(pieces))))]
 
 
-def groups(a_ends: list[int], b_ends: list[int]) -> Iterator[tuple[int, int, int, int]]:
-    """Slices of the two token lists between the places where tokens of both
-    end, from the tokens' cumulative ends: (a from, a to, b from, b to)."""
-    a_at, b_at = (dict(zip(ends, range(1, len(ends) + 1))) for ends in (a_ends, b_ends))
-    i = j = 0
-    for end in sorted(a_at.keys() & b_at.keys()):
-        k, m = a_at[end], b_at[end]
-        yield i, k, j, m
-        i, j = k, m
-
-
 def align(a: list[int], a_ends: list[int], b: list[int], b_ends: list[int]) -> tuple[list[str], list[int], list[int]]:
-    """The groups, written as ``a1,a2|b1``, and both ids of every link."""
-    written_groups, a_links, b_links = [], [], []
-    for i, k, j, m in groups(a_ends, b_ends):
+    """The groups of two token lists, written as ``a1,a2|b1``, and both ids of
+    every link. The lists are cut where the cumulative ends of both agree."""
+    a_at, b_at = dict(zip(a_ends, range(1, len(a) + 1))), dict(zip(b_ends, range(1, len(b) + 1)))
+    both = sorted(a_at.keys() & b_at.keys())
+    groups, a_links, b_links = [], [], []
+    i = j = 0
+    for k, m in zip(map(a_at.__getitem__, both), map(b_at.__getitem__, both)):
         if k - i == 1 == m - j:
-            written_groups.append(f"{a[i]}|{b[j]}")
-            a_links.append(a[i])
-            b_links.append(b[j])
-            continue
-        written_groups.append(f"{','.join(map(str, a[i:k]))}|{','.join(map(str, b[j:m]))}")
-        while i < k:
-            a_links.append(a[i])
-            b_links.append(b[j])
-            end = min(a_ends[i], b_ends[j])
-            i, j = i + (a_ends[i] == end), j + (b_ends[j] == end)
-    return written_groups, a_links, b_links
+            x, y = a[i], b[j]
+            groups.append(f"{x}|{y}")
+            a_links.append(x)
+            b_links.append(y)
+        else:
+            groups.append(f"{','.join(map(str, a[i:k]))}|{','.join(map(str, b[j:m]))}")
+            if k - i == 1 or m - j == 1:
+                a_links += a[i:k] * (m - j)
+                b_links += b[j:m] * (k - i)
+            else:
+                while i < k:
+                    a_links.append(a[i])
+                    b_links.append(b[j])
+                    end = min(a_ends[i], b_ends[j])
+                    i, j = i + (a_ends[i] == end), j + (b_ends[j] == end)
+        i, j = k, m
+    return groups, a_links, b_links
 
 
 def _packed(pairs: np.ndarray) -> bytes:
