@@ -10,12 +10,12 @@ A line can only be near another if the two agree on their first or on their
 last few words, so only lines that share one of these ends with another line
 are expanded into variants.
 
-Long lines may differ in more words. Between so few edits some run of
-``SEED_WORDS + SEED_WINDOW - 1`` words is left as it was, and the smallest hash
-among the word runs in it, a seed, is the same in both lines. Each line is
-first compared with the first line of each of its seeds, which settles large
-groups of near copies; only what is left is compared with all earlier lines
-that share a seed in a fitting place.
+Long lines may differ in more words. About half of all runs of ``SEED_WORDS``
+words that near lines hold are in both, so their ``SEEDS`` smallest hashes have
+one in common in over 99 of 100 cases, whatever the length. Each line is first
+compared with the first line of each of its seeds, which settles large groups
+of near copies; only what is left is compared with all earlier lines that
+share a seed in a fitting place.
 """
 
 from __future__ import annotations
@@ -31,14 +31,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType
 
-from crashlens.llm.tables import read, with_new_columns, written
+from crashlens.llm.tables import discard, read, with_new_columns, written
 
 #: Any odd number: variants are hashed as polynomials in it, modulo 2^64.
 BASE = 0x9E3779B97F4A7C15
 #: A line may differ from an earlier one in one word of so many (but always in one).
 WORDS_PER_EDIT = 16
-#: Two edits in 32 words leave a run of 10 words at least; more words leave no shorter one.
-SEED_WORDS, SEED_WINDOW = 5, 6
+SEED_WORDS, SEEDS = 5, 8
 #: What identifies a line of the corpus, in the order of lines. ``version``
 #: tells apart different texts under one document id.
 PLACE = ["doc_id", "version", "line_no"]
@@ -69,9 +68,8 @@ def seeds(ws: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     runs = np.zeros(len(h) - SEED_WORDS + 1, dtype=np.uint64)
     for i in range(SEED_WORDS):
         runs = runs * np.uint64(BASE) + h[i:i + len(runs)]
-    windows = np.lib.stride_tricks.sliding_window_view(runs, SEED_WINDOW)
-    at = np.unique(windows.argmin(axis=1) + np.arange(len(windows)))
-    return runs[at].view(np.int64), at
+    least, at = np.unique(runs, return_index=True)
+    return least[:SEEDS].view(np.int64), at[:SEEDS]
 
 
 def _line_records(docs: DataFrame, min_words: int, min_near_words: int) -> DataFrame:
@@ -90,16 +88,16 @@ def _line_records(docs: DataFrame, min_words: int, min_near_words: int) -> DataF
                 for n, line in enumerate(data.split(b"\n")):
                     ws = line.split()
                     if len(ws) >= min_words:
-                        rows.append((doc, version, n, [*ends(ws), *set(seeds(ws)[0].tolist())] if len(ws) >= min_near_words - 1 else None))
+                        rows.append((doc, version, n, list(ends(ws)) if len(ws) >= min_near_words - 1 else None, seeds(ws)[0]))
                         hashes.append(xxhash.xxh3_128_digest(b" ".join(ws)))
-            doc, version, n, near = zip(*rows) if rows else ((),) * 4
+            doc, version, n, near, sown = zip(*rows) if rows else ((),) * 5
             h = np.frombuffer(b"".join(hashes), dtype=np.int64)
             yield pa.RecordBatch.from_arrays([
                 pa.array(doc, b.schema.field(0).type), pa.array(version, pa.int64()), pa.array(n, pa.int32()),
-                pa.array(h[::2]), pa.array(h[1::2]), pa.array(near, pa.list_(pa.int64()))], [*PLACE, "h1", "h2", "ends"])
+                pa.array(h[::2]), pa.array(h[1::2]), pa.array(near, pa.list_(pa.int64())), pa.array(sown, pa.list_(pa.int64()))], [*PLACE, "h1", "h2", "ends", "seeds"])
 
     kind = docs.schema["doc_id"].dataType.simpleString()
-    return docs.where("text IS NOT NULL").mapInArrow(split, f"doc_id {kind}, version long, line_no int, h1 long, h2 long, ends array<long>")
+    return docs.where("text IS NOT NULL").mapInArrow(split, f"doc_id {kind}, version long, line_no int, h1 long, h2 long, ends array<long>, seeds array<long>")
 
 
 @F.pandas_udf(BinaryType())
@@ -163,19 +161,20 @@ def near(earlier: str, line: str) -> bool:
 
 
 def _lines_at(docs: DataFrame, places: DataFrame) -> DataFrame:
-    """The lines at ``places``, with an id that rises in their order."""
-    wanted = places.groupBy("doc_id", "version").agg(F.collect_list("line_no").alias("wanted"))
+    """The lines at ``places``, with what else is known of them there and an
+    id that rises in their order."""
+    wanted = places.groupBy("doc_id", "version").agg(F.collect_list("line_no").alias("wanted"), F.collect_list("by_end").alias("by_end"))
     kind = docs.schema["doc_id"].dataType.simpleString()
 
     def pick(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for f in frames:
-            rows = [(doc, version, n, b" ".join(lines[n].encode().split()).decode()) for doc, version, lines, wanted in
-                    zip(f["doc_id"], f["version"], unpack(f["packed"]), f["wanted"]) for n in wanted]
-            yield pd.DataFrame(rows, columns=[*PLACE, "line"])
+            rows = [(doc, version, n, by_end, b" ".join(lines[n].encode().split()).decode()) for doc, version, lines, wanted, flags in
+                    zip(f["doc_id"], f["version"], unpack(f["packed"]), f["wanted"], f["by_end"]) for n, by_end in zip(wanted, flags)]
+            yield pd.DataFrame(rows, columns=[*PLACE, "by_end", "line"])
 
     same = F.col("d.doc_id").eqNullSafe(F.col("w.doc_id")) & (F.col("d.version") == F.col("w.version"))
-    found = docs.alias("d").join(wanted.alias("w"), same).select("d.doc_id", "d.version", "packed", "wanted")
-    lines = found.mapInPandas(pick, f"doc_id {kind}, version long, line_no int, line string").dropDuplicates(PLACE)
+    found = docs.alias("d").join(wanted.alias("w"), same).select("d.doc_id", "d.version", "packed", "wanted", "by_end")
+    lines = found.mapInPandas(pick, f"doc_id {kind}, version long, line_no int, by_end boolean, line string").dropDuplicates(PLACE)
     return written(lines.orderBy(*PLACE).withColumn("id", F.monotonically_increasing_id()))
 
 
@@ -209,14 +208,20 @@ def _near_long_lines(lines: DataFrame, settled: DataFrame, min_near_words: int)
     near_first = _near_pairs(pairs(left, first), lines, min_near_words)
     left = written(left.join(near_first, "id", "left_anti").join(first.select("seed"), "seed", "left_semi"))
     every = sown.select("seed", F.struct("id", "before", "after").alias("e"))
-    return near_first.union(_near_pairs(pairs(left, every), lines, min_near_words))
+    near_any = _near_pairs(pairs(left, every), lines, min_near_words)
+    discard(sown, first, left)
+    return near_first.union(near_any)
 
 
 def _near_repeats(distinct: DataFrame, docs: DataFrame, min_near_words: int) -> DataFrame:
     """The places of distinct lines that are near an earlier line."""
-    by_end = distinct.where("ends IS NOT NULL").select(*PLACE, F.explode("ends").alias("end"))
-    shared = by_end.groupBy("end").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
-    lines = _lines_at(docs, by_end.join(shared, "end", "left_semi").select(*PLACE).distinct())
+    def sharing(column: str) -> DataFrame:
+        """The places of lines that have a hash in ``column`` in common with another one."""
+        hashes = distinct.select(*PLACE, F.explode(column).alias("hash"))
+        shared = hashes.groupBy("hash").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
+        return hashes.join(shared, "hash", "left_semi").select(*PLACE, F.lit(column == "ends").alias("by_end"))
+
+    lines = _lines_at(docs, sharing("ends").union(sharing("seeds")).groupBy(*PLACE).agg(F.max("by_end").alias("by_end")))
 
     def expand(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for f in frames:
@@ -227,7 +232,7 @@ def _near_repeats(distinct: DataFrame, docs: DataFrame, min_near_words: int) ->
                     "id": np.repeat(f["id"].iloc[i:i + 256].to_numpy(), sizes), "variant": np.concatenate(made),
                     "deleted": np.concatenate([np.arange(n, dtype=np.int32) for n in sizes])})
 
-    made = lines.select("id", "line").mapInPandas(expand, "id long, variant long, deleted int")
+    made = lines.where("by_end").select("id", "line").mapInPandas(expand, "id long, variant long, deleted int")
     # Lines that lose the same word place to the same variant differ in that word;
     # a line that is itself the variant lacks a word the others have.
     # The summaries are stored, so that the joins deal both sides anew and can split a crowded variant.
@@ -238,7 +243,10 @@ def _near_repeats(distinct: DataFrame, docs: DataFrame, min_near_words: int) ->
     pairs = met.join(by_place, ["variant", "deleted"]).select("id", F.explode(F.array(
         "changed", "shorter", F.when(F.col("deleted") == 0, F.col("longer")))).alias("earlier")).where("earlier < id").distinct()
     settled = _near_pairs(pairs, lines, min_near_words)
-    return lines.join(settled.union(_near_long_lines(lines, settled, min_near_words)), "id", "left_semi").select(*PLACE)
+    discard(by_variant, met, by_place)
+    repeats = written(lines.join(settled.union(_near_long_lines(lines, settled, min_near_words)), "id", "left_semi").select(*PLACE))
+    discard(lines)
+    return repeats
 
 
 def drop_repeated_lines(docs: DataFrame, min_words: int = 4, min_near_words: int = 10, key: str = "doc_id",
@@ -258,7 +266,7 @@ def drop_repeated_lines(docs: DataFrame, min_words: int = 4, min_near_words: int
     version = F.crc32(F.col(text).cast("binary"))
     min_near_words = max(4, min_near_words)
     records = _line_records(docs.select(F.col(key).alias("doc_id"), F.col(text).alias("text")), min(min_words, min_near_words - 1), min_near_words)
-    first = F.min(F.struct(*PLACE, "ends")).alias("first")
+    first = F.min(F.struct(*PLACE, "ends", "seeds")).alias("first")
     distinct = written(records.groupBy("h1", "h2").agg(first).select("first.*"))
     packed = docs.select(F.col(key).alias("doc_id"), version.alias("version"), pack(text).alias("packed"))
     at = F.struct(*PLACE)

@@ -1,6 +1,6 @@
 import random
 
-from crashlens.llm.line_dedup import drop_repeated_lines, edits_allowed, near, within_one_word
+from crashlens.llm.line_dedup import drop_repeated_lines, edits_allowed, near, seeds, within_one_word
 
 
 def expected(texts, min_words=4, min_near_words=10):
@@ -42,6 +42,19 @@ def test_near_is_an_edit_distance_that_grows_with_the_line():
         assert near(" ".join(a), " ".join(b)) == (distance(a, b) <= edits_allowed(len(b)))
 
 
+def test_near_long_lines_share_a_seed():
+    rng = random.Random(8)
+    missed = 0
+    for _ in range(3000):
+        n = rng.choice([32, 47, 64, 200])
+        a = [str(rng.random()) for _ in range(n)]
+        b = list(a)
+        for at in rng.sample(range(n), edits_allowed(n)):
+            b[at] = "changed"
+        missed += not set(seeds([w.encode() for w in a])[0]) & set(seeds([w.encode() for w in b])[0])
+    assert missed <= 30
+
+
 def test_long_lines_with_a_few_changes_and_a_shorter_first_line(documents):
     ws = [f"w{i}" for i in range(60)]
     changed = [w + "x" * (i in (5, 30, 50)) for i, w in enumerate(ws)]
