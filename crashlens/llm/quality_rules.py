@@ -15,14 +15,16 @@ from crashlens.llm.tables import SPACE, let, read, with_new_columns, words
 #: Marks that end a sentence or introduce what follows: Latin, Greek, Armenian,
 #: Arabic, Syriac, Indic, Tibetan, Burmese, Ethiopic, Khmer, Mongolian, Chinese and Japanese.
 MARKS = ".!?…:;‼‽⁇⁈⁉\u037e։؛؞؟۔܀܁܂।॥෴།༎၊။።፧፨។៕᠃᠉。．！？：；｡"
-#: A sentence end: any marks after any character, then closing quotes or brackets.
-SENTENCE_END = rf"""(?:\S[\s\u00a0\u202f]?[{MARKS}]|[0-9]\))[\s\u00a0\u202f]?["'”’“‘»«›)\]」』）】》〉]*$"""
+#: A sentence end: any marks after any character, then closing quotes or brackets, then footnote marks.
+SENTENCE_END = rf"""(?:\S[\s\u00a0\u202f]?[{MARKS}]|[0-9]\))[\s\u00a0\u202f]?["'”’“‘»«›)\]」』）】》〉]*(?:\[[0-9a-z]{{1,3}}\])*$"""
 #: A mark repeated for effect. Dots may form an ellipsis.
 REPEATED_MARK = r"([!?！？])\1+|\.{5,}"
 #: Separators between the entries of menus and link lists.
 SEPARATORS = "|•·›»"
 #: Characters that count as symbols rather than text.
 SYMBOLS = "#*$%&|<>"
+#: Symbols that are part of a price, a percentage, a number or a name such as R&D.
+PLAIN_SYMBOLS = r"[$#](?=[0-9])|(?<=[0-9])[ \u00a0\u202f]?[$%]|(?<=\p{L} ?)&(?= ?\p{L})"
 #: Page furniture comes in short lines; a paragraph may well speak of cookies.
 BOILERPLATE_CHARS = 200
 #: Phrases of page furniture, in lower case.
@@ -43,17 +45,18 @@ def line_passes(line: Column, max_separators: int = 2, max_symbol_share: float =
                 boilerplate: tuple[str, ...] = BOILERPLATE) -> Column:
     """Whether a line reads as prose: it ends like a sentence, is no menu
     (more than ``max_separators`` separators), is not strewn with symbols
-    (more than one, and more than ``max_symbol_share`` per word) or repeated
+    (more than one, and more than ``max_symbol_share`` per word, those of
+    prices, percentages and names aside) or repeated
     marks (more than ``max_mark_share`` per word) and, if short, holds no
     boilerplate phrase. Blank lines pass, since they only separate
     paragraphs."""
     marked = line.rlike(f"[{SYMBOLS}{SEPARATORS}]")  # most lines hold none of either
     menu = _count(line, SEPARATORS) > max_separators
     n_words = _count(line, " ") + 1
-    strewn = _count(line, SYMBOLS) > F.greatest(F.lit(1), max_symbol_share * n_words)
+    strewn = _count(F.regexp_replace(line, PLAIN_SYMBOLS, ""), SYMBOLS) > F.greatest(F.lit(1), max_symbol_share * n_words)
     shouted = line.rlike(REPEATED_MARK) & (F.regexp_count(line, F.lit(REPEATED_MARK)) > max_mark_share * n_words)
     phrase = F.lower(line).rlike("|".join(boilerplate)) if boilerplate else F.lit(False)
-    prose = F.substring(F.rtrim(line), -8, 8).rlike(SENTENCE_END) & ~(marked & (menu | strewn)) & ~shouted & ~((F.length(line) < BOILERPLATE_CHARS) & phrase)
+    prose = F.substring(F.rtrim(line), -24, 24).rlike(SENTENCE_END) & ~(marked & (menu | strewn)) & ~shouted & ~((F.length(line) < BOILERPLATE_CHARS) & phrase)
     return prose | (F.rtrim(line) == "")
 
 

@@ -44,8 +44,10 @@ def test_failed_lines_go_and_mostly_failed_documents_too(documents):
 
 def test_sentences_may_end_in_any_marks(spark):
     clean = ["Over the whole year the price of bread rose by 12%.", "Did the ferry leave without them, really?!", "From the quay the harbour master kept shouting: Stop!!",
-             "नाव दोपहर से पहले बंदरगाह से निकल गई।", "船は正午前に港を出た。」", "هل غادرت السفينة الميناء؟", "Le bateau est-il parti ?", "And then they waited..."]
-    junk = ["ferry!! harbour!! island!!", "ferry%%% harbour%%% island%%%.", "Weather and sport", "Read more|"]
+             "नाव दोपहर से पहले बंदरगाह से निकल गई।", "船は正午前に港を出た。」", "هل غادرت السفينة الميناء؟", "Le bateau est-il parti ?", "And then they waited...",
+             "Unemployment fell by 5% in May and by 7% in June.", "Tickets cost $5 for children and $7 for adults.", "The R&D team met the Q&A team.",
+             "Smith & Sons met Brown & Daughters.", "The bridge was opened in 1932.[12]", "It closed in 1980.[3][14]"]
+    junk = ["ferry!! harbour!! island!!", "ferry%%% harbour%%% island%%%.", "Weather and sport", "Read more|", "ferry&&& harbour&&& island&&&.", "Home & Garden [12]"]
     rows = spark.createDataFrame([(t,) for t in clean + junk], "line string")
     assert [r.line for r in rows.where(line_passes(F.col("line"))).collect()] == clean
 
