@@ -8,16 +8,19 @@ overlap of five-word shingles: for question and answer apart where an item has
 both, else for the item as a whole.
 
 The items are dealt into blocks of bounded size and the corpus is read once
-for each, so no task ever holds an index that grows with the benchmark.
+for each, so no task ever holds an index that grows with the benchmark. Word
+statistics are those of all items, so the blocks don't change what is found.
 """
 
 from __future__ import annotations
 
 import re
 from collections import Counter, defaultdict
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Mapping
 from math import log
+from typing import NamedTuple
 
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,8 +28,8 @@ from pyspark.sql import functions as F
 from crashlens.llm.tables import read
 
 WORD = re.compile(r"\w+")
-#: Bytes of item text in one index block.
-BLOCK_BYTES = 8 << 20
+#: Characters of item text in one index block.
+BLOCK_CHARS = 4 << 20
 #: Postings that share one maximum.
 POSTINGS = 32
 
@@ -40,20 +43,34 @@ def shingles(ws: list[str], size: int) -> set[tuple[str, ...]]:
     return {tuple(ws[i:i + size]) for i in range(max(1, len(ws) - size + 1))} if ws else set()
 
 
+class Statistics(NamedTuple):
+    """Counts over all items: their number, words on average and at most, and
+    the items that hold each word pair."""
+    items: int
+    mean: float
+    longest: int
+    found: Mapping[tuple[str, str], int]
+
+
+def statistics(texts: list[list[str]]) -> Statistics:
+    return Statistics(len(texts), sum(map(len, texts)) / max(1, len(texts)) or 1, max(map(len, texts), default=0),
+                      Counter(pair for t in texts for pair in set(zip(t, t[1:]))))
+
+
 class Index:
-    """BM25 over word pairs of (item id, question, answer) triples."""
+    """BM25 over word pairs of (item id, question, answer) triples. They may
+    be part of a larger set of items, whose ``known`` statistics then count."""
 
-    def __init__(self, items: Iterable[tuple[int, str, str]], k1: float = 1.2, b: float = 0.75) -> None:
+    def __init__(self, items: Iterable[tuple[int, str, str]], known: Statistics | None = None, k1: float = 1.2, b: float = 0.75) -> None:
         self.items = sorted(items, key=lambda x: x[0])
         texts = [words(f"{q} {a}") for _, q, a in self.items]
         counts = [Counter(zip(t, t[1:])) for t in texts]
-        found = Counter(pair for c in counts for pair in c)
-        mean = sum(map(len, texts)) / max(1, len(texts)) or 1
+        total, mean, longest, found = known or statistics(texts)
         #: Passages are twice the longest item and overlap by half, so each item fits into one.
-        self.step = max([2, *map(len, texts)])
+        self.step = max(2, longest)
         postings = defaultdict(list)
         for i, (t, c) in enumerate(zip(texts, counts)):
-            weight = {p: log(1 + (len(texts) - found[p] + 0.5) / (found[p] + 0.5)) * n * (k1 + 1)
+            weight = {p: log(1 + (total - found[p] + 0.5) / (found[p] + 0.5)) * n * (k1 + 1)
                       / (n + k1 * (1 - b + b * len(t) / mean)) for p, n in c.items()}
             whole = sum(weight.values())
             for p, w in weight.items():
@@ -133,6 +150,16 @@ class Index:
         return found
 
 
+def _item_pairs(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """The distinct word pairs of every item, and one row with its number of words."""
+    for f in frames:
+        rows = []
+        for block, question, answer in zip(f["block"], f["question"], f["answer"]):
+            ws = words(f"{question} {answer or ''}")
+            rows += [(block, None, None, len(ws)), *((block, *pair, None) for pair in set(zip(ws, ws[1:])))]
+        yield pd.DataFrame(rows, columns=["block", "first", "second", "n_words"]).astype({"n_words": "Int64"})
+
+
 def find_leaks(docs: DataFrame, items: DataFrame, threshold: float = 0.7, overlap: float = 0.8, shingle: int = 5,
                key: str = "doc_id", text: str = "text") -> DataFrame:
     """Each pair of a document and an item that it gives away: doc_id,
@@ -150,15 +177,21 @@ def find_leaks(docs: DataFrame, items: DataFrame, threshold: float = 0.7, overla
     items = items.select("item_id", *(("question", "answer") if parted else (F.col("text").alias("question"), F.lit(None).cast("string").alias("answer"))))
     items = items.where("item_id IS NOT NULL AND question IS NOT NULL")
     size = items.agg(F.sum(F.length("question") + F.coalesce(F.length("answer"), F.lit(0)))).first()[0] or 0
-    blocks = 1 + 4 * size // BLOCK_BYTES
+    blocks = 1 + size // BLOCK_CHARS
+    items = items.withColumn("block", F.pmod(F.xxhash64("item_id"), F.lit(blocks)))
+    pairs = items.mapInPandas(_item_pairs, "block long, first string, second string, n_words long")
+    total, mean, longest = pairs.where("n_words IS NOT NULL").agg(F.count(F.lit(1)), F.avg("n_words"), F.max("n_words")).first()
+    pairs = pairs.where("n_words IS NULL")
+    found_in = pairs.groupBy("first", "second").agg(F.count(F.lit(1)).alias("n"), F.collect_set("block").alias("blocks"))
     spark, found = docs.sparkSession, None
     rows = docs.where(F.col(text).isNotNull()).select(F.col(key).alias("doc_id"), F.col(text).alias("text"))
     kinds = f"doc_id {rows.schema['doc_id'].dataType.simpleString()}, item_id long, score double, question_overlap double, answer_overlap double"
     names = ["doc_id", "item_id", "score", "question_overlap", "answer_overlap"]
     for block in range(blocks):
-        part = items.where(F.pmod(F.xxhash64("item_id"), F.lit(blocks)) == block).collect()
+        known = found_in.where(F.array_contains("blocks", F.lit(block).cast("long"))).select("first", "second", "n").collect()
         index = spark.sparkContext.broadcast(Index(
-            (r.item_id, r.question, r.answer or "") for r in part))
+            ((r.item_id, r.question, r.answer or "") for r in items.where(F.col("block") == block).collect()),
+            Statistics(total, mean or 1, longest or 0, {(r.first, r.second): r.n for r in known})))
 
         def ask(batches: Iterator[pa.RecordBatch], index=index) -> Iterator[pa.RecordBatch]:
             for b in batches:

@@ -40,12 +40,15 @@ def test_items_without_an_answer_are_verified_whole(spark, documents):
 
 
 def test_several_blocks_give_the_same_pairs(spark, documents, crowded, monkeypatch):
+    rng = random.Random(9)
     texts = [f"{i} opens the gate of garden number {i} and counts {i * 7} trees behind wall {i * 3}" for i in range(40)]
     items = spark.createDataFrame(list(enumerate(texts)), "item_id long, text string")
-    whole = {(r.doc_id, r.item_id) for r in find_leaks(documents(texts), items).collect()}
-    monkeypatch.setattr(decontamination, "BLOCK_BYTES", 4000)
-    assert {(r.doc_id, r.item_id) for r in find_leaks(documents(texts), items).collect()} == whole
-    assert {(i, i) for i in range(40)} <= whole
+    changed = [" ".join("other" if rng.random() < 0.08 else w for w in t.split()) for t in texts]
+    pairs = lambda: sorted((*r[:2], *(round(x, 9) for x in r[2:])) for r in find_leaks(documents(texts + changed), items).collect())
+    whole = pairs()
+    monkeypatch.setattr(decontamination, "BLOCK_CHARS", 500)
+    assert pairs() == whole
+    assert {(i, i) for i in range(40)} <= {p[:2] for p in whole} and 40 < len({p[0] for p in whole}) < 80
     assert find_leaks(documents([]), items).count() == 0
     assert find_leaks(documents(texts), items.limit(0)).count() == 0
     assert find_leaks(crowded([ITEM]), items).count() == 0
