@@ -20,6 +20,7 @@ from crashlens.operators.counting import count_rows
 from crashlens.operators.crash_joins import per_crash_counts
 from crashlens.operators.versions import PERSON_KEY, UNIT_KEY, current_units
 from crashlens.plans import (
+    belt_effect,
     crash_facts,
     exploration,
     history,
@@ -29,8 +30,8 @@ from crashlens.plans import (
     report_document,
     vehicle_level,
 )
-from crashlens.sources.extracts import EXTRACT_NAMES, Extracts, load_crash_tables, load_summary
-from crashlens.sources.storage import job_dir, shared_root, write_table
+from crashlens.sources.extracts import EXTRACT_NAMES, Extracts, extract_path, load_crash_tables, load_summary
+from crashlens.sources.storage import job_dir, shared_root, write_result, write_table
 
 
 def _tables(spark: SparkSession, source_dir: str | Extracts, *names: str) -> dict[str, DataFrame]:
@@ -404,6 +405,27 @@ def death_toll_by_reporting_month(spark: SparkSession, source_dir: str) -> DataF
     return history.death_toll_by_reporting_month(_u(spark, source_dir))
 
 
+def death_toll_forecast(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Final deaths per crash month as forecast at the end of each month of reports."""
+    return history.death_toll_forecast(_u(spark, source_dir))
+
+
+def belt_effect_on_death(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Pairs of an unbelted and a belted person in like circumstances, and
+    whether each died. Writes both death shares with their difference, and the
+    balance before and after pairing, as JSON."""
+    units, persons = _up(spark, source_dir)
+    folder = source_dir.folder if isinstance(source_dir, Extracts) else source_dir
+    people = belt_effect.belted_and_unbelted(persons, units, spark.read.parquet(extract_path(folder, "scene_reports"))).checkpoint()
+    pairs = belt_effect.matched_pairs(people)
+    out = job_dir(spark, "belt_effect", source_dir)
+    write_result(belt_effect.death_shares(pairs), out, "death_shares")
+    write_result(belt_effect.balance(people, pairs), out, "balance")
+    return pairs.select(
+        *(F.col(f"unbelted.{k}").alias(k) for k in PERSON_KEY), *(F.col(f"belted.{k}").alias(f"belted_{k.lower()}") for k in PERSON_KEY),
+        F.col("unbelted.killed").alias("unbelted_killed"), F.col("belted.killed").alias("belted_killed"))
+
+
 def unmatched_extract_rows(spark: SparkSession, source_dir: str) -> DataFrame:
     """Write the rows whose crash, vehicle or person is missing from the
     extract they refer to, and count them per link."""

@@ -78,6 +78,7 @@ CASES = {
     "correction_changes": (jobs.correction_changes, quality.CORRECTION_CHANGES_SQL),
     "unit_version_history": (jobs.unit_version_history, history.UNIT_VERSION_HISTORY_SQL),
     "death_toll_by_reporting_month": (jobs.death_toll_by_reporting_month, history.DEATH_TOLL_BY_REPORTING_MONTH_SQL),
+    "death_toll_forecast": (jobs.death_toll_forecast, history.DEATH_TOLL_FORECAST_SQL),
     "unmatched_extract_rows": (jobs.unmatched_extract_rows, quality.UNMATCHED_EXTRACT_ROWS_SQL),
     "contributing_factor_profile": (jobs.contributing_factor_profile, exploration.CONTRIBUTING_FACTOR_PROFILE_SQL),
     "counters_by_injury_severity": (jobs.counters_by_injury_severity, quality.COUNTERS_BY_INJURY_SEVERITY_SQL),
