@@ -12,7 +12,6 @@ import hashlib
 import json
 from collections.abc import Iterator
 from functools import cache
-from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -25,6 +24,8 @@ from crashlens.llm.tokens import byte_values, encoder, load_model
 
 #: Pairs of ids whose counts every worker holds (17 bytes each): the most frequent ones.
 FREQUENT_PAIRS = 1 << 19
+#: Groups remembered by a worker.
+GROUPS_KEPT = 200_000
 #: Links counted at once by a worker.
 LINKS_AT_ONCE = 1 << 21
 
@@ -45,32 +46,37 @@ def token_bytes(model: str | bytes) -> list[bytes]:
             for i, p in enumerate(map(pieces.id_to_piece, range(len(pieces))))]
 
 
-def align(a: list[int], a_ends: list[int], b: list[int], b_ends: list[int]) -> tuple[list[str], list[int], list[int]]:
-    """The groups of two token lists, written as ``a1,a2|b1``, and both ids of
-    every link. The lists are cut where the cumulative ends of both agree."""
+def align(a: list[int], a_ends: list[int], b: list[int], b_ends: list[int], size: int, seen: dict) -> tuple[list[str], list[int]]:
+    """The groups of two token lists, written as ``a1,a2|b1``, and the id
+    pairs of all links, as a * ``size`` + b. The lists are cut where the
+    cumulative ends of both agree. ``seen`` keeps the groups met so far,
+    since most come back."""
     a_at, b_at = dict(zip(a_ends, range(1, len(a) + 1))), dict(zip(b_ends, range(1, len(b) + 1)))
     both = sorted(a_at.keys() & b_at.keys())
-    groups, a_links, b_links = [], [], []
+    groups, links = [], []
     i = j = 0
     for k, m in zip(map(a_at.__getitem__, both), map(b_at.__getitem__, both)):
         if k - i == 1 == m - j:
-            x, y = a[i], b[j]
-            groups.append(f"{x}|{y}")
-            a_links.append(x)
-            b_links.append(y)
+            pair = a[i] * size + b[j]
+            group = seen.get(pair)
+            if group is None:
+                group = seen[pair] = f"{a[i]}|{b[j]}"
+            groups.append(group)
+            links.append(pair)
         else:
-            groups.append(f"{','.join(map(str, a[i:k]))}|{','.join(map(str, b[j:m]))}")
-            if k - i == 1 or m - j == 1:
-                a_links += a[i:k] * (m - j)
-                b_links += b[j:m] * (k - i)
-            else:
+            ids = tuple(a[i:k]), tuple(b[j:m])
+            known = seen.get(ids)
+            if known is None:
+                pairs = []
                 while i < k:
-                    a_links.append(a[i])
-                    b_links.append(b[j])
+                    pairs.append(a[i] * size + b[j])
                     end = min(a_ends[i], b_ends[j])
                     i, j = i + (a_ends[i] == end), j + (b_ends[j] == end)
+                known = seen[ids] = "|".join(",".join(map(str, side)) for side in ids), pairs
+            groups.append(known[0])
+            links += known[1]
         i, j = k, m
-    return groups, a_links, b_links
+    return groups, links
 
 
 def _packed(pairs: np.ndarray) -> bytes:
@@ -92,22 +98,25 @@ def _aligned(docs: DataFrame, a_model: str | bytes, b_model: str | bytes) -> Dat
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         models = [(m, encoder(m, plain=True).encode, token_bytes(m)) for m in (a_model, b_model)]
-        row = TaskContext.get().partitionId() << 33
+        lengths = [np.fromiter(map(len, known), np.int64) for _, _, known in models]
+        row, seen = TaskContext.get().partitionId() << 33, {}
         for b in (b.slice(i, 1000) for b in batches for i in range(0, b.num_rows, 1000)):
             texts, out = [t.as_py() or "" for t in b.column(1)], []
             # Sentencepiece puts a blank before the text by itself.
             encoded = [encode([t if isinstance(m, bytes) else f" {t}" for t in texts]) for m, encode, _ in models]
             for text, *ids in zip(texts, *encoded):
+                ends = [np.cumsum(n[i]).tolist() for n, i in zip(lengths, ids)]
                 ids = [i.tolist() for i in ids]
-                pieces = [[known[i] for i in own] for own, (_, _, known) in zip(ids, models)]
-                if not text or any(b"".join(p) != f" {text}".encode() for p in pieces):
+                whole = f" {text}".encode()
+                if not text or any(b"".join(map(known.__getitem__, own)) != whole for own, (_, _, known) in zip(ids, models)):
                     out.append((row, 0, 0, 0, 0, "", _packed(np.empty(0, np.int64))))
                 else:
-                    ends = [list(accumulate(map(len, p))) for p in pieces]
-                    found, a_links, b_links = align(ids[0], ends[0], ids[1], ends[1])
-                    out.append((row, len(ids[0]), len(ids[1]), len(found), len(a_links), hashlib.sha256(";".join(found).encode()).hexdigest(),
-                                _packed(np.array(a_links, dtype=np.int64) * size + np.array(b_links, dtype=np.int64))))
+                    found, links = align(ids[0], ends[0], ids[1], ends[1], size, seen)
+                    out.append((row, len(ids[0]), len(ids[1]), len(found), len(links), hashlib.sha256(";".join(found).encode()).hexdigest(),
+                                _packed(np.array(links, dtype=np.int64))))
                 row += 1
+            if len(seen) > GROUPS_KEPT:
+                seen.clear()
             columns = list(zip(*out)) or [()] * 7
             yield pa.RecordBatch.from_arrays(
                 [b.column(0), *(pa.array(c, pa.int64()) for c in columns[:5]), pa.array(columns[5], pa.string()), pa.array(columns[6], pa.binary())],
