@@ -58,7 +58,7 @@ def place(spans: list[tuple[int, int, int]], room: list[int], even_at: float = E
 
 
 def pack_evenly(docs: DataFrame, model: str | bytes, length: int = 1024, even_at: float = EVEN_AT, end_id: int = 0,
-                at_once: int = 1024, key: str = "doc_id", text: str = "text") -> DataFrame:
+                at_once: int = 256, key: str = "doc_id", text: str = "text") -> DataFrame:
     """All texts of ``docs`` as pieces of training sequences: ``key``, start
     (the document's ids before it), length, ids (binary: little-endian 32-bit
     integers), doc_tokens, sequence_id and offset (its place in the sequence).
