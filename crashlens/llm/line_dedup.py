@@ -15,7 +15,9 @@ words that near lines hold are in both, so their ``SEEDS`` smallest hashes have
 one in common in over 99 of 100 cases, whatever the length. Each line is first
 compared with the first line of each of its seeds, which settles large groups
 of near copies; only what is left is compared with all earlier lines that
-share a seed in a fitting place.
+share a seed in a fitting place. Before any texts are compared, word parities,
+which no edit can change by more than two bits, rule out most lines that are
+further apart.
 """
 
 from __future__ import annotations
@@ -72,6 +74,15 @@ def seeds(ws: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     return least[:SEEDS].view(np.int64), at[:SEEDS]
 
 
+def parities(ws: list[bytes]) -> np.ndarray:
+    """128 bits in two numbers: whether the words that fall to each bit are odd
+    in number. An inserted or deleted word turns one bit, a changed word up to two."""
+    import xxhash
+
+    falls = np.array([xxhash.xxh64_intdigest(w) & 127 for w in ws], dtype=np.int64)
+    return np.packbits(np.bincount(falls, minlength=128).astype(np.uint8) & 1).view(np.int64)
+
+
 def _line_records(docs: DataFrame, min_words: int, min_near_words: int) -> DataFrame:
     """Every line of at least ``min_words`` words as its place, a 128-bit hash
     of its words, and its ends and seeds if it is long enough for near repeats
@@ -194,20 +205,24 @@ def _near_long_lines(lines: DataFrame, settled: DataFrame, min_near_words: int)
                 split = [t.encode().split(b" ") for t in f["line"].iloc[i:i + 256]]
                 made = [seeds(ws) for ws in split]
                 sizes = [len(at) for _, at in made]
+                bits = np.array([parities(ws) if n else (0, 0) for ws, n in zip(split, sizes)], dtype=np.int64)
                 yield pd.DataFrame({
                     "id": np.repeat(f["id"].iloc[i:i + 256].to_numpy(), sizes), "seed": np.concatenate([h for h, _ in made]),
-                    "before": np.concatenate([at for _, at in made]), "n": np.repeat([len(ws) for ws in split], sizes)})
+                    "before": np.concatenate([at for _, at in made]), "n": np.repeat([len(ws) for ws in split], sizes),
+                    "bits1": np.repeat(bits[:, 0], sizes), "bits2": np.repeat(bits[:, 1], sizes)})
 
-    sown = lines.select("id", "line").mapInPandas(sow, "id long, seed long, before int, n int")
+    sown = lines.select("id", "line").mapInPandas(sow, "id long, seed long, before int, n int, bits1 long, bits2 long")
     sown = written(sown.withColumn("after", F.col("n") - F.col("before")))
-    first = written(sown.groupBy("seed").agg(F.min(F.struct("id", "before", "after")).alias("e"), F.count(F.lit(1)).alias("rows")).where("rows > 1"))
+    whole = F.struct("id", "before", "after", "bits1", "bits2")
+    first = written(sown.groupBy("seed").agg(F.min(whole).alias("e"), F.count(F.lit(1)).alias("rows")).where("rows > 1"))
     # Words that one line has more of before or after the seed are edits.
-    fits = F.expr(f"e.id < id AND abs(e.before - before) + abs(e.after - after) <= greatest(1, n div {WORDS_PER_EDIT})")
+    fits = F.expr(f"""e.id < id AND abs(e.before - before) + abs(e.after - after) <= greatest(1, n div {WORDS_PER_EDIT})
+        AND bit_count(e.bits1 ^ bits1) + bit_count(e.bits2 ^ bits2) <= 2 * greatest(1, n div {WORDS_PER_EDIT})""")
     pairs = lambda some, others: some.join(others, "seed").where(fits).select("id", F.col("e.id").alias("earlier")).distinct()
     left = sown.join(settled, "id", "left_anti")
     near_first = _near_pairs(pairs(left, first), lines, min_near_words)
     left = written(left.join(near_first, "id", "left_anti").join(first.select("seed"), "seed", "left_semi"))
-    every = sown.select("seed", F.struct("id", "before", "after").alias("e"))
+    every = sown.select("seed", whole.alias("e"))
     near_any = _near_pairs(pairs(left, every), lines, min_near_words)
     discard(sown, first, left)
     return near_first.union(near_any)

@@ -1,6 +1,6 @@
 import random
 
-from crashlens.llm.line_dedup import drop_repeated_lines, edits_allowed, near, seeds, within_one_word
+from crashlens.llm.line_dedup import drop_repeated_lines, edits_allowed, near, parities, seeds, within_one_word
 
 
 def expected(texts, min_words=4, min_near_words=10):
@@ -55,6 +55,18 @@ def test_near_long_lines_share_a_seed():
     assert missed <= 30
 
 
+def test_parities_never_rule_out_near_lines():
+    rng = random.Random(5)
+    for _ in range(1500):
+        a = rng.choices([b"a", b"b", b"c", b"d"] + [bytes([i]) for i in range(97, 180)], k=rng.randint(1, 90))
+        b = list(a)
+        for _ in range(rng.randint(0, 6)):
+            at = rng.randrange(len(b) + 1)
+            b[at:at + rng.choice([0, 1])] = rng.choices([b"a", b"x", b"y"], k=rng.choice([0, 1]))
+        turned = sum(((x ^ y) % (1 << 64)).bit_count() for x, y in zip(parities(a).tolist(), parities(b).tolist()))
+        assert turned <= 2 * distance(a, b)
+
+
 def test_long_lines_with_a_few_changes_and_a_shorter_first_line(documents):
     ws = [f"w{i}" for i in range(60)]
     changed = [w + "x" * (i in (5, 30, 50)) for i, w in enumerate(ws)]
