@@ -24,6 +24,7 @@ from crashlens.plans import (
     crash_facts,
     exploration,
     history,
+    label_rules,
     maintenance,
     quality,
     report,
@@ -407,13 +408,35 @@ def death_toll_by_reporting_month(spark: SparkSession, source_dir: str) -> DataF
 
 def death_toll_forecast(spark: SparkSession, source_dir: str) -> DataFrame:
     """Final deaths per crash month as forecast at the end of each month of reports."""
+    shared_root(spark)
     return history.death_toll_forecast(_u(spark, source_dir))
 
 
+def correction_delay_curve(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Share of vehicle records not yet corrected, by days since they first arrived."""
+    shared_root(spark)
+    return history.correction_delay_curve(_u(spark, source_dir))
+
+
+def casualty_subtotals(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Casualties by month, make and plate state, with every subtotal."""
+    return history.casualty_subtotals(_u(spark, source_dir))
+
+
+def crash_label_rules(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Circumstances that occur together far more often than by chance."""
+    shared_root(spark)
+    tables = _tables(spark, source_dir, "units", "primary_person", "charges")
+    folder = source_dir.folder if isinstance(source_dir, Extracts) else source_dir
+    scenes = spark.read.parquet(extract_path(folder, "scene_reports"))
+    return label_rules.label_rules(label_rules.labelled_persons(tables["primary_person"], tables["units"], tables["charges"], scenes).checkpoint())
+
+
 def belt_effect_on_death(spark: SparkSession, source_dir: str) -> DataFrame:
     """Pairs of an unbelted and a belted person in like circumstances, and
     whether each died. Writes both death shares with their difference, and the
     balance before and after pairing, as JSON."""
+    shared_root(spark)
     units, persons = _up(spark, source_dir)
     folder = source_dir.folder if isinstance(source_dir, Extracts) else source_dir
     people = belt_effect.belted_and_unbelted(persons, units, spark.read.parquet(extract_path(folder, "scene_reports"))).checkpoint()

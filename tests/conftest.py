@@ -42,7 +42,7 @@ def scratch(tmp_path) -> str:
 def duck(source_dir: str) -> duckdb.DuckDBPyConnection:
     con = duckdb.connect()
     con.execute("SET TimeZone='UTC'")
-    for t in EXTRACTS:
+    for t in (*EXTRACTS, "scene_reports"):
         con.execute(f"CREATE VIEW {t} AS SELECT * FROM '{source_dir}/{t}.parquet'")
     return con
 

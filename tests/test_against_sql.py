@@ -6,7 +6,7 @@ from __future__ import annotations
 
 import pytest
 
-from crashlens.plans import crash_facts, exploration, history, jobs, quality, report, vehicle_level
+from crashlens.plans import crash_facts, exploration, history, jobs, label_rules, quality, report, vehicle_level
 from crashlens.streaming import jobs as stream_jobs
 from tests.conftest import duck, normalise
 
@@ -79,6 +79,9 @@ CASES = {
     "unit_version_history": (jobs.unit_version_history, history.UNIT_VERSION_HISTORY_SQL),
     "death_toll_by_reporting_month": (jobs.death_toll_by_reporting_month, history.DEATH_TOLL_BY_REPORTING_MONTH_SQL),
     "death_toll_forecast": (jobs.death_toll_forecast, history.DEATH_TOLL_FORECAST_SQL),
+    "correction_delay_curve": (jobs.correction_delay_curve, history.CORRECTION_DELAY_CURVE_SQL),
+    "casualty_subtotals": (jobs.casualty_subtotals, history.CASUALTY_SUBTOTALS_SQL),
+    "crash_label_rules": (jobs.crash_label_rules, label_rules.CRASH_LABEL_RULES_SQL),
     "unmatched_extract_rows": (jobs.unmatched_extract_rows, quality.UNMATCHED_EXTRACT_ROWS_SQL),
     "contributing_factor_profile": (jobs.contributing_factor_profile, exploration.CONTRIBUTING_FACTOR_PROFILE_SQL),
     "counters_by_injury_severity": (jobs.counters_by_injury_severity, quality.COUNTERS_BY_INJURY_SEVERITY_SQL),
