@@ -53,7 +53,7 @@ def validators_agree(stored: Column, update: Column) -> Column:
 
 
 def resolve_revisits(records: DataFrame, slice_seconds: int = 3600) -> DataFrame:
-    """One row per revisit in ``records``: record_id, url (canonical), time,
+    """One row per revisit row of ``records``: record_id, url (canonical), time,
     outcome, response_id, headers and payload.
 
     ``records`` has record_id, kind ("response" or "revisit"), url, time,
@@ -62,13 +62,15 @@ def resolve_revisits(records: DataFrame, slice_seconds: int = 3600) -> DataFrame
     the greatest record_id. outcome is "resolved", "validators differ" (then
     response_id tells from what) or "no earlier response"; headers and
     payload are only filled when resolved. Revisits with NULL url or time
-    find no response. Other columns are not carried.
+    find no response. Other columns are not carried. Responses without a
+    record_id are not used; one that is stored more than once counts once, and
+    should its copies differ, the least payload is taken.
 
     The captures of an address are searched in slices of ``slice_seconds``;
     each slice starts from the last response of the slices before it, so a
     page that was captured very often is spread over many tasks.
     """
-    full = (F.col("kind") == "response") & (F.col("status") == 200)
+    full = (F.col("kind") == "response") & (F.col("status") == 200) & F.col("record_id").isNotNull()
     events = records.where(full | (F.col("kind") == "revisit")).select(
         "record_id", canonical_url(F.col("url")).alias("url"), "time", F.unix_micros("time").alias("at"),
         F.floor(F.unix_micros("time") / (slice_seconds * 1_000_000)).alias("slice"), full.alias("is_full"),
@@ -89,5 +91,5 @@ def resolve_revisits(records: DataFrame, slice_seconds: int = 3600) -> DataFrame
         F.when(F.col("stored").isNull(), "no earlier response").when(agree, "resolved").otherwise("validators differ").alias("outcome"),
         F.col("stored.record_id").alias("response_id"),
         F.when(F.col("stored").isNotNull() & agree, merge_headers(F.col("stored.headers"), F.col("headers"))).alias("headers"))
-    payloads = records.where(full).select(F.col("record_id").alias("_response"), "payload")
+    payloads = records.where(full).groupBy(F.col("record_id").alias("_response")).agg(F.min("payload").alias("payload"))
     return judged.join(payloads, (F.col("response_id") == F.col("_response")) & (F.col("outcome") == "resolved"), "left").drop("_response")

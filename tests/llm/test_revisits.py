@@ -1,3 +1,4 @@
+import random
 from datetime import datetime, timedelta
 
 import pytest
@@ -40,3 +41,24 @@ def test_latest_earlier_response(spark):
     assert resolve_revisits(spark.createDataFrame([], COLUMNS)).count() == 0
     extra = spark.createDataFrame(rows, COLUMNS).withColumns({c: F.lit(1) for c in ("at", "slice", "near", "stored", "response_id")})
     assert resolve_revisits(extra).count() == 7
+
+
+def test_equals_looking_through_all_records(spark):
+    """A made-up crawl of few addresses at few times, with repeated records."""
+    rng = random.Random(6)
+    tags = lambda: rng.choice([{}, {"etag": "a"}, {"etag": "b"}, {"etag": "W/a"}, {"last-modified": "m"}])
+    rows = [record(i, rng.choice([None, *range(12)]), tags(), rng.choice(["x.org/1", "x.org/2", None]), rng.choice([200, 200, 304, 500]), f"page {i}") for i in range(300)]
+    rows += rng.choices(rows, k=60) + [(None, *record(0, 3, {}, "x.org/1")[1:])]
+
+    def search(row):
+        n, _, url, time, _, headers, _ = row
+        earlier = [r for r in rows if r[0] is not None and r[4] == 200 and None not in (url, time, r[3]) and r[2] == url and r[3] < time]
+        if not earlier:
+            return n, "no earlier response", None, None
+        best = max(earlier, key=lambda r: (r[3], r[0]))
+        bare = lambda h: h.get("etag", "").removeprefix("W/")
+        agree = bare(headers) == bare(best[5]) if "etag" in headers else headers.get("last-modified") in (None, best[5].get("last-modified"))
+        return n, "resolved" if agree else "validators differ", best[0], best[6] if agree else None
+
+    got = [(r.record_id, r.outcome, r.response_id, r.payload) for r in resolve_revisits(spark.createDataFrame(rows, COLUMNS), slice_seconds=7200).collect()]
+    assert sorted(got, key=str) == sorted((search(r) for r in rows if r[4] == 304), key=str)
