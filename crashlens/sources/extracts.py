@@ -156,7 +156,8 @@ def csv_reader(spark: SparkSession, multi_line: bool = False) -> DataFrameReader
     """Reads CSV with a header row. An empty cell is NULL, a quoted empty one
     an empty text. With ``multi_line`` quoted text may hold line breaks, and
     each file is read by a single task; otherwise large files are split."""
-    return spark.read.options(header=True, multiLine=multi_line, escape='"', nullValue="\\N")
+    # U+FFFF is no character, so no text is taken for the mark of a missing value.
+    return spark.read.options(header=True, multiLine=multi_line, escape='"', nullValue="\uffff")
 
 
 def read_csv(spark: SparkSession, path: str, table: str | None = None, multi_line: bool = False) -> DataFrame:

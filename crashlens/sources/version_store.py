@@ -6,10 +6,6 @@ touches stored files. A folder counts once Spark has marked it complete;
 what a failed or interrupted merge leaves behind is never read. Readers take
 the newest row per key over all complete folders, so older rows that arrive
 late change nothing, nor does a batch that is merged again.
-
-:func:`compact` writes the current versions as a new base, which stands in
-for the folders it was made from. Those are then no longer read and may be
-removed by whoever runs the store.
 """
 
 from __future__ import annotations
@@ -23,46 +19,15 @@ from crashlens.operators.versions import latest_versions
 from crashlens.sources.storage import write_table
 
 
-def _complete(spark: SparkSession, path: str) -> list[str]:
-    """Names of the complete folders in the store, in order."""
-    hadoop = spark._jvm.org.apache.hadoop.fs
-    marks = hadoop.Path(f"{path}/*/_SUCCESS")
-    found = marks.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(marks)
-    return sorted(m.getPath().getParent().getName() for m in found or [])
-
-
-def _live(spark: SparkSession, path: str) -> list[str]:
-    """The latest base and every batch that it does not stand in for."""
-    names = _complete(spark, path)
-    bases = [n for n in names if n.startswith("base-")]
-    batches = [n for n in names if n.startswith("batch-")]
-    if not bases:
-        return batches
-    # One name per merged batch, written before the base itself.
-    covered = {r.value for r in spark.read.text(f"{path}/covers-{bases[-1]}").collect()}
-    return [bases[-1], *(b for b in batches if b not in covered)]
-
-
-def merge_rows(path: str, batch: DataFrame, keys: Sequence[str], order_col: str = "LOAD_TS") -> None:
-    """Add a batch of rows; rows with a NULL key are skipped."""
-    write_table(latest_versions(batch, keys, order_col), f"{path}/batch-{uuid.uuid4().hex}")
+def merge_rows(path: str, batch: DataFrame, keys: Sequence[str], order_col: str = "LOAD_TS", name: object = None) -> None:
+    """Add a batch of rows; rows with a NULL key are skipped. A batch with the
+    ``name`` of an earlier one takes its place."""
+    write_table(latest_versions(batch, keys, order_col), f"{path}/batch-{uuid.uuid4().hex if name is None else name}")
 
 
 def read_versions(spark: SparkSession, path: str, keys: Sequence[str], order_col: str = "LOAD_TS") -> DataFrame | None:
     """The current versions, or None if nothing was ever merged."""
-    live = _live(spark, path)
-    return latest_versions(spark.read.parquet(*(f"{path}/{n}" for n in live)), keys, order_col) if live else None
-
-
-def compact(spark: SparkSession, path: str, keys: Sequence[str], order_col: str = "LOAD_TS") -> None:
-    """Write a new base from all that is complete now. Merges may go on
-    meanwhile: the base lists what it stands in for."""
-    names = _complete(spark, path)
-    current = read_versions(spark, path, keys, order_col)
-    if current is None:
-        return
-    number = 1 + sum(n.startswith("base-") for n in names)
-    base = f"base-{number:06d}-{uuid.uuid4().hex}"
-    covered = [(n,) for n in names if n.startswith("batch-")]
-    spark.createDataFrame(covered, "value string").coalesce(1).write.text(f"{path}/covers-{base}")
-    write_table(current, f"{path}/{base}")
+    marks = spark._jvm.org.apache.hadoop.fs.Path(f"{path}/batch-*/_SUCCESS")
+    complete = marks.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(marks)
+    folders = [m.getPath().getParent().toString() for m in complete or []]
+    return latest_versions(spark.read.parquet(*folders), keys, order_col) if folders else None

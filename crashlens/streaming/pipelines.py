@@ -59,8 +59,8 @@ def ingest(stream: DataFrame, target: str, checkpoint: str) -> None:
 def keep_current_versions(stream: DataFrame, target: str, checkpoint: str, keys: Sequence[str] = UNIT_KEY) -> None:
     """Merge each micro-batch into the version store ``target``: a newer row
     replaces the stored one, an older one never does, and a replayed batch
-    changes nothing."""
-    _run(stream.writeStream.foreachBatch(lambda batch, _: merge_rows(target, batch, keys)), checkpoint)
+    takes the place of its first attempt."""
+    _run(stream.writeStream.foreachBatch(lambda batch, n: merge_rows(target, batch, keys, name=n)), checkpoint)
 
 
 def drop_repeats(stream: DataFrame, target: str, checkpoint: str, time_col: str = "LOAD_TS") -> None:

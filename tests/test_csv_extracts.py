@@ -11,7 +11,7 @@ from tests.conftest import normalise
 def test_extracts_read_back_unchanged(spark, data_root, scratch):
     for name, table in load_crash_tables(spark, f"{data_root}/odd", register=False).items():
         if name == "charges":  # made-up texts that CSV could garble
-            texts = F.explode(F.array(*map(F.lit, ["", " ", " a ", '"', 'a "b", c', "a\nb", "a\r\nb", "\\", 'x\\"', "NA", "007", ",", "#"])))
+            texts = F.explode(F.array(*map(F.lit, ["", " ", " a ", '"', 'a "b", c', "a\nb", "a\r\nb", "\\", 'x\\"', "NA", "\\N", "NULL", "007", ",", "#"])))
             table = table.unionByName(table.limit(1).withColumn("CHARGE", texts))
         write_csv(table, f"{scratch}/{name}.csv", rows_per_file=500)
         back = read_extract(spark, f"{scratch}/{name}.csv", name, "csv", multi_line=True)

@@ -52,12 +52,12 @@ def test_merging_batches(spark, scratch):
     assert written.count() == 3, "a merge writes its batch, not the table"
     version_store.merge_rows(path, batch, UNIT_KEY)
     assert _makes(spark, path) == got
-    version_store.compact(spark, path, UNIT_KEY)
-    assert _makes(spark, path) == got and len(version_store._live(spark, path)) == 1
-    version_store.merge_rows(path, _units(spark, [(5, 5, "LATER", "2022-09-01")]), UNIT_KEY)
-    assert _makes(spark, path) == got | {(5, 5): "LATER"}
-    version_store.compact(spark, path, UNIT_KEY)
+    later = _units(spark, [(5, 5, "LATER", "2022-09-01")])
+    version_store.merge_rows(path, later, UNIT_KEY, name=7)
+    files = set(_files(path))
+    version_store.merge_rows(path, later, UNIT_KEY, name=7)
     assert _makes(spark, path) == got | {(5, 5): "LATER"}
+    assert len(_files(path)) == len(files), "a named batch takes the place of its first attempt"
 
 
 def test_a_merge_that_breaks_off_leaves_the_table_as_it_was(spark, scratch):
@@ -68,8 +68,6 @@ def test_a_merge_that_breaks_off_leaves_the_table_as_it_was(spark, scratch):
     broken = next(p for p in glob.glob(f"{path}/batch-*") if spark.read.parquet(p).count() == 2)
     os.remove(f"{broken}/_SUCCESS")
     assert _makes(spark, path) == {(1, 1): "OLD"}
-    version_store.compact(spark, path, UNIT_KEY)
-    assert _makes(spark, path) == {(1, 1): "OLD"}
 
 
 def test_load_registers_every_extract(spark, data_root):
