@@ -46,37 +46,39 @@ def token_bytes(model: str | bytes) -> list[bytes]:
             for i, p in enumerate(map(pieces.id_to_piece, range(len(pieces))))]
 
 
-def align(a: list[int], a_ends: list[int], b: list[int], b_ends: list[int], size: int, seen: dict) -> tuple[list[str], list[int]]:
+def align(a: np.ndarray, a_ends: np.ndarray, b: np.ndarray, b_ends: np.ndarray, size: int, seen: dict) -> tuple[list[str], np.ndarray]:
     """The groups of two token lists, written as ``a1,a2|b1``, and the id
-    pairs of all links, as a * ``size`` + b. The lists are cut where the
-    cumulative ends of both agree. ``seen`` keeps the groups met so far,
-    since most come back."""
-    a_at, b_at = dict(zip(a_ends, range(1, len(a) + 1))), dict(zip(b_ends, range(1, len(b) + 1)))
-    both = sorted(a_at.keys() & b_at.keys())
-    groups, links = [], []
-    i = j = 0
-    for k, m in zip(map(a_at.__getitem__, both), map(b_at.__getitem__, both)):
-        if k - i == 1 == m - j:
-            pair = a[i] * size + b[j]
-            group = seen.get(pair)
+    pairs of all links in any order, as a * ``size`` + b. The lists are cut
+    where the cumulative ends of both agree. ``seen`` keeps the groups met so
+    far, since most come back."""
+    a_at, b_at = (dict(zip(ends.tolist(), range(1, len(ends) + 1))) for ends in (a_ends, b_ends))
+    both = list(filter(b_at.__contains__, a_at))  # in order, since ends only rise
+    k, m = (np.fromiter(map(at.__getitem__, both), np.int64, len(both)) for at in (a_at, b_at))
+    # Most groups are one token on each side: their last ones.
+    pairs = a[k - 1].astype(np.int64) * size + b[m - 1]
+    n_a, n_b = np.diff(k, prepend=0), np.diff(m, prepend=0)
+    single = (n_a == 1) & (n_b == 1)
+    groups = list(map(seen.get, pairs.tolist()))
+    more: list[int] = []
+    others = np.flatnonzero(~single)
+    a_ids, b_ids = a.tolist(), b.tolist()
+    for at, i, i_end, j, j_end in zip(*(x.tolist() for x in (others, (k - n_a)[others], k[others], (m - n_b)[others], m[others]))):
+        ids = tuple(a_ids[i:i_end]), tuple(b_ids[j:j_end])
+        known = seen.get(ids)
+        if known is None:
+            links = []
+            while i < i_end:
+                links.append(a_ids[i] * size + b_ids[j])
+                end = min(a_ends[i], b_ends[j])
+                i, j = i + int(a_ends[i] == end), j + int(b_ends[j] == end)
+            known = seen[ids] = "|".join(",".join(map(str, side)) for side in ids), links
+        groups[at] = known[0]
+        more += known[1]
+    if None in groups:
+        for at, group in enumerate(groups):
             if group is None:
-                group = seen[pair] = f"{a[i]}|{b[j]}"
-            groups.append(group)
-            links.append(pair)
-        else:
-            ids = tuple(a[i:k]), tuple(b[j:m])
-            known = seen.get(ids)
-            if known is None:
-                pairs = []
-                while i < k:
-                    pairs.append(a[i] * size + b[j])
-                    end = min(a_ends[i], b_ends[j])
-                    i, j = i + (a_ends[i] == end), j + (b_ends[j] == end)
-                known = seen[ids] = "|".join(",".join(map(str, side)) for side in ids), pairs
-            groups.append(known[0])
-            links += known[1]
-        i, j = k, m
-    return groups, links
+                groups[at] = seen[int(pairs[at])] = f"{a[k[at] - 1]}|{b[m[at] - 1]}"
+    return groups, np.concatenate([pairs[single], np.array(more, dtype=np.int64)])
 
 
 def _packed(pairs: np.ndarray) -> bytes:
@@ -105,15 +107,14 @@ def _aligned(docs: DataFrame, a_model: str | bytes, b_model: str | bytes) -> Dat
             # Sentencepiece puts a blank before the text by itself.
             encoded = [encode([t if isinstance(m, bytes) else f" {t}" for t in texts]) for m, encode, _ in models]
             for text, *ids in zip(texts, *encoded):
-                ends = [np.cumsum(n[i]).tolist() for n, i in zip(lengths, ids)]
-                ids = [i.tolist() for i in ids]
                 whole = f" {text}".encode()
-                if not text or any(b"".join(map(known.__getitem__, own)) != whole for own, (_, _, known) in zip(ids, models)):
+                if not text or any(b"".join(map(known.__getitem__, own.tolist())) != whole for own, (_, _, known) in zip(ids, models)):
                     out.append((row, 0, 0, 0, 0, "", _packed(np.empty(0, np.int64))))
                 else:
+                    ends = [np.cumsum(n[i]) for n, i in zip(lengths, ids)]
                     found, links = align(ids[0], ends[0], ids[1], ends[1], size, seen)
                     out.append((row, len(ids[0]), len(ids[1]), len(found), len(links), hashlib.sha256(";".join(found).encode()).hexdigest(),
-                                _packed(np.array(links, dtype=np.int64))))
+                                _packed(links)))
                 row += 1
             if len(seen) > GROUPS_KEPT:
                 seen.clear()
