@@ -4,6 +4,10 @@ Every stage takes (spark, docs, folder): the documents its predecessor kept
 and the folder of the source tables. Its result is written as Parquet and
 read again before the next stage starts, so a lost executor never repeats an
 earlier stage. All stages but the last return the columns of documents.
+
+Documents are told apart by doc_id. Those without one can't be named as copies
+or leaks, so the stages that remove these keep them; rows that repeat a
+document under its own id stay or go together with it.
 """
 
 from __future__ import annotations
