@@ -25,3 +25,11 @@ def test_no_documents(spark, documents, scratch):
     documents([]).write.parquet(f"{scratch}/documents.parquet")
     spark.createDataFrame([], "item_id long, text string").write.parquet(f"{scratch}/benchmark.parquet")
     assert corpus_pipeline.run(spark, scratch).count() == 0
+
+
+def test_missing_and_repeated_ids(spark, documents, scratch):
+    spark.createDataFrame([(1, ITEM)], "item_id long, text string").write.parquet(f"{scratch}/benchmark.parquet")
+    docs = documents([(1, PROSE), (1, PROSE), (2, PROSE), (None, PROSE), (3, ITEM), (3, ITEM), (None, ITEM)])
+    ids = lambda df: sorted((r.doc_id for r in df.collect()), key=str)
+    assert ids(corpus_pipeline.keep_one_of_each_group(spark, docs, scratch)) == [1, 1, 3, 3, None, None]
+    assert ids(corpus_pipeline.drop_benchmark_leaks(spark, docs, scratch)) == [1, 1, 2, None, None]
