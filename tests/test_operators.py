@@ -13,10 +13,10 @@ from pyspark.sql import functions as F
 
 from crashlens.functions.charges import charge_category
 from crashlens.functions.labels import lenient_int
-from crashlens.operators import graph, risk_model, sketches
+from crashlens.operators import graph, risk_model, sketches, versions
 from crashlens.operators.crash_joins import crash_product_counts
 from crashlens.operators.versions import current_units, latest_versions
-from crashlens.plans import jobs
+from crashlens.plans import crash_facts, jobs
 
 
 @pytest.mark.parametrize(
@@ -233,3 +233,26 @@ def test_latest_versions_is_order_independent(spark, data_root):
     a = latest_versions(units, ["CRASH_ID", "UNIT_NBR"]).collect()
     b = latest_versions(units.repartition(5).orderBy(F.rand(3)), ["CRASH_ID", "UNIT_NBR"]).collect()
     assert sorted(map(repr, a)) == sorted(map(repr, b))
+
+
+def test_latest_values_come_from_the_latest_version_in_tasks_of_bounded_size(spark, monkeypatch):
+    monkeypatch.setattr(versions, "ROWS_PER_TASK", 100)
+    rng = random.Random(2)
+    rows = {(rng.choice([None, *range(1500)]), rng.choice([None, 1, 2]), rng.choice([None, *range(1000)])) for _ in range(3000)}
+    df = spark.createDataFrame([(c, u, t, rng.choice([None, 0, 1, 2])) for c, u, t in rows], "CRASH_ID long, UNIT_NBR long, t long, DEATH_CNT int")
+    df = df.withColumn("LOAD_TS", F.timestamp_seconds("t"))
+    got = versions.latest_values(df, versions.UNIT_KEY, "DEATH_CNT")
+    want = versions.latest_versions(df, versions.UNIT_KEY).select(*versions.UNIT_KEY, "DEATH_CNT")
+    assert sorted(got.collect(), key=repr) == sorted(want.collect(), key=repr)
+    assert max(r["count"] for r in got.groupBy(F.spark_partition_id()).count().collect()) < 200
+
+
+def test_crash_summary_deals_every_extract_to_tasks_of_bounded_size(spark, monkeypatch, capsys):
+    monkeypatch.setattr(versions, "ROWS_PER_TASK", 10)
+    ids = lambda n: spark.range(n).select(F.col("id").alias("CRASH_ID"), F.lit(1).alias("UNIT_NBR"), F.lit(1).alias("PRSN_NBR"))
+    units = ids(100).selectExpr("*", "now() AS CRASH_TS", "now() AS LOAD_TS", "'Y' AS VEH_HNR_FL", "1 AS DEATH_CNT", "2 AS TOT_INJRY_CNT")
+    summary = crash_facts.crash_summary(units, ids(200), ids(300), ids(400))
+    summary.explain()
+    plan = capsys.readouterr().out
+    assert all(f"{n}), REPARTITION_BY_NUM" in plan for n in (11, 21, 31, 41))
+    assert summary.where("deaths = 1 AND injuries = 2 AND persons = 1 AND charges = 1 AND damage_entries = 1").count() == 100
