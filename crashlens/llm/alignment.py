@@ -24,8 +24,6 @@ from crashlens.llm.tokens import byte_values, encoder, load_model
 
 #: Pairs of ids whose counts every worker holds (17 bytes each): the most frequent ones.
 FREQUENT_PAIRS = 1 << 19
-#: Groups remembered by a worker.
-GROUPS_KEPT = 200_000
 #: Links counted at once by a worker.
 LINKS_AT_ONCE = 1 << 21
 
@@ -46,39 +44,51 @@ def token_bytes(model: str | bytes) -> list[bytes]:
             for i, p in enumerate(map(pieces.id_to_piece, range(len(pieces))))]
 
 
-def align(a: np.ndarray, a_ends: np.ndarray, b: np.ndarray, b_ends: np.ndarray, size: int, seen: dict) -> tuple[list[str], np.ndarray]:
-    """The groups of two token lists, written as ``a1,a2|b1``, and the id
-    pairs of all links in any order, as a * ``size`` + b. The lists are cut
-    where the cumulative ends of both agree. ``seen`` keeps the groups met so
-    far, since most come back."""
-    a_at, b_at = (dict(zip(ends.tolist(), range(1, len(ends) + 1))) for ends in (a_ends, b_ends))
-    both = list(filter(b_at.__contains__, a_at))  # in order, since ends only rise
-    k, m = (np.fromiter(map(at.__getitem__, both), np.int64, len(both)) for at in (a_at, b_at))
-    # Most groups are one token on each side: their last ones.
-    pairs = a[k - 1].astype(np.int64) * size + b[m - 1]
+class Spelling:
+    """The bytes of all tokens of a vocabulary in one array, to spell out many ids at once."""
+
+    def __init__(self, known: list[bytes]) -> None:
+        self.lengths = np.fromiter(map(len, known), np.int64, len(known))
+        self.starts = np.cumsum(self.lengths) - self.lengths
+        self.letters = np.frombuffer(b"".join(known), np.uint8)
+
+    def ends(self, ids: np.ndarray, whole: np.ndarray) -> np.ndarray | None:
+        """Where each token ends in the bytes ``whole``; None if the tokens don't spell them."""
+        lengths = self.lengths[ids]
+        ends = np.cumsum(lengths)
+        if not len(ends) or ends[-1] != len(whole):
+            return None
+        at = np.repeat(self.starts[ids] - ends + lengths, lengths) + np.arange(len(whole))
+        return ends if np.array_equal(self.letters[at], whole) else None
+
+
+@cache
+def decimals(n: int) -> np.ndarray:
+    """The numbers below ``n`` in decimal letters, each in the first seven of eight bytes."""
+    return np.array([str(i).encode() for i in range(n)], dtype="S8").view("<u8")
+
+
+def align(a: np.ndarray, a_ends: np.ndarray, b: np.ndarray, b_ends: np.ndarray, size: int) -> tuple[int, bytes, np.ndarray]:
+    """The number of groups of two token lists, the groups written as
+    ``a1,a2|b1;a3|b2``, and the id pairs of all links, as a * ``size`` + b."""
+    ends = np.zeros((2, a_ends[-1]), dtype=bool)
+    ends[0, a_ends - 1] = ends[1, b_ends - 1] = True
+    # Two tokens that overlap do so in one stretch, which ends where either of them does.
+    a_done, b_done = ends[:, ends[0] | ends[1]]
+    a_at, b_at = np.cumsum(a_done), np.cumsum(b_done)  # tokens that have ended by then
+    links = a[a_at - a_done].astype(np.int64) * size + b[b_at - b_done]
+    both = a_done & b_done
+    k, m = a_at[both], b_at[both]  # where the groups end in either list
     n_a, n_b = np.diff(k, prepend=0), np.diff(m, prepend=0)
-    single = (n_a == 1) & (n_b == 1)
-    groups = list(map(seen.get, pairs.tolist()))
-    more: list[int] = []
-    others = np.flatnonzero(~single)
-    a_ids, b_ids = a.tolist(), b.tolist()
-    for at, i, i_end, j, j_end in zip(*(x.tolist() for x in (others, (k - n_a)[others], k[others], (m - n_b)[others], m[others]))):
-        ids = tuple(a_ids[i:i_end]), tuple(b_ids[j:j_end])
-        known = seen.get(ids)
-        if known is None:
-            links = []
-            while i < i_end:
-                links.append(a_ids[i] * size + b_ids[j])
-                end = min(a_ends[i], b_ends[j])
-                i, j = i + int(a_ends[i] == end), j + int(b_ends[j] == end)
-            known = seen[ids] = "|".join(",".join(map(str, side)) for side in ids), links
-        groups[at] = known[0]
-        more += known[1]
-    if None in groups:
-        for at, group in enumerate(groups):
-            if group is None:
-                groups[at] = seen[int(pairs[at])] = f"{a[k[at] - 1]}|{b[m[at] - 1]}"
-    return groups, np.concatenate([pairs[single], np.array(more, dtype=np.int64)])
+    # A group's first tokens are written after those of both kinds in earlier groups, then its second ones.
+    a_place, b_place = np.arange(len(a)) + np.repeat(m - n_b, n_a), np.arange(len(b)) + np.repeat(k, n_b)
+    written_as = np.empty(len(a) + len(b), dtype="<u8")
+    known = decimals(1 << int(max(a.max(), b.max())).bit_length())
+    written_as[a_place], written_as[b_place] = known[a], known[b]
+    mark = written_as.view(np.uint8)[7::8]
+    mark[:] = ord(",")
+    mark[a_place[k - 1]], mark[b_place[m - 1]] = ord("|"), ord(";")
+    return len(k), written_as.tobytes().translate(None, b"\0")[:-1], links
 
 
 def _packed(pairs: np.ndarray) -> bytes:
@@ -99,25 +109,22 @@ def _aligned(docs: DataFrame, a_model: str | bytes, b_model: str | bytes) -> Dat
     size = len(token_bytes(b_model))
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        models = [(m, encoder(m, plain=True).encode, token_bytes(m)) for m in (a_model, b_model)]
-        lengths = [np.fromiter(map(len, known), np.int64) for _, _, known in models]
-        row, seen = TaskContext.get().partitionId() << 33, {}
+        models = [(m, encoder(m, plain=True).encode) for m in (a_model, b_model)]
+        spellings = [Spelling(token_bytes(m)) for m, _ in models]
+        row = TaskContext.get().partitionId() << 33
         for b in (b.slice(i, 1000) for b in batches for i in range(0, b.num_rows, 1000)):
             texts, out = [t.as_py() or "" for t in b.column(1)], []
             # Sentencepiece puts a blank before the text by itself.
-            encoded = [encode([t if isinstance(m, bytes) else f" {t}" for t in texts]) for m, encode, _ in models]
+            encoded = [encode([t if isinstance(m, bytes) else f" {t}" for t in texts]) for m, encode in models]
             for text, *ids in zip(texts, *encoded):
-                whole = f" {text}".encode()
-                if not text or any(b"".join(map(known.__getitem__, own.tolist())) != whole for own, (_, _, known) in zip(ids, models)):
+                whole = np.frombuffer(f" {text}".encode(), np.uint8)
+                ends = [s.ends(i, whole) for s, i in zip(spellings, ids)] if text else [None]
+                if any(e is None for e in ends):
                     out.append((row, 0, 0, 0, 0, "", _packed(np.empty(0, np.int64))))
                 else:
-                    ends = [np.cumsum(n[i]) for n, i in zip(lengths, ids)]
-                    found, links = align(ids[0], ends[0], ids[1], ends[1], size, seen)
-                    out.append((row, len(ids[0]), len(ids[1]), len(found), len(links), hashlib.sha256(";".join(found).encode()).hexdigest(),
-                                _packed(links)))
+                    n, groups, links = align(ids[0], ends[0], ids[1], ends[1], size)
+                    out.append((row, len(ids[0]), len(ids[1]), n, len(links), hashlib.sha256(groups).hexdigest(), _packed(links)))
                 row += 1
-            if len(seen) > GROUPS_KEPT:
-                seen.clear()
             columns = list(zip(*out)) or [()] * 7
             yield pa.RecordBatch.from_arrays(
                 [b.column(0), *(pa.array(c, pa.int64()) for c in columns[:5]), pa.array(columns[5], pa.string()), pa.array(columns[6], pa.binary())],

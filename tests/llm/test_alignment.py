@@ -3,6 +3,7 @@ import os
 import random
 from collections import Counter
 
+import numpy as np
 import pytest
 import sentencepiece
 from tokenizers import Tokenizer
@@ -64,3 +65,12 @@ def test_no_rows_repeated_rows_and_long_texts(documents, crowded):
     rows = align_tokenizers(documents([(1, "one two"), (1, "one two"), (None, "word " * 50_000)]), *models)[0].collect()
     assert sorted((r.doc_id or 0, r.n_groups) for r in rows)[1:] == [(1, 2), (1, 2)] and len(rows) == 3
     assert align_tokenizers(crowded(["one"]), *models)[0].first().n_links == 1
+
+
+def test_groups_and_links_of_a_spelled_text():
+    known = alignment.Spelling([b"a", b"b", b"ab", b"abc", b"c", b""])
+    whole = np.frombuffer(b"ababcc", np.uint8)
+    a, b = np.array([0, 1, 2, 4, 4], dtype="<u4"), np.array([2, 3, 4], dtype="<u4")
+    n, groups, links = alignment.align(a, known.ends(a, whole), b, known.ends(b, whole), 10)
+    assert (n, groups, links.tolist()) == (3, b"0,1|2;2,4|3;4|4", [2, 12, 23, 43, 44])
+    assert known.ends(a[:4], whole) is None and known.ends(a[::-1], whole) is None
