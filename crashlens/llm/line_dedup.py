@@ -13,8 +13,8 @@ are expanded into variants.
 Long lines may differ in more words. About half of all runs of ``SEED_WORDS``
 words that near lines hold are in both, so their ``SEEDS`` smallest hashes have
 one in common in over 99 of 100 cases, whatever the length. Each line is first
-compared with the first line of each of its seeds, which settles large groups
-of near copies; only what is left is compared with all earlier lines that
+compared with the first line of each of its variants and seeds, which settles
+large groups of near copies; only what is left is compared with all earlier lines that
 share a seed in a fitting place. Before any texts are compared, word parities,
 which no edit can change by more than two bits, rule out most lines that are
 further apart.
@@ -24,7 +24,8 @@ from __future__ import annotations
 
 import zlib
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
+from itertools import chain
 
 import numpy as np
 import pandas as pd
@@ -37,6 +38,7 @@ from crashlens.llm.tables import discard, read, with_new_columns, written
 
 #: Any odd number: variants are hashed as polynomials in it, modulo 2^64.
 BASE = 0x9E3779B97F4A7C15
+INVERSE = np.uint64(pow(BASE, -1, 1 << 64))
 #: A line may differ from an earlier one in one word of so many (but always in one).
 WORDS_PER_EDIT = 16
 SEED_WORDS, SEEDS = 5, 8
@@ -59,21 +61,44 @@ def edits_allowed(n_words: int) -> int:
     return max(1, n_words // WORDS_PER_EDIT)
 
 
+def run_hashes(ws: Iterable[bytes], n_words: int) -> np.ndarray:
+    """Hashes of all runs of ``SEED_WORDS`` words, by their first word."""
+    import xxhash
+
+    h = np.fromiter(map(xxhash.xxh64_intdigest, ws), np.uint64, n_words)
+    runs = np.zeros(max(0, len(h) - SEED_WORDS + 1), dtype=np.uint64)
+    for i in range(SEED_WORDS):
+        runs = runs * np.uint64(BASE) + h[i:i + len(runs)]
+    return runs
+
+
 def seeds(ws: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     """Hashes and places of the seeds of a line; none if no line that it is
     near to may differ in two words."""
-    import xxhash
-
     if len(ws) < 2 * WORDS_PER_EDIT - 2:
         return np.empty(0, np.int64), np.empty(0, np.int64)
-    h = np.array([xxhash.xxh64_intdigest(w) for w in ws], dtype=np.uint64)
-    runs = np.zeros(len(h) - SEED_WORDS + 1, dtype=np.uint64)
-    for i in range(SEED_WORDS):
-        runs = runs * np.uint64(BASE) + h[i:i + len(runs)]
-    least, at = np.unique(runs, return_index=True)
+    least, at = np.unique(run_hashes(ws, len(ws)), return_index=True)
     return least[:SEEDS].view(np.int64), at[:SEEDS]
 
 
+def all_seeds(lines: list[list[bytes]]) -> list[tuple[np.ndarray, np.ndarray]]:
+    """The :func:`seeds` of each line, with all words hashed at once."""
+    sizes = [len(ws) for ws in lines]
+    runs = run_hashes(chain.from_iterable(lines), sum(sizes))
+    out, start = [seeds([])] * len(lines), 0
+    places, long = np.zeros((len(lines), SEEDS + 1), np.int64), []  # one more, to see whether the last is repeated
+    for i, n in enumerate(sizes):
+        if n >= 2 * WORDS_PER_EDIT - 2:
+            places[len(long)] = runs[start:start + n - SEED_WORDS + 1].argsort()[:SEEDS + 1] + start
+            long.append((i, start))
+        start += n
+    least = runs[places[:len(long)]] if long else np.empty((0, SEEDS + 1), np.uint64)
+    repeated = (least[:, 1:] == least[:, :-1]).any(axis=1).tolist()
+    for (i, start), h, at, again in zip(long, least.view(np.int64), places, repeated):
+        out[i] = seeds(lines[i]) if again else (h[:SEEDS], at[:SEEDS] - start)
+    return out
+
+
 def parities(ws: list[bytes]) -> np.ndarray:
     """128 bits in two numbers: whether the words that fall to each bit are odd
     in number. An inserted or deleted word turns one bit, a changed word up to two."""
@@ -91,21 +116,24 @@ def _line_records(docs: DataFrame, min_words: int, min_near_words: int) -> DataF
         import xxhash
 
         # A few documents at a time: their lines take far more memory as Python objects.
-        for b in (b.slice(i, 500) for b in batches for i in range(0, b.num_rows, 500)):
-            rows, hashes = [], []
+        for b in (b.slice(i, 100) for b in batches for i in range(0, b.num_rows, 100)):
+            rows, hashes, split_lines = [], [], []
             for doc, text in zip(b.column(0).to_pylist(), b.column(1)):
                 data = text.as_py().encode()
                 version = zlib.crc32(data)
                 for n, line in enumerate(data.split(b"\n")):
                     ws = line.split()
                     if len(ws) >= min_words:
-                        rows.append((doc, version, n, list(ends(ws)) if len(ws) >= min_near_words - 1 else None, seeds(ws)[0]))
+                        rows.append((doc, version, n, list(ends(ws)) if len(ws) >= min_near_words - 1 else None))
                         hashes.append(xxhash.xxh3_128_digest(b" ".join(ws)))
-            doc, version, n, near, sown = zip(*rows) if rows else ((),) * 5
+                        split_lines.append(ws)
+            doc, version, n, near = zip(*rows) if rows else ((),) * 4
+            sown = [h for h, _ in all_seeds(split_lines)]
+            sown = pa.ListArray.from_arrays(np.cumsum([0, *map(len, sown)], dtype=np.int32), np.concatenate([np.empty(0, np.int64), *sown]))
             h = np.frombuffer(b"".join(hashes), dtype=np.int64)
             yield pa.RecordBatch.from_arrays([
                 pa.array(doc, b.schema.field(0).type), pa.array(version, pa.int64()), pa.array(n, pa.int32()),
-                pa.array(h[::2]), pa.array(h[1::2]), pa.array(near, pa.list_(pa.int64())), pa.array(sown, pa.list_(pa.int64()))], [*PLACE, "h1", "h2", "ends", "seeds"])
+                pa.array(h[::2]), pa.array(h[1::2]), pa.array(near, pa.list_(pa.int64())), sown], [*PLACE, "h1", "h2", "ends", "seeds"])
 
     kind = docs.schema["doc_id"].dataType.simpleString()
     return docs.where("text IS NOT NULL").mapInArrow(split, f"doc_id {kind}, version long, line_no int, h1 long, h2 long, ends array<long>, seeds array<long>")
@@ -113,11 +141,11 @@ def _line_records(docs: DataFrame, min_words: int, min_near_words: int) -> DataF
 
 @F.pandas_udf(BinaryType())
 def pack(texts: pd.Series) -> pd.Series:
-    """Texts compressed for a shuffle."""
+    """The bytes of texts compressed for a shuffle."""
     import zstandard
 
     compress = zstandard.ZstdCompressor(level=1).compress
-    return texts.map(lambda t: None if t is None else compress(t.encode()))
+    return texts.map(lambda t: None if t is None else compress(t))
 
 
 def unpack(packed: pd.Series) -> Iterator[list[str] | None]:
@@ -132,10 +160,11 @@ def variants(line: str) -> np.ndarray:
     """Hashes of ``line`` as it stands and without its 1st, 2nd, ... word."""
     import xxhash
 
-    ws = np.array([xxhash.xxh64_intdigest(w.encode()) for w in line.split(" ")], dtype=np.uint64)
+    split = line.encode().split(b" ")
+    ws = np.fromiter(map(xxhash.xxh64_intdigest, split), np.uint64, len(split))
     powers = np.cumprod(np.r_[np.uint64(1), np.full(len(ws), BASE, dtype=np.uint64)], dtype=np.uint64)
     before = np.r_[np.uint64(0), np.cumsum(ws * powers[:-1], dtype=np.uint64)]
-    after = (before[-1] - before[1:]) * np.uint64(pow(BASE, -1, 1 << 64))
+    after = (before[-1] - before[1:]) * INVERSE
     return np.r_[before[-1], before[:-1] + after].view(np.int64)
 
 
@@ -196,14 +225,15 @@ def _near_pairs(pairs: DataFrame, lines: DataFrame, min_near_words: int) -> Data
     return written(pairs.join(lines.select("id", "line"), "id").join(earlier, "earlier").where(alike("earlier_line", "line")).select("id").distinct())
 
 
-def _near_long_lines(lines: DataFrame, settled: DataFrame, min_near_words: int) -> DataFrame:
-    """The ids of lines, other than the ``settled``, that differ from an
-    earlier line in no more words than their length allows."""
+def _near_lines(lines: DataFrame, variant_pairs: DataFrame, min_near_words: int) -> DataFrame:
+    """The ids of lines that are near the earlier line of one of the
+    ``variant_pairs``, or that differ from another earlier line in no more
+    words than their length allows."""
     def sow(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for f in frames:
             for i in range(0, len(f), 256):
                 split = [t.encode().split(b" ") for t in f["line"].iloc[i:i + 256]]
-                made = [seeds(ws) for ws in split]
+                made = all_seeds(split)
                 sizes = [len(at) for _, at in made]
                 bits = np.array([parities(ws) if n else (0, 0) for ws, n in zip(split, sizes)], dtype=np.int64)
                 yield pd.DataFrame({
@@ -218,12 +248,11 @@ def _near_long_lines(lines: DataFrame, settled: DataFrame, min_near_words: int)
     # Words that one line has more of before or after the seed are edits.
     fits = F.expr(f"""e.id < id AND abs(e.before - before) + abs(e.after - after) <= greatest(1, n div {WORDS_PER_EDIT})
         AND bit_count(e.bits1 ^ bits1) + bit_count(e.bits2 ^ bits2) <= 2 * greatest(1, n div {WORDS_PER_EDIT})""")
-    pairs = lambda some, others: some.join(others, "seed").where(fits).select("id", F.col("e.id").alias("earlier")).distinct()
-    left = sown.join(settled, "id", "left_anti")
-    near_first = _near_pairs(pairs(left, first), lines, min_near_words)
-    left = written(left.join(near_first, "id", "left_anti").join(first.select("seed"), "seed", "left_semi"))
+    pairs = lambda some, others: some.join(others, "seed").where(fits).select("id", F.col("e.id").alias("earlier"))
+    near_first = _near_pairs(variant_pairs.union(pairs(sown, first)).distinct(), lines, min_near_words)
+    left = written(sown.join(near_first, "id", "left_anti").join(first.select("seed"), "seed", "left_semi"))
     every = sown.select("seed", whole.alias("e"))
-    near_any = _near_pairs(pairs(left, every), lines, min_near_words)
+    near_any = _near_pairs(pairs(left, every).distinct(), lines, min_near_words)
     discard(sown, first, left)
     return near_first.union(near_any)
 
@@ -256,11 +285,9 @@ def _near_repeats(distinct: DataFrame, docs: DataFrame, min_near_words: int) ->
     met = written(made.join(by_variant, "variant"))
     by_place = written(met.groupBy("variant", "deleted").agg(F.min("id").alias("changed")))
     pairs = met.join(by_place, ["variant", "deleted"]).select("id", F.explode(F.array(
-        "changed", "shorter", F.when(F.col("deleted") == 0, F.col("longer")))).alias("earlier")).where("earlier < id").distinct()
-    settled = _near_pairs(pairs, lines, min_near_words)
-    discard(by_variant, met, by_place)
-    repeats = written(lines.join(settled.union(_near_long_lines(lines, settled, min_near_words)), "id", "left_semi").select(*PLACE))
-    discard(lines)
+        "changed", "shorter", F.when(F.col("deleted") == 0, F.col("longer")))).alias("earlier")).where("earlier < id")
+    repeats = written(lines.join(_near_lines(lines, pairs, min_near_words), "id", "left_semi").select(*PLACE))
+    discard(by_variant, met, by_place, lines)
     return repeats
 
 
@@ -283,7 +310,7 @@ def drop_repeated_lines(docs: DataFrame, min_words: int = 4, min_near_words: int
     records = _line_records(docs.select(F.col(key).alias("doc_id"), F.col(text).alias("text")), min(min_words, min_near_words - 1), min_near_words)
     first = F.min(F.struct(*PLACE, "ends", "seeds")).alias("first")
     distinct = written(records.groupBy("h1", "h2").agg(first).select("first.*"))
-    packed = docs.select(F.col(key).alias("doc_id"), version.alias("version"), pack(text).alias("packed"))
+    packed = docs.select(F.col(key).alias("doc_id"), version.alias("version"), pack(F.col(text).cast("binary")).alias("packed"))
     at = F.struct(*PLACE)
     repeats = _near_repeats(distinct, packed, min_near_words).select(at.alias("at"))
     kept = distinct.select(at.alias("at")).join(repeats, "at", "left_anti")
@@ -302,7 +329,7 @@ def drop_repeated_lines(docs: DataFrame, min_words: int = 4, min_near_words: int
         return pd.DataFrame(out, columns=["text", "n_dropped"])
 
     others = [F.lit(None).cast("string").alias(c) if c == text else F.col(f"`{c}`") for c in docs.columns]
-    rows = docs.select(F.struct(*others).alias("row"), F.col(key).alias("_id"), version.alias("_version"), pack(text).alias("_packed"))
+    rows = docs.select(F.struct(*others).alias("row"), F.col(key).alias("_id"), version.alias("_version"), pack(F.col(text).cast("binary")).alias("_packed"))
     joined = rows.join(by_document, F.col("_id").eqNullSafe(F.col("doc_id")) & (F.col("_version") == F.col("version")), "left")
     rebuilt = joined.select("row", rebuild("_packed", "kept").alias("new"))
     return with_new_columns(rebuilt, docs.columns, {text: F.col("new.text"), "n_dropped": F.col("new.n_dropped")})
