@@ -24,8 +24,7 @@ from __future__ import annotations
 
 import zlib
 from collections import Counter
-from collections.abc import Iterable, Iterator
-from itertools import chain
+from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
@@ -42,70 +41,115 @@ INVERSE = np.uint64(pow(BASE, -1, 1 << 64))
 #: A line may differ from an earlier one in one word of so many (but always in one).
 WORDS_PER_EDIT = 16
 SEED_WORDS, SEEDS = 5, 8
+#: Masks for the first 0 to 8 bytes of a number.
+FIRST_BYTES = np.array([(1 << 8 * n) - 1 for n in range(9)], dtype=np.uint64)
 #: What identifies a line of the corpus, in the order of lines. ``version``
 #: tells apart different texts under one document id.
 PLACE = ["doc_id", "version", "line_no"]
 
 
-def ends(ws: list[bytes]) -> set[int]:
-    """Hashes of the first and the last words of a line. Their number depends
-    on the shorter line of a pair, so a line whose neighbours may count
-    differently carries both sizes."""
+def edits_allowed(n_words: int) -> int:
+    return max(1, n_words // WORDS_PER_EDIT)
+
+
+def find_words(text: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Where the words of a text start and stop, and a 64-bit hash of each."""
     import xxhash
 
-    sizes = {1 << (n.bit_length() - 2) for n in (len(ws) - 1, len(ws))}
-    return {xxhash.xxh64_intdigest(b" ".join(part), seed) - (1 << 63) for h in sizes for seed, part in enumerate((ws[:h], ws[-h:]))}
+    letters = np.frombuffer(text, np.uint8)
+    blank = np.ones(len(text) + 2, bool)
+    blank[1:-1] = (letters == 32) | (letters - np.uint8(9) < 5)
+    edges = np.flatnonzero(blank[1:] != blank[:-1])
+    starts, stops = edges[::2], edges[1::2]
+    sizes, eights = stops - starts, np.frombuffer(text + bytes(24 - len(text) % 8), "<u8")
 
+    def eight(at: np.ndarray, size: np.ndarray) -> np.ndarray:
+        """Up to eight bytes from each place as a number."""
+        i, shift = at >> 3, (at.astype(np.uint64) & np.uint64(7)) << np.uint64(3)
+        both = eights[i] >> shift | eights[i + 1] << np.uint64(1) << np.uint64(63) - shift
+        return both & FIRST_BYTES[np.minimum(size, 8)]
 
-def edits_allowed(n_words: int) -> int:
-    return max(1, n_words // WORDS_PER_EDIT)
+    mixed = lambda h: (h ^ h >> np.uint64(32)) * np.uint64(BASE)
+    h = mixed((eight(starts, sizes) + sizes.astype(np.uint64) * INVERSE) * np.uint64(BASE))
+    long = np.flatnonzero(sizes > 8)
+    h[long] = mixed(h[long] ^ eight(starts[long] + 8, sizes[long] - 8))
+    for i in np.flatnonzero(sizes > 16).tolist():
+        h[i] = xxhash.xxh64_intdigest(text[starts[i]:stops[i]])
+    return starts, stops, mixed(h)
 
 
-def run_hashes(ws: Iterable[bytes], n_words: int) -> np.ndarray:
-    """Hashes of all runs of ``SEED_WORDS`` words, by their first word."""
-    import xxhash
+class Runs:
+    """Hashes of any runs of words, from the hashes of the words."""
+
+    def __init__(self, h: np.ndarray):
+        powers = lambda base: np.cumprod(np.r_[np.uint64(1), np.full(len(h), base, dtype=np.uint64)], dtype=np.uint64)
+        self.sums, self.scale = np.r_[np.uint64(0), np.cumsum(h * powers(BASE)[:-1], dtype=np.uint64)], powers(INVERSE)
+
+    def between(self, start: np.ndarray, stop: np.ndarray) -> np.ndarray:
+        return (self.sums[stop] - self.sums[start]) * self.scale[start]
+
+    def without(self, word: np.ndarray, start: np.ndarray, stop: np.ndarray) -> np.ndarray:
+        """As :meth:`between`, with one word left out."""
+        return (self.sums[word] - self.sums[start] + (self.sums[stop] - self.sums[word + 1]) * INVERSE) * self.scale[start]
+
+
+def lists(values: np.ndarray, sizes: np.ndarray) -> pa.ListArray:
+    return pa.ListArray.from_arrays(np.r_[0, np.cumsum(sizes)].astype(np.int32), values)
 
-    h = np.fromiter(map(xxhash.xxh64_intdigest, ws), np.uint64, n_words)
+
+def ends(runs: Runs, start: np.ndarray, n: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of the first and the last words of lines, and how many each line
+    has. The number of words depends on the shorter line of a pair, so a line
+    whose neighbours may count differently carries both sizes."""
+    half, less = (1 << np.maximum(np.frexp(k)[1] - 2, 0) for k in (n, n - 1))
+    stop = start + n
+    both = [h for k in (half, less) for h in (runs.between(start, start + k), ~runs.between(stop - k, stop))]
+    carried = np.stack([n > 1, n > 1, (n > 1) & (half != less), (n > 1) & (half != less)], axis=1)
+    return np.stack(both, axis=1)[carried].view(np.int64), carried.sum(axis=1)
+
+
+def line_seeds(h: np.ndarray, start: np.ndarray, n: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Hashes and places of the seeds of lines, and how many each line has;
+    none if no line that it is near to may differ in two words."""
     runs = np.zeros(max(0, len(h) - SEED_WORDS + 1), dtype=np.uint64)
     for i in range(SEED_WORDS):
         runs = runs * np.uint64(BASE) + h[i:i + len(runs)]
-    return runs
+    long = np.flatnonzero(n >= 2 * WORDS_PER_EDIT - 2)
+    # The runs of all long lines in order of line, then of hash (but for its last bits).
+    many = n[long] - SEED_WORDS + 1
+    begins = np.cumsum(many) - many
+    at = np.arange(many.sum()) + np.repeat(start[long] - begins, many)
+    bits = np.uint64(len(long).bit_length())
+    order = np.argsort(np.repeat(np.arange(len(long), dtype=np.uint64), many) << np.uint64(64) - bits | runs[at] >> bits)
+    # One more than needed, to see whether the last is repeated.
+    places = at[order[begins[:, None] + np.arange(SEEDS + 1)]] if len(long) else np.zeros((0, SEEDS + 1), np.int64)
+    least, sizes = runs[places], np.zeros(len(n), np.int64)
+    sizes[long] = SEEDS
+    taken = np.ones((len(long), SEEDS), bool)
+    for i in np.flatnonzero((least[:, 1:] == least[:, :-1]).any(axis=1)).tolist():
+        a, k = start[long[i]], n[long[i]]
+        once, at = np.unique(runs[a:a + k - SEED_WORDS + 1], return_index=True)
+        sizes[long[i]] = few = min(SEEDS, len(once))
+        least[i, :few], places[i, :few], taken[i, few:] = once[:few], at[:few] + a, False
+    return least[:, :SEEDS][taken].view(np.int64), (places[:, :SEEDS] - start[long, None])[taken], sizes
 
 
 def seeds(ws: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes and places of the seeds of a line; none if no line that it is
-    near to may differ in two words."""
-    if len(ws) < 2 * WORDS_PER_EDIT - 2:
-        return np.empty(0, np.int64), np.empty(0, np.int64)
-    least, at = np.unique(run_hashes(ws, len(ws)), return_index=True)
-    return least[:SEEDS].view(np.int64), at[:SEEDS]
-
-
-def all_seeds(lines: list[list[bytes]]) -> list[tuple[np.ndarray, np.ndarray]]:
-    """The :func:`seeds` of each line, with all words hashed at once."""
-    sizes = [len(ws) for ws in lines]
-    runs = run_hashes(chain.from_iterable(lines), sum(sizes))
-    out, start = [seeds([])] * len(lines), 0
-    places, long = np.zeros((len(lines), SEEDS + 1), np.int64), []  # one more, to see whether the last is repeated
-    for i, n in enumerate(sizes):
-        if n >= 2 * WORDS_PER_EDIT - 2:
-            places[len(long)] = runs[start:start + n - SEED_WORDS + 1].argsort()[:SEEDS + 1] + start
-            long.append((i, start))
-        start += n
-    least = runs[places[:len(long)]] if long else np.empty((0, SEEDS + 1), np.uint64)
-    repeated = (least[:, 1:] == least[:, :-1]).any(axis=1).tolist()
-    for (i, start), h, at, again in zip(long, least.view(np.int64), places, repeated):
-        out[i] = seeds(lines[i]) if again else (h[:SEEDS], at[:SEEDS] - start)
-    return out
+    """The :func:`line_seeds` of one line."""
+    return line_seeds(find_words(b" ".join(ws))[2], np.array([0]), np.array([len(ws)]))[:2]
 
 
-def parities(ws: list[bytes]) -> np.ndarray:
-    """128 bits in two numbers: whether the words that fall to each bit are odd
-    in number. An inserted or deleted word turns one bit, a changed word up to two."""
-    import xxhash
+def line_parities(h: np.ndarray, n: np.ndarray) -> np.ndarray:
+    """128 bits in two numbers for each line: whether the words that fall to each bit are
+    odd in number. An inserted or deleted word turns one bit, a changed word up to two."""
+    falls = np.repeat(np.arange(len(n)) * 128, n) + (h & np.uint64(127)).astype(np.int64)
+    odd = np.bincount(falls, minlength=128 * len(n)).astype(np.uint8) & 1
+    return np.packbits(odd).view(np.int64).reshape(-1, 2)
 
-    falls = np.array([xxhash.xxh64_intdigest(w) & 127 for w in ws], dtype=np.int64)
-    return np.packbits(np.bincount(falls, minlength=128).astype(np.uint8) & 1).view(np.int64)
+
+def parities(ws: list[bytes]) -> np.ndarray:
+    """The :func:`line_parities` of one line."""
+    return line_parities(find_words(b" ".join(ws))[2], np.array([len(ws)]))[0]
 
 
 def _line_records(docs: DataFrame, min_words: int, min_near_words: int) -> DataFrame:
@@ -115,28 +159,36 @@ def _line_records(docs: DataFrame, min_words: int, min_near_words: int) -> DataF
     def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         import xxhash
 
-        # A few documents at a time: their lines take far more memory as Python objects.
+        digest = xxhash.xxh3_128_digest
+        # A few documents at a time: their words take far more memory as numbers.
         for b in (b.slice(i, 100) for b in batches for i in range(0, b.num_rows, 100)):
-            rows, hashes, split_lines = [], [], []
-            for doc, text in zip(b.column(0).to_pylist(), b.column(1)):
-                data = text.as_py().encode()
-                version = zlib.crc32(data)
-                for n, line in enumerate(data.split(b"\n")):
-                    ws = line.split()
-                    if len(ws) >= min_words:
-                        rows.append((doc, version, n, list(ends(ws)) if len(ws) >= min_near_words - 1 else None))
-                        hashes.append(xxhash.xxh3_128_digest(b" ".join(ws)))
-                        split_lines.append(ws)
-            doc, version, n, near = zip(*rows) if rows else ((),) * 4
-            sown = [h for h, _ in all_seeds(split_lines)]
-            sown = pa.ListArray.from_arrays(np.cumsum([0, *map(len, sown)], dtype=np.int32), np.concatenate([np.empty(0, np.int64), *sown]))
-            h = np.frombuffer(b"".join(hashes), dtype=np.int64)
+            texts = b.column(1).to_pylist()
+            text = b"\n".join(texts)
+            starts, stops, h = find_words(text)
+            letters = np.frombuffer(text, np.uint8)
+            begins = np.r_[0, np.flatnonzero(letters == 10) + 1]
+            first = np.searchsorted(starts, begins)
+            n = np.diff(np.r_[first, len(starts)])
+            lines = np.array([t.count(b"\n") + 1 for t in texts])
+            doc = np.repeat(np.arange(len(texts)), lines)
+            line_no = np.arange(len(doc)) - np.repeat(np.cumsum(lines) - lines, lines)
+            chosen = np.flatnonzero(n >= max(1, min_words))
+            first, n, doc, line_no = first[chosen], n[chosen], doc[chosen], line_no[chosen]
+            # Words are mostly one blank apart; then the line is hashed as it stands.
+            odd = np.r_[0, np.cumsum((starts[1:] - stops[:-1] != 1) | (letters[stops[:-1]] != 32))]
+            plain = odd[first + n - 1] == odd[first] if len(first) else first
+            hashes = np.frombuffer(b"".join([digest(text[i:j] if p else b" ".join(text[i:j].split())) for i, j, p in
+                                             zip(starts[first].tolist(), stops[first + n - 1].tolist(), plain.tolist())]), np.int64)
+            ended, sizes = ends(Runs(h), first, np.where(n >= min_near_words - 1, n, 0))
+            sown, _, sown_sizes = line_seeds(h, first, n)
+            versions = np.array([zlib.crc32(t) for t in texts], np.int64)
             yield pa.RecordBatch.from_arrays([
-                pa.array(doc, b.schema.field(0).type), pa.array(version, pa.int64()), pa.array(n, pa.int32()),
-                pa.array(h[::2]), pa.array(h[1::2]), pa.array(near, pa.list_(pa.int64())), sown], [*PLACE, "h1", "h2", "ends", "seeds"])
+                b.column(0).take(pa.array(doc)), pa.array(versions[doc]), pa.array(line_no.astype(np.int32)),
+                pa.array(hashes[::2]), pa.array(hashes[1::2]), lists(ended, sizes), lists(sown, sown_sizes)], [*PLACE, "h1", "h2", "ends", "seeds"])
 
     kind = docs.schema["doc_id"].dataType.simpleString()
-    return docs.where("text IS NOT NULL").mapInArrow(split, f"doc_id {kind}, version long, line_no int, h1 long, h2 long, ends array<long>, seeds array<long>")
+    texts = docs.where("text IS NOT NULL").select("doc_id", F.col("text").cast("binary"))
+    return texts.mapInArrow(split, f"doc_id {kind}, version long, line_no int, h1 long, h2 long, ends array<long>, seeds array<long>")
 
 
 @F.pandas_udf(BinaryType())
@@ -148,24 +200,28 @@ def pack(texts: pd.Series) -> pd.Series:
     return texts.map(lambda t: None if t is None else compress(t))
 
 
-def unpack(packed: pd.Series) -> Iterator[list[str] | None]:
+def unpack(packed: pd.Series) -> Iterator[list[bytes] | None]:
     """The lines of packed texts."""
     import zstandard
 
     decompress = zstandard.ZstdDecompressor().decompress
-    return (None if p is None else decompress(p).decode().split("\n") for p in packed)
+    return (None if p is None else decompress(p).split(b"\n") for p in packed)
 
 
-def variants(line: str) -> np.ndarray:
-    """Hashes of ``line`` as it stands and without its 1st, 2nd, ... word."""
-    import xxhash
+def hashed_lines(lines: pd.Series) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Hashes of the words of all lines, and each line's first word and number of words."""
+    n = np.array([t.count(" ") + 1 for t in lines])
+    return find_words("\n".join(lines).encode())[2], np.cumsum(n) - n, n
+
 
-    split = line.encode().split(b" ")
-    ws = np.fromiter(map(xxhash.xxh64_intdigest, split), np.uint64, len(split))
-    powers = np.cumprod(np.r_[np.uint64(1), np.full(len(ws), BASE, dtype=np.uint64)], dtype=np.uint64)
-    before = np.r_[np.uint64(0), np.cumsum(ws * powers[:-1], dtype=np.uint64)]
-    after = (before[-1] - before[1:]) * INVERSE
-    return np.r_[before[-1], before[:-1] + after].view(np.int64)
+def variants(lines: pd.Series) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Hashes of lines as they stand and without their 1st, 2nd, ... word, with
+    the line's place in ``lines`` and the number of the word (0: none)."""
+    h, start, n = hashed_lines(lines)
+    runs, line = Runs(h), np.repeat(np.arange(len(n)), n)
+    word = np.arange(len(h))
+    made = np.r_[runs.between(start, start + n), runs.without(word, start[line], (start + n)[line])]
+    return made.view(np.int64), np.r_[np.arange(len(n)), line], np.r_[np.zeros(len(n), np.int64), word - start[line] + 1].astype(np.int32)
 
 
 def within_one_word(a: str, b: str) -> bool:
@@ -203,19 +259,22 @@ def near(earlier: str, line: str) -> bool:
 def _lines_at(docs: DataFrame, places: DataFrame) -> DataFrame:
     """The lines at ``places``, with what else is known of them there and an
     id that rises in their order."""
-    wanted = places.groupBy("doc_id", "version").agg(F.collect_list("line_no").alias("wanted"), F.collect_list("by_end").alias("by_end"))
+    # Stored first, so that the shuffles behind the places are gone before the documents are dealt out.
+    wanted = written(places.groupBy("doc_id", "version").agg(F.collect_list("line_no").alias("wanted"), F.collect_list("by_end").alias("by_end")))
     kind = docs.schema["doc_id"].dataType.simpleString()
 
     def pick(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for f in frames:
-            rows = [(doc, version, n, by_end, b" ".join(lines[n].encode().split()).decode()) for doc, version, lines, wanted, flags in
+            rows = [(doc, version, n, by_end, b" ".join(lines[n].split()).decode()) for doc, version, lines, wanted, flags in
                     zip(f["doc_id"], f["version"], unpack(f["packed"]), f["wanted"], f["by_end"]) for n, by_end in zip(wanted, flags)]
             yield pd.DataFrame(rows, columns=[*PLACE, "by_end", "line"])
 
     same = F.col("d.doc_id").eqNullSafe(F.col("w.doc_id")) & (F.col("d.version") == F.col("w.version"))
     found = docs.alias("d").join(wanted.alias("w"), same).select("d.doc_id", "d.version", "packed", "wanted", "by_end")
     lines = found.mapInPandas(pick, f"doc_id {kind}, version long, line_no int, by_end boolean, line string").dropDuplicates(PLACE)
-    return written(lines.orderBy(*PLACE).withColumn("id", F.monotonically_increasing_id()))
+    ordered = written(lines.orderBy(*PLACE).withColumn("id", F.monotonically_increasing_id()))
+    discard(wanted)
+    return ordered
 
 
 def _near_pairs(pairs: DataFrame, lines: DataFrame, min_near_words: int) -> DataFrame:
@@ -232,14 +291,12 @@ def _near_lines(lines: DataFrame, variant_pairs: DataFrame, min_near_words: int)
     def sow(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for f in frames:
             for i in range(0, len(f), 256):
-                split = [t.encode().split(b" ") for t in f["line"].iloc[i:i + 256]]
-                made = all_seeds(split)
-                sizes = [len(at) for _, at in made]
-                bits = np.array([parities(ws) if n else (0, 0) for ws, n in zip(split, sizes)], dtype=np.int64)
+                h, start, n = hashed_lines(f["line"].iloc[i:i + 256])
+                seed, before, sizes = line_seeds(h, start, n)
+                bits = np.repeat(line_parities(h, n), sizes, axis=0)
                 yield pd.DataFrame({
-                    "id": np.repeat(f["id"].iloc[i:i + 256].to_numpy(), sizes), "seed": np.concatenate([h for h, _ in made]),
-                    "before": np.concatenate([at for _, at in made]), "n": np.repeat([len(ws) for ws in split], sizes),
-                    "bits1": np.repeat(bits[:, 0], sizes), "bits2": np.repeat(bits[:, 1], sizes)})
+                    "id": np.repeat(f["id"].iloc[i:i + 256].to_numpy(), sizes), "seed": seed, "before": before,
+                    "n": np.repeat(n, sizes), "bits1": bits[:, 0], "bits2": bits[:, 1]})
 
     sown = lines.select("id", "line").mapInPandas(sow, "id long, seed long, before int, n int, bits1 long, bits2 long")
     sown = written(sown.withColumn("after", F.col("n") - F.col("before")))
@@ -259,22 +316,29 @@ def _near_lines(lines: DataFrame, variant_pairs: DataFrame, min_near_words: int)
 
 def _near_repeats(distinct: DataFrame, docs: DataFrame, min_near_words: int) -> DataFrame:
     """The places of distinct lines that are near an earlier line."""
+    def neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Rows with the hash of the row before or after them. The first and last
+        rows of a batch, whose neighbours may be elsewhere, always stay."""
+        for b in batches:
+            h = b.column(0).to_numpy()
+            same = np.r_[True, h[1:] == h[:-1], True]
+            yield b.filter(pa.array((same[1:] | same[:-1])[:len(h)]))
+
     def sharing(column: str) -> DataFrame:
-        """The places of lines that have a hash in ``column`` in common with another one."""
-        hashes = distinct.select(*PLACE, F.explode(column).alias("hash"))
-        shared = hashes.groupBy("hash").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
-        return hashes.join(shared, "hash", "left_semi").select(*PLACE, F.lit(column == "ends").alias("by_end"))
+        """The places of lines that have a hash in ``column`` in common with
+        another one, and a few more. In order of hash and place, so that many
+        lines with one hash are still dealt to several tasks."""
+        hashes = distinct.select(F.explode(column).alias("hash"), *PLACE)
+        shared = hashes.repartitionByRange("hash", *PLACE).sortWithinPartitions("hash").mapInArrow(neighbours, hashes.schema)
+        return shared.select(*PLACE, F.lit(column == "ends").alias("by_end"))
 
     lines = _lines_at(docs, sharing("ends").union(sharing("seeds")).groupBy(*PLACE).agg(F.max("by_end").alias("by_end")))
 
     def expand(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for f in frames:
             for i in range(0, len(f), 256):  # a few lines at a time: long ones have many variants
-                made = [variants(t) for t in f["line"].iloc[i:i + 256]]
-                sizes = [len(v) for v in made]
-                yield pd.DataFrame({
-                    "id": np.repeat(f["id"].iloc[i:i + 256].to_numpy(), sizes), "variant": np.concatenate(made),
-                    "deleted": np.concatenate([np.arange(n, dtype=np.int32) for n in sizes])})
+                made, line, deleted = variants(f["line"].iloc[i:i + 256])
+                yield pd.DataFrame({"id": f["id"].iloc[i:i + 256].to_numpy()[line], "variant": made, "deleted": deleted})
 
     made = lines.where("by_end").select("id", "line").mapInPandas(expand, "id long, variant long, deleted int")
     # Lines that lose the same word place to the same variant differ in that word;
@@ -324,8 +388,8 @@ def drop_repeated_lines(docs: DataFrame, min_words: int = 4, min_near_words: int
                 out.append((None, 0))
                 continue
             stay = set() if k is None else set(k.tolist())
-            left = [line for i, line in enumerate(lines) if i in stay or len(line.encode().split()) < min_words]
-            out.append(("\n".join(left), len(lines) - len(left)))
+            left = [line for i, line in enumerate(lines) if i in stay or len(line.split(None, min_words)) < min_words]
+            out.append((b"\n".join(left).decode(), len(lines) - len(left)))
         return pd.DataFrame(out, columns=["text", "n_dropped"])
 
     others = [F.lit(None).cast("string").alias(c) if c == text else F.col(f"`{c}`") for c in docs.columns]

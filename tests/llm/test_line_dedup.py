@@ -1,6 +1,6 @@
 import random
 
-from crashlens.llm.line_dedup import drop_repeated_lines, edits_allowed, near, parities, seeds, within_one_word
+from crashlens.llm.line_dedup import drop_repeated_lines, edits_allowed, find_words, near, parities, seeds, within_one_word
 
 
 def expected(texts, min_words=4, min_near_words=10):
@@ -67,6 +67,21 @@ def test_parities_never_rule_out_near_lines():
         assert turned <= 2 * distance(a, b)
 
 
+def test_words_are_found_and_told_apart():
+    rng = random.Random(3)
+    # Made-up bytes: all kinds of white space, a zero byte, and words of up to 40 bytes.
+    text = b"".join(rng.choice([b" ", b"\t", b"\n", b"\x0b", b"\x0c", b"\r", b"  "]) + bytes(rng.choices(b"ab\x00\x1c\xc3", k=rng.randint(1, 40))) for _ in range(5000))
+    for part in (b"", b" \n", b"one", text, text + b" "):
+        starts, stops, hashes = find_words(part)
+        words = [part[i:j] for i, j in zip(starts, stops)]
+        assert words == part.split()
+        assert len(set(zip(words, hashes.tolist()))) == len(set(words)) == len(set(hashes.tolist()))
+
+
+def test_blank_texts_alone(documents):
+    assert [(r.text, r.n_dropped) for r in drop_repeated_lines(documents([""])).collect()] == [("", 0)]
+
+
 def test_long_lines_with_a_few_changes_and_a_shorter_first_line(documents):
     ws = [f"w{i}" for i in range(60)]
     changed = [w + "x" * (i in (5, 30, 50)) for i, w in enumerate(ws)]
