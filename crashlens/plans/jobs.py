report_from_csv_extracts: parse each text extract once for the report

Symptom: The report over CSV extracts read 16.28 million rows for 0.07 GB of input, several times what the extracts hold.
Evidence: Ten scans of the vehicles and seven of the persons each parsed the whole text file, one scan or more per analysis.
Fix: The report's columns of both extracts are parsed once, kept typed on the executors' disks while the analyses run, and released afterwards. Parquet extracts are read as before.
Effect: at 1 GB of input CPU 990 -> 862 s, shuffle 0.91 -> 1.02 GB, spill 0.00 -> 0.00 GB, read 36.67 -> 8.26 GB, longest task 14 -> 12 s, peak JVM execution memory of a task 277 -> 277 MB; at 6 GB of input CPU 4304 -> 3392 s, shuffle 6.15 -> 5.49 GB, spill 0.00 -> 0.00 GB, read 220.87 -> 49.68 GB, longest task 55 -> 18 s, peak JVM execution memory of a task 738 -> 738 MB; with hot keys, at 1 GB of input CPU 976 -> 946 s, shuffle 1.02 -> 1.02 GB, spill 0.00 -> 0.00 GB, read 37.23 -> 8.80 GB, longest task 14 -> 14 s, peak JVM execution memory of a task 277 -> 277 MB.

@@ -11,6 +11,8 @@ DataFrame over what they wrote.
 
 from __future__ import annotations
 
+from contextlib import nullcontext
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -385,7 +387,9 @@ def analysis_report(spark: SparkSession, source_dir: str) -> DataFrame:
     shared_root(spark)  # the report row is checkpointed before it is written
     tables = _tables(spark, source_dir, "units", "primary_person", "charges", "damages")
     path = job_dir(spark, "analysis_report", source_dir)
-    written = report_document.write_report(report_document.build_report(tables), path)
+    text = isinstance(source_dir, Extracts) and source_dir.fmt == "csv"
+    with report_document.parsed_once(tables) if text else nullcontext(tables) as extracts:
+        written = report_document.write_report(report_document.build_report(extracts), path)
     return spark.read.schema(written.schema).json(path)
 
 

@@ -13,10 +13,15 @@ fails, the earlier report is still in place.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from crashlens.plans.report import ANALYSES
+from crashlens.sources.extracts import EXTRACT_COLUMNS
 from crashlens.sources.storage import write_json
 
 SCALAR = {1, 2, 4, 9}
@@ -48,6 +53,24 @@ def _as_cell(number: int, answer: DataFrame) -> DataFrame:
     return answer.agg(F.transform(ordered, lambda r: F.struct(*[r[f].alias(f) for f in fields])).alias(name))
 
 
+@contextmanager
+def parsed_once(tables: dict[str, DataFrame]) -> Iterator[dict[str, DataFrame]]:
+    """``tables``, read from text, with the report's columns of vehicles and
+    persons kept typed on the executors' disks until the block ends. The
+    analyses scan both many times, and each scan of a text file parses all of it."""
+    kept = {
+        name: tables[name].select([c for c, _, required in EXTRACT_COLUMNS[name] if required]).persist(StorageLevel.DISK_ONLY)
+        for name in ("units", "primary_person")
+    }
+    try:
+        for table in kept.values():
+            table.count()  # stores it, before several scans could each start to parse it
+        yield tables | kept
+    finally:
+        for table in kept.values():
+            table.unpersist()
+
+
 def build_report(tables: dict[str, DataFrame]) -> DataFrame:
     """One row, one column per analysis ("Analysis N result")."""
     cells = [_as_cell(n, fn(tables)) for n, (_, fn) in sorted(ANALYSES.items())]

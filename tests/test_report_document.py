@@ -7,7 +7,7 @@ import json
 
 from crashlens.plans import report, report_document
 from crashlens.plans.jobs import analysis_report
-from crashlens.sources.extracts import load_crash_tables
+from crashlens.sources.extracts import Extracts, load_crash_tables
 from tests.test_edge_fixture import EXPECTED, FILES, _write
 
 
@@ -54,3 +54,17 @@ def test_report_job_matches_answers(spark, data_root):
             assert sorted(map(repr, (tuple(r.values()) for r in value))) == sorted(map(repr, rows))
         else:
             assert [tuple(r.values()) for r in value] == rows
+
+
+def test_text_extracts_are_parsed_once(spark, tmp_path, monkeypatch):
+    """The rows have missing and repeated crash ids, and missing labels."""
+    build, stored, plans = report_document.build_report, lambda: set(spark.sparkContext._jsc.getPersistentRDDs()), []
+    monkeypatch.setattr(report_document, "build_report", lambda tables: plans.append(build(tables)) or plans[0])
+    before = stored()
+    doc = analysis_report(spark, Extracts(_write(tmp_path, FILES), "csv")).collect()[0].asDict(recursive=True)
+    assert [tuple(r.values()) for r in doc["Analysis 7 result"]] == EXPECTED[7]
+    assert [tuple(r.values()) for r in doc["Analysis 10 result"]] == EXPECTED[10]
+    leaves = plans[0]._jdf.queryExecution().withCachedData().collectLeaves()
+    scans = [leaves.apply(i).getClass().getSimpleName() for i in range(leaves.size())]
+    assert scans.count("LogicalRelation") == 2, "charges and damages, which one analysis each reads"
+    assert stored() == before, "nothing is kept after the report"
