@@ -16,7 +16,7 @@ from crashlens.functions.labels import lenient_int
 from crashlens.operators import graph, risk_model, sketches, versions
 from crashlens.operators.crash_joins import crash_product_counts
 from crashlens.operators.versions import current_units, latest_versions
-from crashlens.plans import crash_facts, jobs
+from crashlens.plans import crash_facts, history, jobs
 
 
 @pytest.mark.parametrize(
@@ -256,3 +256,18 @@ def test_crash_summary_deals_every_extract_to_tasks_of_bounded_size(spark, monke
     plan = capsys.readouterr().out
     assert all(f"{n}), REPARTITION_BY_NUM" in plan for n in (11, 21, 31, 41))
     assert summary.where("deaths = 1 AND injuries = 2 AND persons = 1 AND charges = 1 AND damage_entries = 1").count() == 100
+
+
+def test_version_history_takes_one_shuffle_and_drops_copies(spark):
+    # Made-up rows: repeats, a version without a time (the oldest), missing keys.
+    made = [(1, 1, 20, "B"), (1, 1, 10, "A"), (1, 1, 20, "B"), (1, 1, None, "X"), (1, 1, None, "X"),
+            (1, 2, None, None), (2, 1, 5, "C"), (2, 1, 5, "C"), (None, 1, 5, "C"), (2, None, 5, "C")]
+    units = spark.createDataFrame(made, "CRASH_ID long, UNIT_NBR long, LOAD_TS long, VEH_MAKE_ID string").repartition(3)
+    got = history.unit_version_history(units)
+    assert got.columns == [*units.columns, "version", "valid_from", "valid_to"]
+    assert sorted(map(tuple, got.collect()), key=repr) == sorted([
+        (1, 1, None, "X", 1, None, 10), (1, 1, 10, "A", 2, 10, 20), (1, 1, 20, "B", 3, 20, None),
+        (1, 2, None, None, 1, None, None), (2, 1, 5, "C", 1, 5, None)], key=repr)
+    assert history.unit_version_history(units.limit(0)).count() == 0
+    plan = got._jdf.queryExecution().executedPlan().toString().partition("Initial Plan")[0]
+    assert plan.count("Exchange hashpartitioning(") == 1
